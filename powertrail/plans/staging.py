@@ -1,0 +1,21 @@
+"""Cutting lineage between the heavy per-file stage and what follows it.
+
+The run table is read by more than one branch of a plan (the device count
+and the rows it filters). Checkpointing it to the cluster's shared checkpoint
+folder computes the per-file windows once and lets a lost executor's work be
+re-read instead of recomputed from the raw logs. Without a configured folder
+the plan is left as is (still correct, the stage is then computed per branch).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from powertrail.session import checkpoint_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint `df` when the session names a checkpoint folder."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
