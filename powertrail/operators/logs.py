@@ -125,10 +125,12 @@ def readings_with_header(classified: DataFrame, active_state: str = ACTIVE_STATE
     The header is carried down as one struct so that a header without a usable
     address clears the previous device's province and city. Readings above the
     first header get NULL identity. Columns: path, file_id, line_no, device_id,
-    province, city, state, is_on, attr1-attr5, event_time, line.
+    province, city, state, is_on, attr1-attr5, event_time, line, header_line
+    (line number of the header in force; NULL above the first header).
     """
     w = running(by_file_in_line_order())
-    header = F.when(~F.col("is_reading"), F.struct(*header_columns(active_state)))
+    header = F.when(~F.col("is_reading"),
+                    F.struct(*header_columns(active_state), F.col("line_no").alias("header_line")))
     kept = classified.where(~F.col("rejected"))
     marked = kept.withColumn("_hdr", F.last(header, ignorenulls=True).over(w))
     return marked.where(F.col("is_reading")).select(
@@ -137,4 +139,5 @@ def readings_with_header(classified: DataFrame, active_state: str = ACTIVE_STATE
         F.col("_hdr.province").alias("province"),
         F.col("_hdr.city").alias("city"),
         *reading_columns(active_state), "line",
+        F.col("_hdr.header_line").alias("header_line"),
     )
