@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from powertrail.operators.staging import stable
+
 PAGE_SIZE = 100_000
 
 
@@ -32,6 +34,8 @@ def paged_groups(df: DataFrame, key: str, item: Column, page_size: int = PAGE_SI
                .groupBy("_k", "_item").agg(F.count(F.lit(1)).alias("_c")))
     ranged = counted.repartitionByRange(n, "_k", "_item") \
         .withColumn("_part", F.spark_partition_id())
+    # Both branches below must see the same range bounds, so freeze the rows.
+    ranged = stable(ranged)
 
     before_in_part = Window.partitionBy("_part", "_k").orderBy("_item") \
         .rowsBetween(Window.unboundedPreceding, -1)

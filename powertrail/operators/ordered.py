@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from powertrail.operators.staging import stable
+
 
 def positions_within(df: DataFrame, key: str, order: list[Column],
                      flags: dict[str, Column] | None = None,
@@ -35,6 +37,8 @@ def positions_within(df: DataFrame, key: str, order: list[Column],
                      *[F.coalesce(c, F.lit(False)).cast("bigint").alias(f"_f_{name}")
                        for name, c in flags.items()])
     ranged = base.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
+    # Both branches below must see the same range bounds, so freeze the rows.
+    ranged = stable(ranged)
 
     local_w = Window.partitionBy("_part", "_k").orderBy(*sort_cols[1:])
     local_cum = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -9,6 +9,7 @@ the plan is left as is (still correct, the stage is then computed per branch).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from powertrail.session import checkpoint_dir
@@ -19,3 +20,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Freeze `df` so every branch of a plan reads the same rows.
+
+    Needed when a value depends on physical placement (such as
+    `spark_partition_id()` after a range shuffle, whose bounds come from
+    sampling): two branches recomputing it could disagree. Checkpoints to the
+    shared folder when one is configured, else persists to memory and disk
+    (a lost block is then rebuilt from the same shuffle output).
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

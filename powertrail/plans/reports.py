@@ -16,7 +16,7 @@ from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2
 from powertrail.plans.logs import marked_of
 from powertrail.plans.sessions import sessions_v2_of
-from powertrail.plans.staging import materialize
+from powertrail.operators.staging import materialize
 from powertrail.sources.tables import log_files_table
 
 TOP_N = 10

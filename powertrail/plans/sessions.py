@@ -16,8 +16,8 @@ from powertrail.functions.text import ACTIVE_STATE
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
 from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS
-from powertrail.plans.logs import runs_v1_of, runs_v2_of
-from powertrail.plans.staging import materialize
+from powertrail.plans.logs import LOG_LINE_CTES, runs_v1_of, runs_v2_of
+from powertrail.operators.staging import materialize
 from powertrail.sources.tables import log_files_table
 
 PREVIEW_ROWS = 10
@@ -57,3 +57,18 @@ def sessions_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessions_v1_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten first-rules sessions in a fixed order."""
     return preview_of(sessions_v1_job(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): the thresholds as a window count per device.
+
+SECOND_RULES_SESSIONS_SQL = f"""WITH {LOG_LINE_CTES},
+long_runs AS (SELECT * FROM runs_v2 WHERE n_readings >= 2),
+counted AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs)
+SELECT device_id, session_id, n_readings, start_time, end_time,
+       attr1, attr2, attr3, attr4, attr5, province, city FROM counted WHERE k >= 4"""
+
+FIRST_RULES_SESSIONS_SQL = f"""WITH {LOG_LINE_CTES},
+long_runs AS (SELECT * FROM runs_v1 WHERE n_readings >= 2),
+counted AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs)
+SELECT device_id, province, city, attr1, attr2, attr3, attr4, attr5,
+       start_time, end_time, n_readings FROM counted WHERE k >= 4"""

@@ -22,6 +22,7 @@ from powertrail.operators.filters import MIN_SESSIONS, keep_keys_with_min_rows
 from powertrail.operators.groups import expand_copies, paged_groups
 from powertrail.operators.nearest import nearest_match
 from powertrail.operators.runs import RUN_V2_COLUMNS
+from powertrail.plans.logs import LOG_LINE_CTES
 from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import (
     log_files_table, session_lines_table, weather_lines_table,
@@ -284,3 +285,131 @@ def usage_temperature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(fit, F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(fit & (F.col("vy") > 0),
                F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named like the tables). Matching is
+# brute force here: every candidate pair is ranked, which is fine for tests.
+
+FEED_CTES = r"""
+wsplit AS (
+    SELECT line, string_split(line, ' ') AS f FROM weather_lines
+),
+wparsed AS (
+    SELECT line, f,
+           CASE WHEN len(f) = 8
+                 AND regexp_full_match(f[2] || ' ' || f[3],
+                     '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                THEN try_strptime(f[2] || ' ' || f[3], '%Y-%m-%d %H:%M:%S') END AS obs_ts
+    FROM wsplit
+),
+obs AS (
+    SELECT f[1] AS city, f[2] AS obs_date, f[3] AS obs_time, obs_ts,
+           f[4] AS w1, f[5] AS w2, f[6] AS w3, f[7] AS w4, f[8] AS w5, line
+    FROM wparsed WHERE len(f) = 8 AND obs_ts IS NOT NULL
+),
+ssplit AS (
+    SELECT line, string_split(line, ',') AS f FROM session_lines
+),
+sparsed AS (
+    SELECT line, f, len(f) = 12 AS twelve,
+           CASE WHEN regexp_full_match(f[3], ' *[+-]?[0-9]+ *') THEN try_cast(trim(f[3]) AS BIGINT) END AS n,
+           CASE WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}')
+                THEN try_strptime(f[4], '%Y-%m-%d %H:%M') END AS start_ts
+    FROM ssplit
+),
+srows AS (
+    SELECT nullif(f[1], '') AS device_id, nullif(f[2], '') AS session_id, n AS n_readings,
+           nullif(f[4], '') AS start_time, nullif(f[5], '') AS end_time,
+           nullif(f[6], '') AS attr1, nullif(f[7], '') AS attr2, nullif(f[8], '') AS attr3,
+           nullif(f[9], '') AS attr4, nullif(f[10], '') AS attr5,
+           nullif(f[11], '') AS province, nullif(f[12], '') AS city, start_ts, line
+    FROM sparsed WHERE twelve AND n IS NOT NULL AND start_ts IS NOT NULL
+)"""
+
+ENRICH_TEMPLATE = """
+numbered AS (SELECT *, row_number() OVER () AS rid FROM {sessions}),
+cand AS (
+    SELECT s.rid, o.obs_date, o.obs_time, o.w1, o.w2, o.w3, o.w4, o.w5, o.line AS obs_line,
+           abs(epoch(o.obs_ts) - epoch(s.start_ts)) AS d,
+           row_number() OVER (PARTITION BY s.rid ORDER BY abs(epoch(o.obs_ts) - epoch(s.start_ts)),
+                              o.obs_ts, o.line) AS k
+    FROM numbered s JOIN obs o ON o.city = s.city AND o.obs_date = substr(s.start_time, 1, 10)
+),
+best AS (SELECT * FROM cand WHERE k = 1),
+enriched AS (
+    SELECT s.device_id, s.session_id, s.n_readings, s.start_time, s.end_time,
+           s.attr1, s.attr2, s.attr3, s.attr4, s.attr5, s.province, s.city,
+           b.obs_date, b.obs_time, b.w1, b.w2, b.w3, b.w4, b.w5, b.obs_line, CAST(b.d AS BIGINT) AS d,
+           b.rid IS NOT NULL AS matched
+    FROM numbered s LEFT JOIN best b ON b.rid = s.rid
+)"""
+
+ENRICHED_SELECT = ("SELECT device_id, session_id, n_readings, start_time, end_time, attr1, attr2, "
+                   "attr3, attr4, attr5, province, city, obs_date, obs_time, w1, w2, w3, w4, w5 "
+                   "FROM enriched")
+
+WEATHER_OBSERVATIONS_SQL = (f"WITH {FEED_CTES} SELECT city, obs_date, obs_time, obs_ts, "
+                            "w1, w2, w3, w4, w5 FROM obs")
+
+WEATHER_QUARANTINE_SQL = f"""WITH {FEED_CTES}
+SELECT line, CASE WHEN len(f) <> 8 THEN 'field_count' ELSE 'bad_time' END AS reason
+FROM wparsed WHERE len(f) <> 8 OR obs_ts IS NULL"""
+
+SESSION_ROWS_SQL = f"""WITH {FEED_CTES}
+SELECT device_id, session_id, n_readings, start_time, end_time, attr1, attr2, attr3, attr4, attr5,
+       province, city, start_ts FROM srows"""
+
+SESSION_ROW_QUARANTINE_SQL = f"""WITH {FEED_CTES}
+SELECT line, CASE WHEN NOT twelve THEN 'field_count' WHEN n IS NULL THEN 'bad_count'
+                  ELSE 'bad_start' END AS reason
+FROM sparsed WHERE NOT twelve OR n IS NULL OR start_ts IS NULL"""
+
+WEATHER_ENRICHMENT_SQL = (f"WITH {FEED_CTES}, "
+                          + ENRICH_TEMPLATE.format(sessions="srows") + " " + ENRICHED_SELECT)
+
+NEAREST_OBSERVATION_SQL = (f"WITH {FEED_CTES}, " + ENRICH_TEMPLATE.format(sessions="srows")
+                           + " SELECT device_id, session_id, city, start_time, obs_date, obs_time, "
+                             "obs_line, d AS distance_s FROM enriched WHERE matched")
+
+UNMATCHED_SESSIONS_SQL = f"""WITH {FEED_CTES}
+SELECT device_id, session_id, city, start_time,
+       CASE WHEN city IS NULL THEN 'no_city'
+            WHEN city NOT IN (SELECT city FROM obs) THEN 'city_without_weather'
+            ELSE 'day_without_weather' END AS reason
+FROM srows s
+WHERE NOT EXISTS (SELECT 1 FROM obs o WHERE o.city = s.city AND o.obs_date = substr(s.start_time, 1, 10))"""
+
+CITY_DAY_COGROUP_SQL = f"""WITH {FEED_CTES},
+s AS (SELECT city, substr(start_time, 1, 10) AS day, count(*) AS n FROM srows
+      WHERE city IS NOT NULL GROUP BY ALL),
+o AS (SELECT city, obs_date AS day, count(*) AS n FROM obs WHERE city IS NOT NULL GROUP BY ALL)
+SELECT coalesce(s.city, o.city) AS city, coalesce(s.day, o.day) AS day,
+       coalesce(s.n, 0) AS n_sessions, coalesce(o.n, 0) AS n_observations
+FROM s FULL OUTER JOIN o ON s.city = o.city AND s.day = o.day"""
+
+WEATHER_ONLY_CITY_DAYS_SQL = f"""WITH {FEED_CTES}
+SELECT city, obs_date AS day, count(*) AS n_observations FROM obs o
+WHERE NOT EXISTS (SELECT 1 FROM srows s WHERE s.city = o.city AND substr(s.start_time, 1, 10) = o.obs_date)
+GROUP BY ALL"""
+
+MULTI_READING_SESSIONS_SQL = f"""WITH {FEED_CTES}
+SELECT nullif(f[1], '') AS device_id, nullif(f[2], '') AS session_id, n AS n_readings,
+       nullif(f[4], '') AS start_time, nullif(f[5], '') AS end_time,
+       nullif(f[6], '') AS attr1, nullif(f[7], '') AS attr2, nullif(f[8], '') AS attr3,
+       nullif(f[9], '') AS attr4, nullif(f[10], '') AS attr5,
+       nullif(f[11], '') AS province, nullif(f[12], '') AS city
+FROM sparsed WHERE twelve AND n > 1"""
+
+ACTIVE_DEVICE_SESSIONS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
+SELECT * EXCLUDE (k) FROM (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM m) WHERE k >= 4"""
+
+LOGS_TO_WEATHER_SQL = (f"WITH {LOG_LINE_CTES}, {FEED_CTES}, "
+                       "long_runs AS (SELECT * FROM runs_v2 WHERE n_readings >= 2), "
+                       "counted AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs), "
+                       "sess AS (SELECT *, CASE WHEN regexp_full_match(start_time, "
+                       "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}') "
+                       "THEN try_strptime(start_time, '%Y-%m-%d %H:%M') END AS start_ts "
+                       "FROM counted WHERE k >= 4), "
+                       "parseable AS (SELECT * FROM sess WHERE start_ts IS NOT NULL), "
+                       + ENRICH_TEMPLATE.format(sessions="parseable") + " " + ENRICHED_SELECT)
