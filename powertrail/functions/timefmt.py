@@ -16,13 +16,11 @@ MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2
 SECOND_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-
 def _make(c: Column, pattern: str, with_seconds: bool) -> Column:
-    y, mo, d, h, mi = (_part(c, pattern, i) for i in range(1, 6))
-    s = _part(c, pattern, 6) if with_seconds else F.lit(0)
+    # One regex test for the shape, then one split for the parts.
+    parts = F.split(c, "[- :]", -1)
+    y, mo, d, h, mi = (F.get(parts, F.lit(i)).try_cast("int") for i in range(5))
+    s = F.get(parts, F.lit(5)).try_cast("int") if with_seconds else F.lit(0)
     ok = c.rlike(pattern) & (h <= 23) & (mi <= 59) & (s <= 59)
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
     return F.when(ok, ts)
