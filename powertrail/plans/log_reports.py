@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import ACTIVE_STATE, province_city
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators import logs as L
+from powertrail.operators.groups import expand_copies, paged_groups
 from powertrail.plans.logs import classified_of
 from powertrail.sources.tables import log_files_table
 
@@ -114,20 +115,25 @@ def retry_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty contents delivered under two or more paths.
 
     Files are grouped by a SHA-256 fingerprint plus length of their text, so
-    the shuffle carries 40 bytes per file instead of its content.
+    the shuffle carries a few bytes per file instead of its content. The
+    sorted path list of a group is built in bounded pages (one row per page;
+    a group smaller than a page gives one row).
     """
     files = log_files_table(spark, tables_dir).where(F.col("content") != "")
     keyed = files.select("path", "modified_at",
-                         F.sha2("content", 256).alias("_fp"),
+                         F.concat_ws(":", F.sha2("content", 256),
+                                     F.char_length("content").cast("string")).alias("_fp"),
                          F.char_length("content").cast("bigint").alias("n_chars"))
     groups = keyed.groupBy("_fp", "n_chars").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min("path").alias("first_path"),
-        F.array_sort(F.collect_list("path")).alias("paths"),
         F.min("modified_at").alias("first_arrival"),
-        F.max("modified_at").alias("last_arrival"))
-    return groups.where(F.col("n_files") >= 2).select(
-        "first_path", "paths", "n_files", "first_arrival", "last_arrival", "n_chars")
+        F.max("modified_at").alias("last_arrival")).where(F.col("n_files") >= 2)
+    repeated = keyed.join(groups.select("_fp"), "_fp", "left_semi")
+    pages = paged_groups(repeated, "_fp", F.col("path"))
+    return groups.join(pages, "_fp").select(
+        "first_path", expand_copies(F.col("items")).alias("paths"), "n_files",
+        "first_arrival", "last_arrival", "n_chars")
 
 
 def address_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
