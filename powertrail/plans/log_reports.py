@@ -14,7 +14,7 @@ from powertrail.functions.text import ACTIVE_STATE, province_city
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators import logs as L
 from powertrail.operators.groups import expand_copies, paged_groups
-from powertrail.plans.logs import classified_of
+from powertrail.plans.logs import LOG_LINE_CTES, classified_of
 from powertrail.sources.tables import log_files_table
 
 
@@ -175,3 +175,71 @@ def device_file_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
         F.coalesce("n_on", F.lit(0)).alias("n_on"))
     return j
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named like the tables).
+
+_MINUTE_TS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} "
+              "[0-9]{{1,2}}:[0-9]{{1,2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M') END")
+
+STATE_COUNTS_SQL = f"""WITH {LOG_LINE_CTES}
+SELECT state, coalesce(state = 'poweron', false) AS is_on, count(*) AS n_readings,
+       count(DISTINCT path) AS n_files FROM readings GROUP BY ALL"""
+
+LATE_READINGS_SQL = f"""WITH {LOG_LINE_CTES},
+timed AS (SELECT *, {_MINUTE_TS.format(c="event_time")} AS event_ts FROM readings),
+withprev AS (
+    SELECT *, (SELECT max_by(p.event_ts, p.line_no) FROM timed p
+               WHERE p.path = t.path AND p.hline IS NOT DISTINCT FROM t.hline
+                 AND p.line_no < t.line_no AND p.event_ts IS NOT NULL) AS prev_ts
+    FROM timed t)
+SELECT path, line_no, device_id, event_time, event_ts, prev_ts,
+       CAST(date_diff('minute', event_ts, prev_ts) AS BIGINT) AS minutes_back
+FROM withprev WHERE event_ts < prev_ts"""
+
+DUPLICATE_READINGS_SQL = f"""WITH {LOG_LINE_CTES}
+SELECT a.path, a.line_no, a.line FROM usable_lines a JOIN usable_lines b
+  ON a.path = b.path AND b.line_no = a.line_no - 1 AND a.line = b.line
+WHERE string_split(a.line, ',')[1] = '/'"""
+
+ARRIVAL_LAG_SQL = f"""WITH {LOG_LINE_CTES},
+timed AS (SELECT path, {_MINUTE_TS.format(c="event_time")} AS event_ts FROM readings)
+SELECT t.path, max(event_ts) AS last_event_ts, f.modified_at,
+       CAST(date_diff('minute', max(event_ts), f.modified_at) AS BIGINT) AS lag_minutes
+FROM timed t JOIN log_files f USING (path) WHERE event_ts IS NOT NULL GROUP BY t.path, f.modified_at"""
+
+ADDRESS_SPLITS_SQL = f"""WITH {LOG_LINE_CTES}
+SELECT address, any_value(province) AS province, any_value(city) AS city, count(*) AS n_headers,
+       count(DISTINCT device_id) AS n_devices FROM headers_split GROUP BY address"""
+
+DEVICE_ADDRESS_HISTORY_SQL = f"""WITH {LOG_LINE_CTES}
+SELECT device_id, address, any_value(province) AS province, any_value(city) AS city,
+       count(*) AS n_headers, count(DISTINCT path) AS n_files,
+       min(modified_at) AS first_seen, max(modified_at) AS last_seen
+FROM headers_split GROUP BY device_id, address"""
+
+DEVICE_FILE_SPREAD_SQL = f"""WITH {LOG_LINE_CTES},
+h AS (SELECT device_id, count(DISTINCT path) AS n_files, count(*) AS n_headers
+      FROM headers_split GROUP BY ALL),
+r AS (SELECT device_id, count(*) AS n_readings, count(*) FILTER (WHERE is_on) AS n_on
+      FROM readings WHERE hline IS NOT NULL GROUP BY ALL)
+SELECT h.device_id, n_files, n_headers, coalesce(n_readings, 0), coalesce(n_on, 0)
+FROM h LEFT JOIN r ON h.device_id IS NOT DISTINCT FROM r.device_id"""
+
+FILE_PROFILE_SQL = f"""WITH {LOG_LINE_CTES},
+u AS (SELECT path, count(*) AS n_usable,
+             count(*) FILTER (WHERE NOT is_reading) AS n_headers,
+             count(*) FILTER (WHERE is_reading) AS n_readings,
+             count(*) FILTER (WHERE is_reading AND (len(f) < 3 OR
+                    (coalesce(f[3] = 'poweron', false) AND len(f) < 9))) AS n_rejected
+      FROM classified GROUP BY path)
+SELECT f.path, f.modified_at,
+       CASE WHEN f.content = '' THEN 0
+            ELSE len(string_split(f.content, chr(10))) - CASE WHEN suffix(f.content, chr(10)) THEN 1 ELSE 0 END
+       END AS n_lines,
+       coalesce(n_usable, 0), coalesce(n_headers, 0), coalesce(n_readings, 0), coalesce(n_rejected, 0),
+       contains(f.content, chr(13) || chr(10)) AS crlf,
+       coalesce(len(list_filter(s.p[coalesce(list_position(s.p, ''), len(s.p) + 1):], lambda x: x <> '')) > 0,
+                false) AS truncated
+FROM log_files f JOIN split_files s USING (path) LEFT JOIN u USING (path)"""

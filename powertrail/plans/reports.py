@@ -15,7 +15,7 @@ from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
 from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2
 from powertrail.plans.logs import marked_of
-from powertrail.plans.sessions import sessions_v2_of
+from powertrail.plans.sessions import SESSION_CTES, sessions_v2_of
 from powertrail.operators.staging import materialize
 from powertrail.sources.tables import log_files_table
 
@@ -197,3 +197,72 @@ def device_usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     period = F.when(F.col("night_share") > 0.5, F.lit("night")).otherwise(F.lit("day"))
     return per_device.select("device_id", "n_sessions", "median_minutes", "night_share",
                              F.concat_ws("_", level, period).alias("segment"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named like the tables).
+
+SESSION_DURATIONS_SQL = f"""WITH {SESSION_CTES}
+SELECT device_id, session_id, n_readings, start_ts, end_ts,
+       CAST(date_diff('minute', start_ts, end_ts) AS BIGINT) AS duration_min FROM durations"""
+
+CITY_DAY_USAGE_SQL = f"""WITH {SESSION_CTES}
+SELECT province, city, substr(start_time, 1, 10) AS day, count(*) AS n_sessions,
+       count(DISTINCT device_id) AS n_devices, sum(n_readings) AS total_readings
+FROM sessions_v2 GROUP BY ALL"""
+
+DEVICE_DAILY_USAGE_SQL = f"""WITH {SESSION_CTES}
+SELECT device_id, CAST(start_ts AS DATE) AS day, count(*) AS n_sessions,
+       sum(n_readings) AS total_readings,
+       sum(date_diff('minute', start_ts, end_ts)) AS on_minutes
+FROM durations WHERE start_ts IS NOT NULL GROUP BY ALL"""
+
+HOURLY_USAGE_PROFILE_SQL = f"""WITH {SESSION_CTES}
+SELECT province, CAST(hour(start_ts) AS INTEGER) AS hour, count(*) AS n_sessions,
+       sum(n_readings) AS total_readings
+FROM durations WHERE start_ts IS NOT NULL GROUP BY ALL"""
+
+TOP_DEVICES_SQL = f"""WITH {SESSION_CTES},
+per AS (SELECT device_id, count(*) AS n, sum(n_readings) AS r FROM sessions_v2 GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, device_id ASC NULLS LAST) AS INTEGER) AS rank,
+       device_id, n AS n_sessions, r AS total_readings
+FROM per ORDER BY n DESC, device_id ASC NULLS LAST LIMIT 10"""
+
+REPEATED_SESSIONS_SQL = f"""WITH {SESSION_CTES}
+SELECT device_id, session_id, n_readings, start_time, end_time, attr1, attr2, attr3, attr4,
+       attr5, province, city, count(*) AS copies
+FROM sessions_v2 GROUP BY ALL HAVING count(*) >= 2"""
+
+DEVICE_ACTIVITY_SQL = f"""WITH {SESSION_CTES}
+SELECT device_id, count(*) AS n_runs, count(*) FILTER (WHERE n_readings >= 2) AS n_long_runs,
+       sum(n_readings) AS total_readings, count(*) FILTER (WHERE n_readings >= 2) >= 4 AS active
+FROM runs_v2 GROUP BY ALL"""
+
+SESSIONS_PER_FILE_SQL = f"""WITH {SESSION_CTES},
+started AS (SELECT path, count(*) AS s FROM runs_v2_numbered GROUP BY ALL),
+emitted AS (SELECT path, count(*) AS e, count(*) FILTER (WHERE n_readings >= 2) AS l
+            FROM runs_v2 GROUP BY ALL),
+kept_runs AS (SELECT path, count(*) AS k FROM sessions_v2 GROUP BY ALL)
+SELECT f.path, coalesce(s, 0) AS runs_started, coalesce(e, 0) AS runs_emitted,
+       coalesce(l, 0) AS runs_long, coalesce(k, 0) AS runs_kept
+FROM log_files f LEFT JOIN started USING (path) LEFT JOIN emitted USING (path)
+     LEFT JOIN kept_runs USING (path)"""
+
+V1_V2_DIFF_SQL = f"""WITH {SESSION_CTES},
+a AS (SELECT device_id, province, city, attr1, attr2, attr3, attr4, attr5, start_time, end_time,
+             n_readings, count(*) AS n FROM runs_v1 GROUP BY ALL),
+b AS (SELECT device_id, province, city, attr1, attr2, attr3, attr4, attr5, start_time, end_time,
+             n_readings, count(*) AS n FROM runs_v2 GROUP BY ALL)
+SELECT coalesce(a.device_id, b.device_id), coalesce(a.province, b.province),
+       coalesce(a.city, b.city), coalesce(a.attr1, b.attr1), coalesce(a.attr2, b.attr2),
+       coalesce(a.attr3, b.attr3), coalesce(a.attr4, b.attr4), coalesce(a.attr5, b.attr5),
+       coalesce(a.start_time, b.start_time), coalesce(a.end_time, b.end_time),
+       coalesce(a.n_readings, b.n_readings), coalesce(a.n, 0) AS n_v1, coalesce(b.n, 0) AS n_v2
+FROM a FULL OUTER JOIN b
+  ON a.device_id IS NOT DISTINCT FROM b.device_id AND a.province IS NOT DISTINCT FROM b.province
+ AND a.city IS NOT DISTINCT FROM b.city AND a.attr1 IS NOT DISTINCT FROM b.attr1
+ AND a.attr2 IS NOT DISTINCT FROM b.attr2 AND a.attr3 IS NOT DISTINCT FROM b.attr3
+ AND a.attr4 IS NOT DISTINCT FROM b.attr4 AND a.attr5 IS NOT DISTINCT FROM b.attr5
+ AND a.start_time IS NOT DISTINCT FROM b.start_time AND a.end_time IS NOT DISTINCT FROM b.end_time
+ AND a.n_readings = b.n_readings
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)"""

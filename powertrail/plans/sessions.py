@@ -72,3 +72,18 @@ long_runs AS (SELECT * FROM runs_v1 WHERE n_readings >= 2),
 counted AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs)
 SELECT device_id, province, city, attr1, attr2, attr3, attr4, attr5,
        start_time, end_time, n_readings FROM counted WHERE k >= 4"""
+
+SESSION_CTES = f"""{LOG_LINE_CTES},
+long_runs_v2 AS (SELECT * FROM runs_v2 WHERE n_readings >= 2),
+counted_v2 AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs_v2),
+sessions_v2 AS (
+    SELECT path, run_no, device_id, session_id, n_readings, start_time, end_time,
+           attr1, attr2, attr3, attr4, attr5, province, city FROM counted_v2 WHERE k >= 4
+),
+durations AS (
+    SELECT *, CASE WHEN regexp_full_match(start_time, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}')
+                   THEN try_strptime(start_time, '%Y-%m-%d %H:%M') END AS start_ts,
+              CASE WHEN regexp_full_match(end_time, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}')
+                   THEN try_strptime(end_time, '%Y-%m-%d %H:%M') END AS end_ts
+    FROM sessions_v2
+)"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff
-from powertrail.plans import logs, sessions, weather
+from powertrail.plans import log_reports, logs, reports, sessions, weather
 
 PAIRS = {
     "log_lines": (logs.log_lines, logs.LOG_LINES_SQL),
@@ -29,6 +29,23 @@ PAIRS = {
     "multi_reading_sessions": (weather.multi_reading_sessions, weather.MULTI_READING_SESSIONS_SQL),
     "active_device_sessions": (weather.active_device_sessions, weather.ACTIVE_DEVICE_SESSIONS_SQL),
     "logs_to_weather_job": (weather.logs_to_weather_job, weather.LOGS_TO_WEATHER_SQL),
+    "session_durations": (reports.session_durations, reports.SESSION_DURATIONS_SQL),
+    "city_day_usage": (reports.city_day_usage, reports.CITY_DAY_USAGE_SQL),
+    "device_daily_usage": (reports.device_daily_usage, reports.DEVICE_DAILY_USAGE_SQL),
+    "hourly_usage_profile": (reports.hourly_usage_profile, reports.HOURLY_USAGE_PROFILE_SQL),
+    "top_devices_by_sessions": (reports.top_devices_by_sessions, reports.TOP_DEVICES_SQL),
+    "repeated_sessions": (reports.repeated_sessions, reports.REPEATED_SESSIONS_SQL),
+    "device_activity_summary": (reports.device_activity_summary, reports.DEVICE_ACTIVITY_SQL),
+    "sessions_per_file": (reports.sessions_per_file, reports.SESSIONS_PER_FILE_SQL),
+    "v1_v2_session_diff": (reports.v1_v2_session_diff, reports.V1_V2_DIFF_SQL),
+    "state_counts": (log_reports.state_counts, log_reports.STATE_COUNTS_SQL),
+    "late_readings": (log_reports.late_readings, log_reports.LATE_READINGS_SQL),
+    "duplicate_readings": (log_reports.duplicate_readings, log_reports.DUPLICATE_READINGS_SQL),
+    "arrival_lag": (log_reports.arrival_lag, log_reports.ARRIVAL_LAG_SQL),
+    "address_splits": (log_reports.address_splits, log_reports.ADDRESS_SPLITS_SQL),
+    "device_address_history": (log_reports.device_address_history, log_reports.DEVICE_ADDRESS_HISTORY_SQL),
+    "device_file_spread": (log_reports.device_file_spread, log_reports.DEVICE_FILE_SPREAD_SQL),
+    "file_profile": (log_reports.file_profile, log_reports.FILE_PROFILE_SQL),
 }
 
 
