@@ -37,3 +37,27 @@ def active_event_runs_of(events: DataFrame, on_types: tuple[str, ...] = ON_TYPES
 def events_active_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-event view/click runs of users with more than three such runs."""
     return active_event_runs_of(read_table(spark, tables_dir, "events"))
+
+
+# Reference SQL (DuckDB): positions by a window per user, runs as islands.
+ACTIVE_EVENT_RUNS_SQL = """
+WITH ev AS (
+    SELECT user_id, ts, event_id, event_type, value, props,
+           coalesce(event_type IN ('view', 'click'), false) AS on_
+    FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+pos AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts ASC NULLS FIRST,
+               event_id ASC NULLS FIRST, event_type ASC NULLS FIRST, value ASC NULLS FIRST,
+               props ASC NULLS FIRST) AS p,
+           count(*) OVER (PARTITION BY user_id) AS total
+    FROM ev
+),
+isl AS (SELECT *, p - row_number() OVER (PARTITION BY user_id ORDER BY p) AS island FROM pos WHERE on_),
+runs AS (
+    SELECT user_id, island, max(p) AS last_p, count(*) AS n, arg_min(ts, p) AS start_ts,
+           arg_max(ts, p) AS end_ts, arg_min(event_id, p) AS first_event_id, any_value(total) AS total
+    FROM isl GROUP BY user_id, island
+),
+kept AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS k FROM runs WHERE last_p < total AND n >= 2)
+SELECT user_id, start_ts, end_ts, n AS n_events, first_event_id FROM kept WHERE k >= 4"""

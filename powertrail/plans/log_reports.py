@@ -164,10 +164,10 @@ def device_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_file_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per header device: files and headers carrying it, readings under its headers."""
-    c = classified_of(log_files_table(spark, tables_dir))
-    h = L.device_headers(c).groupBy("device_id").agg(
+    files = log_files_table(spark, tables_dir)
+    h = L.device_headers(classified_of(files, clustered=False)).groupBy("device_id").agg(
         F.countDistinct("path").alias("n_files"), F.count(F.lit(1)).alias("n_headers"))
-    r = L.readings_with_header(c).where(F.col("header_line").isNotNull()) \
+    r = L.readings_with_header(classified_of(files)).where(F.col("header_line").isNotNull()) \
         .groupBy("device_id").agg(F.count(F.lit(1)).alias("n_readings"),
                                   F.count_if("is_on").alias("n_on"))
     j = h.join(r, h.device_id.eqNullSafe(r.device_id), "left").select(
@@ -243,3 +243,9 @@ SELECT f.path, f.modified_at,
        coalesce(len(list_filter(s.p[coalesce(list_position(s.p, ''), len(s.p) + 1):], lambda x: x <> '')) > 0,
                 false) AS truncated
 FROM log_files f JOIN split_files s USING (path) LEFT JOIN u USING (path)"""
+
+RETRY_FILE_DUPLICATES_SQL = """
+SELECT min(path) AS first_path, list(path ORDER BY path) AS paths, count(*) AS n_files,
+       min(modified_at) AS first_arrival, max(modified_at) AS last_arrival,
+       CAST(length(content) AS BIGINT) AS n_chars
+FROM log_files WHERE content <> '' GROUP BY content HAVING count(*) >= 2"""

@@ -242,3 +242,11 @@ DROPPED_SECOND_RULES_RUNS_SQL = f"""WITH {LOG_LINE_CTES}
 SELECT path, run_no, device_id, start_time, n_readings,
        CASE WHEN next_on THEN 'replaced_after_header' ELSE 'file_end' END AS reason
 FROM runs_v2_every WHERE next_on IS NULL OR next_on"""
+
+MARKED_RUNS_SQL = f"""WITH {LOG_LINE_CTES}
+SELECT i.path, i.line_no, string_split(split_part(i.path, '.', 1), '/')[-1] AS file_id, a.run_no,
+       i.line_no = a.first_line AS is_start, coalesce(e.next_on = false, false) AS emitted,
+       string_split(split_part(i.path, '.', 1), '/')[-1] || '-' || CAST(a.run_no AS VARCHAR) AS session_id
+FROM islands_v2 i
+JOIN runs_v2_numbered a ON a.path = i.path AND a.island = i.island
+JOIN runs_v2_every e ON e.path = a.path AND e.run_no = a.run_no"""

@@ -127,19 +127,23 @@ def activity_of(runs: DataFrame, min_readings: int = MIN_READINGS,
 
 
 def sessions_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per log file: runs started, emitted, long and finally kept."""
+    """Per log file: runs started, emitted, long and finally kept.
+
+    Started, emitted and long runs come from one aggregate over the marked
+    readings, which are already partitioned by file; kept runs come from the
+    filtered sessions.
+    """
     files = log_files_table(spark, tables_dir)
     marked = marked_of(files)
-    started = marked.groupBy("path").agg(F.max("run_no").alias("runs_started"))
-    runs = all_runs_v2(marked).where("emitted")
-    emitted = runs.groupBy("path").agg(
-        F.count(F.lit(1)).alias("runs_emitted"),
-        F.count_if(F.col("n_readings") >= MIN_READINGS).alias("runs_long"))
+    emitted_end = F.col("is_run_end") & F.coalesce(~F.col("next_is_on"), F.lit(False))
+    n_readings = F.col("rn") - F.col("run_first.rn") + 1
+    per_file = marked.groupBy("path").agg(
+        F.max("run_no").alias("runs_started"),
+        F.count_if(emitted_end).alias("runs_emitted"),
+        F.count_if(emitted_end & (n_readings >= MIN_READINGS)).alias("runs_long"))
     kept = sessions_v2_of(files, keep_bookkeeping=True).groupBy("path") \
         .agg(F.count(F.lit(1)).alias("runs_kept"))
-    out = files.select("path")
-    for part in (started, emitted, kept):
-        out = out.join(part, "path", "left")
+    out = files.select("path").join(per_file, "path", "left").join(kept, "path", "left")
     return out.select("path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                 ("runs_started", "runs_emitted", "runs_long", "runs_kept")])
 

@@ -87,3 +87,9 @@ durations AS (
                    THEN try_strptime(end_time, '%Y-%m-%d %H:%M') END AS end_ts
     FROM sessions_v2
 )"""
+
+FIRST_RULES_PREVIEW_SQL = f"""{FIRST_RULES_SESSIONS_SQL}
+ORDER BY device_id NULLS FIRST, start_time NULLS FIRST, end_time NULLS FIRST, n_readings NULLS FIRST,
+         province NULLS FIRST, city NULLS FIRST, attr1 NULLS FIRST, attr2 NULLS FIRST,
+         attr3 NULLS FIRST, attr4 NULLS FIRST, attr5 NULLS FIRST
+LIMIT 10"""

@@ -413,3 +413,48 @@ LOGS_TO_WEATHER_SQL = (f"WITH {LOG_LINE_CTES}, {FEED_CTES}, "
                        "FROM counted WHERE k >= 4), "
                        "parseable AS (SELECT * FROM sess WHERE start_ts IS NOT NULL), "
                        + ENRICH_TEMPLATE.format(sessions="parseable") + " " + ENRICHED_SELECT)
+
+WEATHER_DUPLICATES_SQL = "SELECT line, count(*) AS copies FROM weather_lines GROUP BY line HAVING count(*) >= 2"
+
+WEATHER_CITY_COVERAGE_SQL = f"""WITH {FEED_CTES}
+SELECT city, count(*) AS n_observations, count(DISTINCT obs_date) AS n_days,
+       min(obs_ts) AS first_obs, max(obs_ts) AS last_obs,
+       count(*) - count(DISTINCT line) AS n_duplicate_lines
+FROM obs GROUP BY city"""
+
+CITY_DAYS_WITH_SESSIONS_SQL = f"""WITH {FEED_CTES}
+SELECT city, obs_date, obs_time, obs_ts, w1, w2, w3, w4, w5 FROM obs o
+WHERE EXISTS (SELECT 1 FROM srows s WHERE s.city = o.city AND substr(s.start_time, 1, 10) = o.obs_date)"""
+
+SESSIONS_WEATHER_UNION_SQL = f"""WITH {FEED_CTES}
+SELECT 'session' AS kind, city, substr(start_time, 1, 10) AS day, start_time AS at, line FROM srows
+UNION ALL
+SELECT 'weather', city, obs_date, obs_date || ' ' || obs_time, line FROM obs"""
+
+MATCH_DISTANCE_STATS_SQL = (f"WITH {FEED_CTES}, " + ENRICH_TEMPLATE.format(sessions="srows")
+                            + " SELECT city, count(*) AS n_matched, avg(d) AS avg_distance_s, "
+                              "max(d) AS max_distance_s, count(*) FILTER (WHERE d = 0) AS exact_matches "
+                              "FROM enriched WHERE matched GROUP BY city")
+
+USAGE_BY_SKY_SQL = (f"WITH {FEED_CTES}, " + ENRICH_TEMPLATE.format(sessions="srows")
+                    + " SELECT w5 AS sky, count(*) AS n_sessions, avg(n_readings) AS avg_readings, "
+                      "count(DISTINCT city) AS n_cities FROM enriched WHERE w5 IS NOT NULL GROUP BY w5")
+
+USAGE_TEMPERATURE_FIT_SQL = (f"WITH {FEED_CTES}, " + ENRICH_TEMPLATE.format(sessions="srows") + """,
+pts AS (SELECT CAST(w1 AS DOUBLE) AS x, CAST(n_readings AS DOUBLE) AS y FROM enriched
+        WHERE regexp_full_match(w1, '-?[0-9]+')),
+s AS (SELECT count(*) AS n, var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(x, y) AS cxy,
+             avg(x) AS mx, avg(y) AS my FROM pts)
+SELECT n AS n_rows,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN my - (cxy / vx) * mx END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM s""")
+
+DEVICE_SESSION_GROUPS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
+SELECT device_id, count(*) AS n_sessions,
+       coalesce(list(session_id ORDER BY session_id) FILTER (WHERE session_id IS NOT NULL), [])
+           AS session_ids
+FROM m GROUP BY device_id"""
+
+FLATTEN_DEVICE_GROUPS_SQL = MULTI_READING_SESSIONS_SQL

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff
-from powertrail.plans import log_reports, logs, reports, sessions, weather
+from powertrail.plans import events, log_reports, logs, reports, sessions, weather
 
 PAIRS = {
     "log_lines": (logs.log_lines, logs.LOG_LINES_SQL),
@@ -46,6 +46,19 @@ PAIRS = {
     "device_address_history": (log_reports.device_address_history, log_reports.DEVICE_ADDRESS_HISTORY_SQL),
     "device_file_spread": (log_reports.device_file_spread, log_reports.DEVICE_FILE_SPREAD_SQL),
     "file_profile": (log_reports.file_profile, log_reports.FILE_PROFILE_SQL),
+    "marked_runs": (logs.marked_runs, logs.MARKED_RUNS_SQL),
+    "sessions_v1_preview": (sessions.sessions_v1_preview, sessions.FIRST_RULES_PREVIEW_SQL),
+    "weather_duplicates": (weather.weather_duplicates, weather.WEATHER_DUPLICATES_SQL),
+    "weather_city_coverage": (weather.weather_city_coverage, weather.WEATHER_CITY_COVERAGE_SQL),
+    "city_days_with_sessions": (weather.city_days_with_sessions, weather.CITY_DAYS_WITH_SESSIONS_SQL),
+    "sessions_weather_union": (weather.sessions_weather_union, weather.SESSIONS_WEATHER_UNION_SQL),
+    "match_distance_stats": (weather.match_distance_stats, weather.MATCH_DISTANCE_STATS_SQL),
+    "usage_by_sky": (weather.usage_by_sky, weather.USAGE_BY_SKY_SQL),
+    "usage_temperature_fit": (weather.usage_temperature_fit, weather.USAGE_TEMPERATURE_FIT_SQL),
+    "device_session_groups": (weather.device_session_groups, weather.DEVICE_SESSION_GROUPS_SQL),
+    "flatten_device_groups": (weather.flatten_device_groups, weather.FLATTEN_DEVICE_GROUPS_SQL),
+    "retry_file_duplicates": (log_reports.retry_file_duplicates, log_reports.RETRY_FILE_DUPLICATES_SQL),
+    "events_active_sessions": (events.events_active_sessions, events.ACTIVE_EVENT_RUNS_SQL),
 }
 
 
