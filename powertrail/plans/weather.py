@@ -12,16 +12,17 @@ and read `session_lines`, `weather_lines` (and `log_files`) from that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from powertrail.functions.timefmt import parse_minute
+from powertrail.functions.timefmt import parse_minute, seconds_between
 from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
 from powertrail.operators.filters import MIN_SESSIONS, keep_keys_with_min_rows
 from powertrail.operators.groups import expand_copies, paged_groups
 from powertrail.operators.nearest import nearest_match
 from powertrail.operators.runs import RUN_V2_COLUMNS
+from powertrail.operators.staging import materialize
 from powertrail.plans.logs import LOG_LINE_CTES
 from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import (
@@ -254,6 +255,9 @@ def weather_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logs_to_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw logs to filtered second-rules sessions, each with its nearest observation."""
     sessions = parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir)))
+    # The sessions feed both the match keys and the rows the match is joined
+    # back to; checkpointing them runs the device filter once.
+    sessions = materialize(sessions)
     obs = W.observations(weather_lines_table(spark, tables_dir), keep_line=True)
     return enrich_of(sessions, obs)
 
@@ -287,6 +291,45 @@ def usage_temperature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
                F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"))
 
 
+def weather_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day: how densely the feed covers it, and its largest gap.
+
+    Observations are reduced to distinct times first (at most 86,400 per city
+    and day), then consecutive times are compared with a window per city and
+    day. The largest gap bounds how far a session of that day can be from its
+    match. Columns: city, day, n_observations, n_times, first_time, last_time,
+    max_gap_minutes (NULL with a single time).
+    """
+    obs = W.observations(weather_lines_table(spark, tables_dir))
+    per_time = obs.groupBy("city", F.col("obs_date").alias("day"), "obs_ts") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("city", "day").orderBy("obs_ts")
+    gaps = per_time.withColumn("_gap", seconds_between(F.lag("obs_ts").over(w), F.col("obs_ts")))
+    return gaps.groupBy("city", "day").agg(
+        F.sum("_n").alias("n_observations"),
+        F.count(F.lit(1)).alias("n_times"),
+        F.min("obs_ts").alias("first_time"),
+        F.max("obs_ts").alias("last_time"),
+        F.floor(F.max("_gap") / 60).cast("bigint").alias("max_gap_minutes"))
+
+
+def match_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city of the filtered sessions: how many got weather, and how close.
+
+    Built on the end-to-end job (raw logs to enriched sessions). Columns: city,
+    n_sessions, n_matched, matched_share, avg_distance_s (over matched rows).
+    NULL city is its own row (never matched).
+    """
+    sessions = materialize(parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir))))
+    obs = W.observations(weather_lines_table(spark, tables_dir), keep_line=True)
+    m = matched_of(sessions, obs)
+    return m.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count("match").alias("n_matched"),
+        (F.count("match") / F.count(F.lit(1))).alias("matched_share"),
+        F.avg("distance_s").alias("avg_distance_s"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views named like the tables). Matching is
 # brute force here: every candidate pair is ranked, which is fine for tests.
@@ -458,3 +501,24 @@ SELECT device_id, count(*) AS n_sessions,
 FROM m GROUP BY device_id"""
 
 FLATTEN_DEVICE_GROUPS_SQL = MULTI_READING_SESSIONS_SQL
+
+WEATHER_GAPS_SQL = f"""WITH {FEED_CTES},
+t AS (SELECT city, obs_date AS day, obs_ts, count(*) AS n FROM obs GROUP BY ALL),
+g AS (SELECT *, date_diff('second', lag(obs_ts) OVER (PARTITION BY city, day ORDER BY obs_ts), obs_ts) AS gap
+      FROM t)
+SELECT city, day, sum(n) AS n_observations, count(*) AS n_times, min(obs_ts) AS first_time,
+       max(obs_ts) AS last_time, CAST(floor(max(gap) / 60) AS BIGINT) AS max_gap_minutes
+FROM g GROUP BY city, day"""
+
+MATCH_COVERAGE_BY_CITY_SQL = (f"WITH {LOG_LINE_CTES}, {FEED_CTES}, "
+                              "long_runs AS (SELECT * FROM runs_v2 WHERE n_readings >= 2), "
+                              "counted AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs), "
+                              "sess AS (SELECT *, CASE WHEN regexp_full_match(start_time, "
+                              "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}') "
+                              "THEN try_strptime(start_time, '%Y-%m-%d %H:%M') END AS start_ts "
+                              "FROM counted WHERE k >= 4), "
+                              "parseable AS (SELECT * FROM sess WHERE start_ts IS NOT NULL), "
+                              + ENRICH_TEMPLATE.format(sessions="parseable")
+                              + " SELECT city, count(*) AS n_sessions, count(*) FILTER (WHERE matched) AS n_matched, "
+                                "count(*) FILTER (WHERE matched) / count(*) AS matched_share, "
+                                "avg(d) AS avg_distance_s FROM enriched GROUP BY city")

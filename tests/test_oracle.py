@@ -59,6 +59,8 @@ PAIRS = {
     "flatten_device_groups": (weather.flatten_device_groups, weather.FLATTEN_DEVICE_GROUPS_SQL),
     "retry_file_duplicates": (log_reports.retry_file_duplicates, log_reports.RETRY_FILE_DUPLICATES_SQL),
     "events_active_sessions": (events.events_active_sessions, events.ACTIVE_EVENT_RUNS_SQL),
+    "weather_gaps": (weather.weather_gaps, weather.WEATHER_GAPS_SQL),
+    "match_coverage_by_city": (weather.match_coverage_by_city, weather.MATCH_COVERAGE_BY_CITY_SQL),
 }
 
 
