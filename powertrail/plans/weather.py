@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from powertrail.functions.timefmt import parse_minute, seconds_between
 from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
-from powertrail.operators.filters import MIN_SESSIONS, keep_keys_with_min_rows
-from powertrail.operators.groups import expand_copies, paged_groups
 from powertrail.operators.nearest import nearest_match
 from powertrail.operators.runs import RUN_V2_COLUMNS
 from powertrail.operators.staging import materialize
@@ -109,50 +107,6 @@ def weather_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------
-# Earlier session rows: thresholds and per-device groups
-
-
-def multi_reading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session rows with more than one reading (integer counts only)."""
-    rows = SR.counted_session_rows(session_lines_table(spark, tables_dir))
-    return rows.where(F.col("n_readings") > 1)
-
-
-def active_device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Multi-reading session rows of devices with more than three of them."""
-    return keep_keys_with_min_rows(multi_reading_sessions(spark, tables_dir),
-                                   "device_id", MIN_SESSIONS)
-
-
-def device_session_groups(spark: SparkSession, tables_dir: str,
-                          with_page: bool = False) -> DataFrame:
-    """Each device's multi-reading sessions as a group: size and sorted ids.
-
-    `n_sessions` counts the device's rows (repeats included); `session_ids`
-    lists its session ids ascending, repeats kept, NULLs left out. A device
-    with more ids than a page spans several rows (one per page, `page` shown
-    when `with_page`); smaller devices give exactly one row.
-    """
-    rows = multi_reading_sessions(spark, tables_dir)
-    sizes = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_sessions"))
-    pages = paged_groups(rows, "device_id", F.col("session_id"))
-    out = sizes.join(pages, sizes.device_id.eqNullSafe(pages.device_id), "left").select(
-        sizes.device_id, "n_sessions",
-        F.coalesce(expand_copies(F.col("items")), F.array().cast("array<string>")).alias("session_ids"),
-        F.coalesce(F.col("page"), F.lit(0)).alias("page"))
-    return out if with_page else out.drop("page")
-
-
-def flatten_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-device groups of whole session rows turned back into one row per session."""
-    rows = multi_reading_sessions(spark, tables_dir)
-    pages = paged_groups(rows, "device_id", F.struct(*RUN_V2_COLUMNS))
-    return (pages.select(F.explode("items").alias("x"))
-            .select(F.explode(F.array_repeat(F.col("x.item"), F.col("x.copies").cast("int"))).alias("r"))
-            .select("r.*"))
-
-
 # --------------------------------------------------------------------------
 # Keys shared by sessions and observations
 
@@ -436,17 +390,6 @@ SELECT city, obs_date AS day, count(*) AS n_observations FROM obs o
 WHERE NOT EXISTS (SELECT 1 FROM srows s WHERE s.city = o.city AND substr(s.start_time, 1, 10) = o.obs_date)
 GROUP BY ALL"""
 
-MULTI_READING_SESSIONS_SQL = f"""WITH {FEED_CTES}
-SELECT nullif(f[1], '') AS device_id, nullif(f[2], '') AS session_id, n AS n_readings,
-       nullif(f[4], '') AS start_time, nullif(f[5], '') AS end_time,
-       nullif(f[6], '') AS attr1, nullif(f[7], '') AS attr2, nullif(f[8], '') AS attr3,
-       nullif(f[9], '') AS attr4, nullif(f[10], '') AS attr5,
-       nullif(f[11], '') AS province, nullif(f[12], '') AS city
-FROM sparsed WHERE twelve AND n > 1"""
-
-ACTIVE_DEVICE_SESSIONS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
-SELECT * EXCLUDE (k) FROM (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM m) WHERE k >= 4"""
-
 LOGS_TO_WEATHER_SQL = (f"WITH {LOG_LINE_CTES}, {FEED_CTES}, "
                        "long_runs AS (SELECT * FROM runs_v2 WHERE n_readings >= 2), "
                        "counted AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM long_runs), "
@@ -494,13 +437,6 @@ SELECT n AS n_rows,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
 FROM s""")
 
-DEVICE_SESSION_GROUPS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
-SELECT device_id, count(*) AS n_sessions,
-       coalesce(list(session_id ORDER BY session_id) FILTER (WHERE session_id IS NOT NULL), [])
-           AS session_ids
-FROM m GROUP BY device_id"""
-
-FLATTEN_DEVICE_GROUPS_SQL = MULTI_READING_SESSIONS_SQL
 
 WEATHER_GAPS_SQL = f"""WITH {FEED_CTES},
 t AS (SELECT city, obs_date AS day, obs_ts, count(*) AS n FROM obs GROUP BY ALL),

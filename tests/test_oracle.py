@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff
-from powertrail.plans import events, log_reports, logs, reports, sessions, weather
+from powertrail.plans import events, log_reports, logs, reports, session_lines, sessions, weather
 
 PAIRS = {
     "log_lines": (logs.log_lines, logs.LOG_LINES_SQL),
@@ -26,8 +26,8 @@ PAIRS = {
     "unmatched_sessions": (weather.unmatched_sessions, weather.UNMATCHED_SESSIONS_SQL),
     "city_day_cogroup": (weather.city_day_cogroup, weather.CITY_DAY_COGROUP_SQL),
     "weather_only_city_days": (weather.weather_only_city_days, weather.WEATHER_ONLY_CITY_DAYS_SQL),
-    "multi_reading_sessions": (weather.multi_reading_sessions, weather.MULTI_READING_SESSIONS_SQL),
-    "active_device_sessions": (weather.active_device_sessions, weather.ACTIVE_DEVICE_SESSIONS_SQL),
+    "multi_reading_sessions": (session_lines.multi_reading_sessions, session_lines.MULTI_READING_SESSIONS_SQL),
+    "active_device_sessions": (session_lines.active_device_sessions, session_lines.ACTIVE_DEVICE_SESSIONS_SQL),
     "logs_to_weather_job": (weather.logs_to_weather_job, weather.LOGS_TO_WEATHER_SQL),
     "session_durations": (reports.session_durations, reports.SESSION_DURATIONS_SQL),
     "city_day_usage": (reports.city_day_usage, reports.CITY_DAY_USAGE_SQL),
@@ -55,8 +55,8 @@ PAIRS = {
     "match_distance_stats": (weather.match_distance_stats, weather.MATCH_DISTANCE_STATS_SQL),
     "usage_by_sky": (weather.usage_by_sky, weather.USAGE_BY_SKY_SQL),
     "usage_temperature_fit": (weather.usage_temperature_fit, weather.USAGE_TEMPERATURE_FIT_SQL),
-    "device_session_groups": (weather.device_session_groups, weather.DEVICE_SESSION_GROUPS_SQL),
-    "flatten_device_groups": (weather.flatten_device_groups, weather.FLATTEN_DEVICE_GROUPS_SQL),
+    "device_session_groups": (session_lines.device_session_groups, session_lines.DEVICE_SESSION_GROUPS_SQL),
+    "flatten_device_groups": (session_lines.flatten_device_groups, session_lines.FLATTEN_DEVICE_GROUPS_SQL),
     "retry_file_duplicates": (log_reports.retry_file_duplicates, log_reports.RETRY_FILE_DUPLICATES_SQL),
     "events_active_sessions": (events.events_active_sessions, events.ACTIVE_EVENT_RUNS_SQL),
     "weather_gaps": (weather.weather_gaps, weather.WEATHER_GAPS_SQL),
