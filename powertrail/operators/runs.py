@@ -41,7 +41,7 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
     """Usable, non-rejected readings with run marks for both rule sets.
 
     Columns: path, file_id, line_no, device_id, province, city, state, is_on,
-    attr1-attr5, event_time, line, and per rule set (`_v1` suffix for the first
+    attr1-attr5, event_time, and per rule set (`_v1` suffix for the first
     rules): `run_no`, `is_start`, `run_first` (struct of the run's first
     reading: rn, line_no, device_id, province, city, attrs, start_time) and
     `is_run_end`; plus `rn` (position among the file's readings) and
@@ -49,42 +49,58 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
     """
     w = by_file_in_line_order()
     cum = running(w)
-    header = F.when(~F.col("is_reading"), F.struct(*header_columns(active_state)))
-    on = F.col("is_reading") & F.coalesce(field("fields", 2) == F.lit(active_state), F.lit(False))
-
-    lines = (classified.where(~F.col("rejected"))
-             .withColumn("_on", on)
-             .withColumn("_hdr", F.last(header, ignorenulls=True).over(cum))
-             .withColumn("is_start", F.col("_on") & ~F.lag("_on", 1, False).over(w))
-             .withColumn("run_no", F.sum(F.col("is_start").cast("bigint")).over(cum)))
-
-    readings = (lines.where(F.col("is_reading"))
-                .select("path", "line_no", "line", "_on", "is_start", "run_no",
-                        F.col("_hdr.device_id").alias("device_id"),
-                        F.col("_hdr.province").alias("province"),
-                        F.col("_hdr.city").alias("city"),
-                        *reading_columns(active_state))
-                .withColumn("rn", F.row_number().over(w))
-                .withColumn("next_is_on", F.lead("_on", 1).over(w))
-                .withColumn("_next_start", F.lead("is_start", 1, False).over(w))
-                .withColumn("is_start_v1", F.col("_on") & ~F.lag("_on", 1, False).over(w))
-                .withColumn("run_no_v1", F.sum(F.col("is_start_v1").cast("bigint")).over(cum)))
-
-    first = F.struct("rn", "line_no", "device_id", "province", "city", *ATTRS,
-                     F.col("event_time").alias("start_time"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    reading = F.col("is_reading")
+    on = reading & F.coalesce(field("fields", 2) == F.lit(active_state), F.lit(False))
+
+    # Slim rows: the header (on header lines) and the reading (on reading
+    # lines) each packed in one struct, so the window passes copy little.
+    slim = classified.where(~F.col("rejected")).select(
+        "path", "line_no", "is_reading", on.alias("_on"),
+        F.when(~reading, F.struct(*header_columns(active_state))).alias("_h"),
+        F.when(reading, F.struct(*reading_columns(active_state))).alias("_r"))
+
+    # Pass 1 over all kept lines: header in force, previous line's state and
+    # previous reading's state (a growing frame that ends one row back).
+    p1 = slim.select(
+        "*",
+        F.last("_h", ignorenulls=True).over(cum).alias("_hdr"),
+        F.lag("_on", 1, False).over(w).alias("_prev_line_on"),
+        F.last(F.when(reading, F.col("_on")), ignorenulls=True).over(before).alias("_prev_reading_on"),
+    ).select(
+        "path", "line_no", "is_reading", "_on", "_hdr", "_r",
+        (F.col("_on") & ~F.col("_prev_line_on")).alias("is_start"),
+        (F.col("_on") & ~F.coalesce("_prev_reading_on", F.lit(False))).alias("is_start_v1"))
+
+    # Pass 2: running counts (run numbers, position among readings).
+    p2 = p1.select(
+        "*",
+        F.sum(F.col("is_start").cast("bigint")).over(cum).alias("run_no"),
+        F.sum(F.col("is_start_v1").cast("bigint")).over(cum).alias("run_no_v1"),
+        F.sum(F.col("is_reading").cast("bigint")).over(cum).alias("rn"),
+    ).where(reading)
+
+    # Pass 3 over readings only: next reading and the first reading of the run.
+    first = F.struct("rn", "line_no", F.col("_hdr.device_id").alias("device_id"),
+                     F.col("_hdr.province").alias("province"), F.col("_hdr.city").alias("city"),
+                     *[F.col(f"_r.{a}").alias(a) for a in ATTRS],
+                     F.col("_r.event_time").alias("start_time"))
+    p3 = p2.select(
+        "*",
+        F.lead("_on", 1).over(w).alias("next_is_on"),
+        F.lead("is_start", 1, False).over(w).alias("_next_start"),
+        F.last(F.when(F.col("is_start"), first), ignorenulls=True).over(cum).alias("run_first"),
+        F.last(F.when(F.col("is_start_v1"), first), ignorenulls=True).over(cum).alias("run_first_v1"),
+    )
     ends_on_off_or_end = F.col("_on") & (F.col("next_is_on").isNull() | ~F.col("next_is_on"))
-    marked = (readings
-              .withColumn("run_first", F.last(F.when(F.col("is_start"), first), ignorenulls=True).over(cum))
-              .withColumn("run_first_v1", F.last(F.when(F.col("is_start_v1"), first), ignorenulls=True).over(cum))
-              .withColumn("is_run_end", ends_on_off_or_end | (F.col("_on") & F.col("_next_start")))
-              .withColumn("is_run_end_v1", ends_on_off_or_end))
-
-    return marked.select(
+    return p3.select(
         "path", file_id_of("path").alias("file_id"), "line_no",
-        "device_id", "province", "city", "state", "is_on", *ATTRS, "event_time", "line",
+        F.col("_hdr.device_id").alias("device_id"), F.col("_hdr.province").alias("province"),
+        F.col("_hdr.city").alias("city"), "_r.*",
         "rn", "next_is_on",
-        "run_no", "is_start", "run_first", "is_run_end",
-        "run_no_v1", "is_start_v1", "run_first_v1", "is_run_end_v1",
+        "run_no", "is_start", "run_first",
+        (ends_on_off_or_end | (F.col("_on") & F.col("_next_start"))).alias("is_run_end"),
+        "run_no_v1", "is_start_v1", "run_first_v1", ends_on_off_or_end.alias("is_run_end_v1"),
     )
 
 

@@ -250,3 +250,7 @@ SELECT i.path, i.line_no, string_split(split_part(i.path, '.', 1), '/')[-1] AS f
 FROM islands_v2 i
 JOIN runs_v2_numbered a ON a.path = i.path AND a.island = i.island
 JOIN runs_v2_every e ON e.path = a.path AND e.run_no = a.run_no"""
+
+PER_FILE_RUNS_SQL = f"""WITH {LOG_LINE_CTES}
+SELECT path, run_no, device_id, session_id, n_readings, start_time, end_time,
+       attr1, attr2, attr3, attr4, attr5, province, city FROM runs_v2"""

@@ -270,3 +270,8 @@ FROM a FULL OUTER JOIN b
  AND a.start_time IS NOT DISTINCT FROM b.start_time AND a.end_time IS NOT DISTINCT FROM b.end_time
  AND a.n_readings = b.n_readings
 WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)"""
+
+ACTIVE_DEVICE_TALLY_SQL = f"""WITH {SESSION_CTES}
+SELECT device_id, count(*) FILTER (WHERE n_readings >= 2) AS n_long_runs,
+       count(*) FILTER (WHERE n_readings >= 2) >= 4 AS active
+FROM runs_v2 GROUP BY ALL"""
