@@ -38,6 +38,13 @@ def clustered_by_file(files: DataFrame) -> DataFrame:
     return files.repartition("path")
 
 
+def usable_array(content: str = "content"):
+    """The usable lines of a file's text as an array (see `usable_lines`)."""
+    pieces = F.expr(f"transform(split({content}, '\\n', -1), x -> {strip_one_cr_sql('x')})")
+    first_empty = F.array_position(pieces, F.lit(""))
+    return F.when(first_empty > 0, F.slice(pieces, F.lit(1), first_empty - 1)).otherwise(pieces)
+
+
 def usable_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per line in the usable part of each file: path, line_no, line.
 
@@ -46,12 +53,7 @@ def usable_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     so the empty piece after a final newline never appears and an empty file
     gives no rows. `line_no` is the 1-based position in the file.
     """
-    pieces = F.expr(f"transform(split(content, '\\n', -1), x -> {strip_one_cr_sql('x')})")
-    first_empty = F.array_position(F.col("_pieces"), F.lit(""))
-    usable = F.when(first_empty > 0, F.slice(F.col("_pieces"), F.lit(1), first_empty - 1)) \
-        .otherwise(F.col("_pieces"))
-    return (files.select("path", *carry, pieces.alias("_pieces"))
-            .select("path", *carry, F.posexplode(usable).alias("_pos", "line"))
+    return (files.select("path", *carry, F.posexplode(usable_array()).alias("_pos", "line"))
             .select("path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", *carry))
 
 

@@ -47,15 +47,22 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reading lines equal to the line right before them in the same file."""
-    files = L.clustered_by_file(log_files_table(spark, tables_dir).select("path", "content"))
-    lines = L.usable_lines(files)
-    w = L.by_file_in_line_order()
-    prev = F.lag("line", 1).over(w)
-    first_field = F.get(F.split("line", ",", -1), F.lit(0))
-    return lines.withColumn("_prev", prev) \
-        .where((first_field == F.lit(L.READING_MARK)) & (F.col("line") == F.col("_prev"))) \
-        .select("path", "line_no", "line")
+    """Reading lines equal to the line right before them in the same file.
+
+    Each line is compared with its predecessor inside the file's own row, so
+    no file content is shuffled.
+    """
+    files = log_files_table(spark, tables_dir).select("path", L.usable_array().alias("_u"))
+
+    def repeats(i):
+        line = F.element_at("_u", i)
+        return (line == F.element_at("_u", i - 1)) & \
+            (F.get(F.split(line, ",", -1), F.lit(0)) == F.lit(L.READING_MARK))
+
+    positions = F.when(F.size("_u") >= 2, F.filter(F.sequence(F.lit(2), F.size("_u")), repeats)) \
+        .otherwise(F.array().cast("array<int>"))
+    return files.select("path", "_u", F.explode(positions).alias("_i")).select(
+        "path", F.col("_i").cast("bigint").alias("line_no"), F.element_at("_u", F.col("_i")).alias("line"))
 
 
 def file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
