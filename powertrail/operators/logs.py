@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import (
     ACTIVE_STATE, device_id_of, field, file_id_of, province_city, strip_one_cr_sql,
 )
+from powertrail.operators.pinning import pinned
 
 READING_MARK = "/"
 
@@ -73,10 +74,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         (F.col("n_fields") < 3)
         | ((field("fields", 2) == F.lit(ACTIVE_STATE)) & (F.col("n_fields") < 9)))
     no_address = ~F.col("is_reading") & (F.col("n_fields") < 2)
-    return out.withColumn(
+    return pinned(out.withColumn(
         "reject_reason",
         F.when(short, F.lit(SHORT_READING)).when(no_address, F.lit(HEADER_WITHOUT_ADDRESS)),
-    ).withColumn("rejected", F.coalesce(short, F.lit(False)))
+    ).withColumn("rejected", F.coalesce(short, F.lit(False))), pass_through=("path",))
 
 
 def header_columns(active_state: str = ACTIVE_STATE) -> list:

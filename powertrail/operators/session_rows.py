@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from powertrail.functions.text import empty_as_null, field, integer_or_null
 from powertrail.functions.timefmt import parse_minute
+from powertrail.operators.pinning import pinned
 from powertrail.operators.runs import RUN_V2_COLUMNS
 
 FIELD_COUNT = "field_count"
@@ -37,8 +38,8 @@ def split_session_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("n_readings").isNull(), F.lit(BAD_COUNT))
               .when(start_ts.isNull(), F.lit(BAD_START)))
     count_ok = (F.size("_f") == N_FIELDS) & F.col("n_readings").isNotNull()
-    return parsed.select("*", start_ts.alias("start_ts"), reason.alias("reason"),
-                         count_ok.alias("count_ok")).drop("_f")
+    return pinned(parsed.select("*", start_ts.alias("start_ts"), reason.alias("reason"),
+                                count_ok.alias("count_ok")).drop("_f"))
 
 
 def session_rows(lines: DataFrame) -> DataFrame:

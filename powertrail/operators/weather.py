@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from powertrail.functions.text import field
 from powertrail.functions.timefmt import parse_second
+from powertrail.operators.pinning import pinned
 
 FIELD_COUNT = "field_count"
 BAD_TIME = "bad_time"
@@ -29,8 +30,8 @@ def split_weather_lines(lines: DataFrame) -> DataFrame:
     obs_ts = parse_second(F.concat_ws(" ", "obs_date", "obs_time"))
     reason = (F.when(F.size("_f") != 8, F.lit(FIELD_COUNT))
               .when(obs_ts.isNull(), F.lit(BAD_TIME)))
-    return parsed.select("*", F.when(F.size("_f") == 8, obs_ts).alias("obs_ts"),
-                         reason.alias("reason")).drop("_f")
+    return pinned(parsed.select("*", F.when(F.size("_f") == 8, obs_ts).alias("obs_ts"),
+                                reason.alias("reason")).drop("_f"))
 
 
 def observations(lines: DataFrame, keep_line: bool = False) -> DataFrame:
