@@ -15,10 +15,25 @@ from pyspark.sql import DataFrame
 from powertrail.session import checkpoint_dir
 
 
+def _checkpoint_once(df: DataFrame) -> DataFrame:
+    """Eager reliable checkpoint that computes `df` only once.
+
+    A reliable checkpoint writes its files in a second job after the one that
+    triggers it; keeping `df` persisted meanwhile lets that job read the
+    computed rows instead of recomputing them. The cache is dropped as soon as
+    the checkpoint files exist.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint `df` when the session names a checkpoint folder."""
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        return _checkpoint_once(df)
     return df
 
 
@@ -32,5 +47,5 @@ def stable(df: DataFrame) -> DataFrame:
     (a lost block is then rebuilt from the same shuffle output).
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        return _checkpoint_once(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
