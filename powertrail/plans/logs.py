@@ -30,6 +30,16 @@ def classified_of(files: DataFrame, clustered: bool = True) -> DataFrame:
     return L.classify_lines(L.usable_lines(src))
 
 
+def classified_of_lines(lines: DataFrame) -> DataFrame:
+    """Classified lines from a table of already numbered lines.
+
+    `lines` holds (path, line_no, line) for the usable part of each file, for
+    producers that emit lines rather than whole files. The rows are clustered
+    by path for the per-file windows.
+    """
+    return L.classify_lines(lines.select("path", "line_no", "line").repartition("path"))
+
+
 def marked_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
     return R.marked_readings(classified_of(files), active_state)
 

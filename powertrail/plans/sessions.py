@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import ACTIVE_STATE
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
 from powertrail.operators.logs import ATTRS
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS
-from powertrail.plans.logs import LOG_LINE_CTES, runs_v1_of, runs_v2_of
+from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, marked_readings, runs_v2
+from powertrail.plans.logs import LOG_LINE_CTES, classified_of_lines, runs_v1_of, runs_v2_of
 from powertrail.operators.staging import materialize
 from powertrail.sources.tables import log_files_table
 
@@ -33,6 +33,14 @@ def sessions_v2_of(files: DataFrame, min_readings: int = MIN_READINGS,
     return kept if keep_bookkeeping else kept.select(*RUN_V2_COLUMNS)
 
 
+def sessions_v2_of_lines(lines: DataFrame, min_readings: int = MIN_READINGS,
+                         min_sessions: int = MIN_SESSIONS,
+                         active_state: str = ACTIVE_STATE) -> DataFrame:
+    """Filtered second-rules sessions from numbered lines (path, line_no, line)."""
+    runs = materialize(runs_v2(marked_readings(classified_of_lines(lines), active_state)))
+    return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
+
+
 def sessions_v1_of(files: DataFrame, min_readings: int = MIN_READINGS,
                    min_sessions: int = MIN_SESSIONS, active_state: str = ACTIVE_STATE) -> DataFrame:
     runs = materialize(runs_v1_of(files, active_state))
