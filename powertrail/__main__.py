@@ -5,8 +5,11 @@ from __future__ import annotations
 import argparse
 
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
+from powertrail.operators import weather as W
 from powertrail.plans import jobs
 from powertrail.session import build_session
+from powertrail.sources.tables import text_lines
+from powertrail.streaming import jobs as streams
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -43,6 +46,26 @@ def main(argv: list[str] | None = None) -> None:
     lw.add_argument("quarantine")
     thresholds(lw)
 
+    ss = sub.add_parser("sessions-stream", help="sessionize log files as they land")
+    ss.add_argument("logs")
+    ss.add_argument("store")
+    ss.add_argument("checkpoint")
+    ss.add_argument("--files-per-batch", type=int, default=1000)
+    ss.add_argument("--once", action="store_true", help="process what is there, then stop")
+
+    rs = sub.add_parser("rejects-stream", help="quarantine bad log lines as files land")
+    rs.add_argument("logs")
+    rs.add_argument("output")
+    rs.add_argument("checkpoint")
+    rs.add_argument("--once", action="store_true")
+
+    ws = sub.add_parser("weather-stream", help="enrich session lines as they land")
+    ws.add_argument("sessions")
+    ws.add_argument("weather")
+    ws.add_argument("store")
+    ws.add_argument("checkpoint")
+    ws.add_argument("--once", action="store_true")
+
     args = parser.parse_args(argv)
     spark = build_session(f"powertrail-{args.job}")
     if args.job == "sessions-v1":
@@ -53,10 +76,24 @@ def main(argv: list[str] | None = None) -> None:
                              args.quarantine)
     elif args.job == "weather":
         jobs.run_weather_enrichment(spark, args.sessions, args.weather, args.output, args.quarantine)
-    else:
+    elif args.job == "logs-to-weather":
         jobs.run_logs_to_weather(spark, args.logs, args.weather, args.sessions_out,
                                  args.enriched_out, args.quarantine, args.min_readings,
                                  args.min_sessions)
+    elif args.job == "sessions-stream":
+        source = streams.log_file_stream(spark, args.logs, args.files_per_batch)
+        streams.start_sessions_stream(source, args.store, args.checkpoint,
+                                      trigger_once=args.once).awaitTermination()
+    elif args.job == "rejects-stream":
+        source = streams.log_file_stream(spark, args.logs)
+        streams.start_rejects_stream(source, args.output, args.checkpoint,
+                                     trigger_once=args.once).awaitTermination()
+    else:
+        lines = (spark.readStream.format("text").option("lineSep", "\n").load(args.sessions)
+                 .withColumnRenamed("value", "line"))
+        obs = W.observations(text_lines(spark, args.weather), keep_line=True)
+        streams.start_enrichment_stream(lines, obs, args.store, args.checkpoint,
+                                        trigger_once=args.once).awaitTermination()
 
 
 if __name__ == "__main__":

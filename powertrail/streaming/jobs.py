@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from powertrail.operators import logs as L
@@ -44,10 +45,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A store's rows with the given columns; empty before its first batch."""
+    full = f"{schema}, batch_id bigint"
+    empty = spark.createDataFrame([], full)
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        found = spark.read.parquet(path)
+    except AnalysisException:
+        return empty
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
 
 
 RUN_STORE_SCHEMA = ("path string, run_no bigint, device_id string, session_id string, "
