@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powertrail.functions.timefmt import minutes_between, parse_minute
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_keys_with_min_rows
 from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2
 from powertrail.plans.logs import marked_of
@@ -129,20 +129,20 @@ def activity_of(runs: DataFrame, min_readings: int = MIN_READINGS,
 def sessions_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: runs started, emitted, long and finally kept.
 
-    Started, emitted and long runs come from one aggregate over the marked
-    readings, which are already partitioned by file; kept runs come from the
-    filtered sessions.
+    One table of every run (emitted or not, one row each) is checkpointed; the
+    per-file counts and the device filter for kept runs are both read from it,
+    so the per-file windows run once.
     """
     files = log_files_table(spark, tables_dir)
-    marked = marked_of(files)
-    emitted_end = F.col("is_run_end") & F.coalesce(~F.col("next_is_on"), F.lit(False))
-    n_readings = F.col("rn") - F.col("run_first.rn") + 1
-    per_file = marked.groupBy("path").agg(
+    every = materialize(all_runs_v2(marked_of(files)).select(
+        "path", "run_no", "device_id", "n_readings", "emitted"))
+    long_run = F.col("emitted") & (F.col("n_readings") >= MIN_READINGS)
+    per_file = every.groupBy("path").agg(
         F.max("run_no").alias("runs_started"),
-        F.count_if(emitted_end).alias("runs_emitted"),
-        F.count_if(emitted_end & (n_readings >= MIN_READINGS)).alias("runs_long"))
-    kept = sessions_v2_of(files, keep_bookkeeping=True).groupBy("path") \
-        .agg(F.count(F.lit(1)).alias("runs_kept"))
+        F.count_if("emitted").alias("runs_emitted"),
+        F.count_if(long_run).alias("runs_long"))
+    kept = keep_keys_with_min_rows(every.where(long_run), "device_id", MIN_SESSIONS) \
+        .groupBy("path").agg(F.count(F.lit(1)).alias("runs_kept"))
     out = files.select("path").join(per_file, "path", "left").join(kept, "path", "left")
     return out.select("path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                 ("runs_started", "runs_emitted", "runs_long", "runs_kept")])

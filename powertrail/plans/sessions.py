@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powertrail.functions.text import ACTIVE_STATE
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_keys_with_min_rows, keep_long
 from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, marked_readings, runs_v2
 from powertrail.plans.logs import LOG_LINE_CTES, classified_of_lines, runs_v1_of, runs_v2_of
@@ -28,8 +28,8 @@ def sessions_v2_of(files: DataFrame, min_readings: int = MIN_READINGS,
                    min_sessions: int = MIN_SESSIONS, active_state: str = ACTIVE_STATE,
                    keep_bookkeeping: bool = False) -> DataFrame:
     """Filtered second-rules sessions; with path and run_no when asked."""
-    runs = materialize(runs_v2_of(files, active_state))
-    kept = keep_active_devices(runs, min_readings, min_sessions)
+    long_runs = materialize(keep_long(runs_v2_of(files, active_state), min_readings))
+    kept = keep_keys_with_min_rows(long_runs, "device_id", min_sessions)
     return kept if keep_bookkeeping else kept.select(*RUN_V2_COLUMNS)
 
 
@@ -37,14 +37,15 @@ def sessions_v2_of_lines(lines: DataFrame, min_readings: int = MIN_READINGS,
                          min_sessions: int = MIN_SESSIONS,
                          active_state: str = ACTIVE_STATE) -> DataFrame:
     """Filtered second-rules sessions from numbered lines (path, line_no, line)."""
-    runs = materialize(runs_v2(marked_readings(classified_of_lines(lines), active_state)))
-    return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
+    long_runs = materialize(keep_long(runs_v2(marked_readings(classified_of_lines(lines), active_state)),
+                                      min_readings))
+    return keep_keys_with_min_rows(long_runs, "device_id", min_sessions).select(*RUN_V2_COLUMNS)
 
 
 def sessions_v1_of(files: DataFrame, min_readings: int = MIN_READINGS,
                    min_sessions: int = MIN_SESSIONS, active_state: str = ACTIVE_STATE) -> DataFrame:
-    runs = materialize(runs_v1_of(files, active_state))
-    return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V1_COLUMNS)
+    long_runs = materialize(keep_long(runs_v1_of(files, active_state), min_readings))
+    return keep_keys_with_min_rows(long_runs, "device_id", min_sessions).select(*RUN_V1_COLUMNS)
 
 
 def preview_of(sessions_v1: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
