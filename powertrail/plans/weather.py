@@ -20,7 +20,6 @@ from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
 from powertrail.operators.nearest import nearest_match
 from powertrail.operators.runs import RUN_V2_COLUMNS
-from powertrail.operators.staging import materialize
 from powertrail.plans.logs import LOG_LINE_CTES
 from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import (
@@ -208,10 +207,10 @@ def weather_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logs_to_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw logs to filtered second-rules sessions, each with its nearest observation."""
+    # The sessions read a checkpointed run table, so using them for both the
+    # match keys and the rows the match joins back to re-reads that table
+    # rather than the raw logs.
     sessions = parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir)))
-    # The sessions feed both the match keys and the rows the match is joined
-    # back to; checkpointing them runs the device filter once.
-    sessions = materialize(sessions)
     obs = W.observations(weather_lines_table(spark, tables_dir), keep_line=True)
     return enrich_of(sessions, obs)
 
@@ -274,7 +273,7 @@ def match_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_sessions, n_matched, matched_share, avg_distance_s (over matched rows).
     NULL city is its own row (never matched).
     """
-    sessions = materialize(parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir))))
+    sessions = parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir)))
     obs = W.observations(weather_lines_table(spark, tables_dir), keep_line=True)
     m = matched_of(sessions, obs)
     return m.groupBy("city").agg(
