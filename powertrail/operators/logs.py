@@ -58,13 +58,14 @@ def usable_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
             .select("path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", *carry))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
     """Add the split fields and the kind of each usable line.
 
     Adds `fields`, `n_fields`, `is_reading` (first comma field exactly '/'),
-    `reject_reason` ('short_reading' for readings too short to use,
-    'header_without_address' for a header with no comma, else NULL) and
-    `rejected` (short readings only; such headers still start a block).
+    `reject_reason` ('short_reading' for a reading with fewer than three
+    fields, or an on reading with fewer than nine; 'header_without_address'
+    for a header with no comma; else NULL) and `rejected` (short readings
+    only; such headers still start a block).
     """
     fields = F.split(F.col("line"), ",", -1)
     out = lines.withColumn("fields", fields) \
@@ -72,7 +73,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .withColumn("is_reading", field("fields", 0) == F.lit(READING_MARK))
     short = F.col("is_reading") & (
         (F.col("n_fields") < 3)
-        | ((field("fields", 2) == F.lit(ACTIVE_STATE)) & (F.col("n_fields") < 9)))
+        | ((field("fields", 2) == F.lit(active_state)) & (F.col("n_fields") < 9)))
     no_address = ~F.col("is_reading") & (F.col("n_fields") < 2)
     return pinned(out.withColumn(
         "reject_reason",
@@ -80,7 +81,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("rejected", F.coalesce(short, F.lit(False))), pass_through=("path",))
 
 
-def header_columns(active_state: str = ACTIVE_STATE) -> list:
+def header_columns() -> list:
     """Columns describing a header line (on classified lines)."""
     province, city = province_city(field("fields", 1))
     return [
@@ -133,7 +134,7 @@ def readings_with_header(classified: DataFrame, active_state: str = ACTIVE_STATE
     """
     w = running(by_file_in_line_order())
     header = F.when(~F.col("is_reading"),
-                    F.struct(*header_columns(active_state), F.col("line_no").alias("header_line")))
+                    F.struct(*header_columns(), F.col("line_no").alias("header_line")))
     kept = classified.where(~F.col("rejected"))
     marked = kept.withColumn("_hdr", F.last(header, ignorenulls=True).over(w))
     return marked.where(F.col("is_reading")).select(

@@ -57,7 +57,7 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
     # lines) each packed in one struct, so the window passes copy little.
     slim = classified.where(~F.col("rejected")).select(
         "path", "line_no", "is_reading", on.alias("_on"),
-        F.when(~reading, F.struct(*header_columns(active_state))).alias("_h"),
+        F.when(~reading, F.struct(*header_columns())).alias("_h"),
         F.when(reading, F.struct(*reading_columns(active_state))).alias("_r"))
 
     # Pass 1 over all kept lines: header in force, previous line's state and

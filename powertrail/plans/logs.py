@@ -23,25 +23,27 @@ def lines_of(files: DataFrame) -> DataFrame:
     return L.usable_lines(files)
 
 
-def classified_of(files: DataFrame, clustered: bool = True) -> DataFrame:
+def classified_of(files: DataFrame, clustered: bool = True,
+                  active_state: str = ACTIVE_STATE) -> DataFrame:
     """Classified usable lines; clustered by file when windows follow."""
     src = L.clustered_by_file(files.select("path", "content")) if clustered \
         else files.select("path", "content")
-    return L.classify_lines(L.usable_lines(src))
+    return L.classify_lines(L.usable_lines(src), active_state)
 
 
-def classified_of_lines(lines: DataFrame) -> DataFrame:
+def classified_of_lines(lines: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
     """Classified lines from a table of already numbered lines.
 
     `lines` holds (path, line_no, line) for the usable part of each file, for
     producers that emit lines rather than whole files. The rows are clustered
     by path for the per-file windows.
     """
-    return L.classify_lines(lines.select("path", "line_no", "line").repartition("path"))
+    return L.classify_lines(lines.select("path", "line_no", "line").repartition("path"), active_state)
 
 
 def marked_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
-    return R.marked_readings(classified_of(files), active_state)
+    """Readings with run marks for both rule sets (see `operators.runs`)."""
+    return R.marked_readings(classified_of(files, active_state=active_state), active_state)
 
 
 def runs_v2_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:

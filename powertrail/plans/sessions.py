@@ -37,7 +37,7 @@ def sessions_v2_of_lines(lines: DataFrame, min_readings: int = MIN_READINGS,
                          min_sessions: int = MIN_SESSIONS,
                          active_state: str = ACTIVE_STATE) -> DataFrame:
     """Filtered second-rules sessions from numbered lines (path, line_no, line)."""
-    long_runs = materialize(keep_long(runs_v2(marked_readings(classified_of_lines(lines), active_state)),
+    long_runs = materialize(keep_long(runs_v2(marked_readings(classified_of_lines(lines, active_state), active_state)),
                                       min_readings))
     return keep_keys_with_min_rows(long_runs, "device_id", min_sessions).select(*RUN_V2_COLUMNS)
 
