@@ -46,6 +46,26 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         minutes_between("event_ts", "prev_ts").alias("minutes_back"))
 
 
+def device_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day: timed readings and the longest silence between them.
+
+    Within each header block of a file, readings with a readable time are put
+    in time order; the gap before a reading is counted on that reading's day.
+    A long gap flags a device that stopped reporting. Columns: device_id, day,
+    n_readings, first_ts, last_ts, max_gap_minutes (NULL when the day has no
+    earlier reading in the same block). The window works inside each file.
+    """
+    r = L.readings_with_header(classified_of(log_files_table(spark, tables_dir)))
+    r = r.withColumn("event_ts", parse_minute("event_time")).where(F.col("event_ts").isNotNull())
+    block = Window.partitionBy("path", "header_line").orderBy("event_ts", "line_no")
+    r = r.withColumn("_gap", minutes_between(F.lag("event_ts").over(block), F.col("event_ts")))
+    return r.groupBy("device_id", F.to_date("event_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.max("_gap").alias("max_gap_minutes"))
+
+
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading lines equal to the line right before them in the same file.
 
@@ -256,3 +276,12 @@ SELECT min(path) AS first_path, list(path ORDER BY path) AS paths, count(*) AS n
        min(modified_at) AS first_arrival, max(modified_at) AS last_arrival,
        CAST(length(content) AS BIGINT) AS n_chars
 FROM log_files WHERE content <> '' GROUP BY content HAVING count(*) >= 2"""
+
+DEVICE_READING_GAPS_SQL = f"""WITH {LOG_LINE_CTES},
+timed AS (SELECT *, {_MINUTE_TS.format(c="event_time")} AS event_ts FROM readings),
+g AS (SELECT *, date_diff('minute', lag(event_ts) OVER (PARTITION BY path, hline ORDER BY event_ts, line_no),
+                          event_ts) AS gap
+      FROM timed WHERE event_ts IS NOT NULL)
+SELECT device_id, CAST(event_ts AS DATE) AS day, count(*) AS n_readings, min(event_ts) AS first_ts,
+       max(event_ts) AS last_ts, max(gap) AS max_gap_minutes
+FROM g GROUP BY ALL"""

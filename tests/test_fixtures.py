@@ -85,10 +85,6 @@ def files_df(spark, files):
                                  "path string, modified_at timestamp_ntz, content string")
 
 
-def lines_of(text):
-    return [tuple(x.split(",")) for x in text.strip().splitlines()]
-
-
 def as_text_rows(df, cols):
     return normalized([tuple("" if v is None else str(v) for v in r)
                        for r in df.select(*cols).collect()])
@@ -190,3 +186,14 @@ def test_preview_is_ordered_and_limited(spark):
     files = files_df(spark, [("F1/7.csv", F1_7), ("F1/8.csv", F1_8)])
     rows = preview_of(sessions_v1_of(files), n=2).collect()
     assert [r.start_time for r in rows] == ["2015-12-01 08:00", "2015-12-01 10:30"]
+
+
+def test_thresholds_and_on_state_are_parameters(spark):
+    files = files_df(spark, [("F1/7.csv", F1_7), ("F1/8.csv", F1_8)])
+    three = sessions_v2_of(files, min_sessions=3)
+    assert sorted(r.device_id for r in three.select("device_id").distinct().collect()) == ["A1", "B2"]
+    assert sessions_v2_of(files, min_readings=3, min_sessions=1).count() == 1
+    shouted = files_df(spark, [("F1/7.csv", F1_7.replace("poweron", "ON")),
+                               ("F1/8.csv", F1_8.replace("poweron", "ON"))])
+    assert as_text_rows(sessions_v2_of(shouted, active_state="ON"), RUN_V2_COLUMNS) == \
+        as_text_rows(sessions_v2_of(files), RUN_V2_COLUMNS)
