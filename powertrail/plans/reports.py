@@ -84,10 +84,16 @@ def repeated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_devices_per_city_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct devices per city and start day (HyperLogLog++)."""
+    """Distinct devices per city and start day.
+
+    The groups are many and small (city-days grow with the number of cities,
+    each holding few devices), so an exact distinct count — deduplicated
+    map-side on (city, day, device) before the shuffle — costs less than a
+    HyperLogLog register array per group, and its answer has no error.
+    """
     s = _sessions(spark, tables_dir)
     return s.groupBy("city", F.substring("start_time", 1, 10).alias("day")).agg(
-        F.approx_count_distinct("device_id", rsd=0.01).cast("bigint").alias("n_devices_est"))
+        F.countDistinct("device_id").cast("bigint").alias("n_devices_est"))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
