@@ -33,6 +33,7 @@ def test_raw_folder_stream_survives_restart(spark):
     assert S.current_sessions(spark, store).count() == 0
     write(f"{logs}/8.csv", F1_8)
     write(f"{logs}/9.csv", F2_9)
+    write(f"{logs}/10.csv", "id:Q1,中国广东深圳\n/,1,poweron,a\n")
     q = S.start_sessions_stream(S.log_file_stream(spark, logs, files_per_batch=1), store, ckpt,
                                 trigger_once=True)
     q.awaitTermination()
@@ -45,6 +46,8 @@ def test_raw_folder_stream_survives_restart(spark):
     tally = {r.device_id: (r.n_long_runs, r.active) for r in S.current_device_tally(spark, store).collect()}
     assert tally["A1"] == (4, True)
     assert tally["B2"] == (3, False)
+    rejects = S.current_quarantine(spark, store).collect()
+    assert [(r.path, r.line_no, r.reason) for r in rejects] == [("10.csv", 2, "short_reading")]
 
 
 def test_rejects_stream_is_exactly_once(spark):
