@@ -37,14 +37,11 @@ def null_as_empty(c: Column | str) -> Column:
     return F.coalesce(col_or(c).cast("string"), F.lit(""))
 
 
-def strip_one_cr(c: Column | str) -> Column:
-    """Remove one carriage return at the end of a line, if present."""
-    c = col_or(c)
-    return F.when(F.endswith(c, F.lit("\r")), F.left(c, F.length(c) - 1)).otherwise(c)
-
-
 def strip_one_cr_sql(name: str) -> str:
-    """SQL text of `strip_one_cr` for use inside higher-order lambdas."""
+    """SQL that removes one carriage return at the end of `name`, if present.
+
+    Written as SQL text so it can sit inside a higher-order lambda.
+    """
     return f"IF(endswith({name}, char(13)), left({name}, length({name}) - 1), {name})"
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from powertrail.functions.text import ACTIVE_STATE, province_city
+from powertrail.functions.text import ACTIVE_STATE, province_city, strip_one_cr_sql
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators import logs as L
 from powertrail.operators.groups import expand_copies, paged_groups
@@ -93,9 +93,7 @@ def file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = log_files_table(spark, tables_dir)
     return files.select(
         "path", "modified_at",
-        F.expr(
-            "transform(split(content, '\\n', -1), "
-            "x -> IF(endswith(x, char(13)), left(x, length(x) - 1), x))").alias("_p"),
+        F.expr(f"transform(split(content, '\\n', -1), x -> {strip_one_cr_sql('x')})").alias("_p"),
         "content",
     ).select(
         "path", "modified_at", "content", "_p",
