@@ -59,3 +59,18 @@ def test_sessions_round_trip_through_delimited_text(spark):
     back = counted_session_rows(text_lines(spark, f"{root}/out"))
     again = sorted(r[0] for r in back.select(delimited_line(RUN_V2_COLUMNS)).collect())
     assert again == first
+
+
+def test_folder_reader_keeps_relative_paths_and_file_ids(spark):
+    root = tempfile.mkdtemp(prefix="run-jobs-", dir="/tmp")
+    base = f"{root}/v1.2/devlog"
+    write(f"{base}/gw-1.3/0000106.csv", F1_7)
+    write(f"{base}/2016-01-01/0000107.csv", F1_8)
+    write(f"{base}/2016-01-01/retry/0000107.csv", F1_8)
+    from powertrail.plans.logs import runs_v2_of
+    from powertrail.sources.tables import log_folder
+    files = log_folder(spark, base)
+    assert sorted(r.path for r in files.select("path").collect()) == [
+        "2016-01-01/0000107.csv", "2016-01-01/retry/0000107.csv", "gw-1.3/0000106.csv"]
+    ids = sorted({r.session_id.rsplit("-", 1)[0] for r in runs_v2_of(files).collect()})
+    assert ids == ["0000107", "gw-1"]
