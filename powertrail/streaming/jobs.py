@@ -26,6 +26,7 @@ from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
 from powertrail.operators.runs import RUN_V2_COLUMNS
+from powertrail.operators.staging import stable
 from powertrail.plans.logs import runs_v2_of
 from powertrail.plans.weather import ENRICHED_COLUMNS, enrich_of
 
@@ -172,10 +173,13 @@ def start_enrichment_stream(session_lines: DataFrame, observations: DataFrame, s
                             checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
     """Enrich each batch of session lines against a static observation table.
 
-    `observations` is read once; pass a cached or written table for large
-    feeds. Valid rows go to `enriched/`, invalid lines to `quarantine/`.
+    The observations are read once, when the stream starts (checkpointed to
+    the shared folder, or persisted when none is configured), and every batch
+    matches against that copy. Valid rows go to `enriched/`, invalid lines to
+    `quarantine/`.
     """
     out_path, q_path = _store(store, "enriched"), _store(store, "quarantine")
+    observations = stable(observations)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = SR.session_rows(batch)
