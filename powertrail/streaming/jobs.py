@@ -7,12 +7,13 @@ Design:
   partition overwrite, so a batch replayed after a restart replaces its own
   output instead of adding to it. Progress lives in the query's checkpoint
   folder; a restart resumes after the last committed batch.
-* Results that depend on all files so far (which devices are active) are read
-  from the stores: the active-device filter over the run store, and a per-device
-  tally table updated incrementally from the previous batch's tally.
+* Results that depend on all files so far (which devices are active) are kept
+  incrementally: a per-device tally derived from the previous batch's tally,
+  and a sessions table to which each session is added once, in the batch
+  where its device has become active.
 
-Stores (all under one `store` folder): `runs/`, `quarantine/`, `tally/`,
-`enriched/`, `file_runs/`, `file_versions/`.
+Stores (all under one `store` folder): `runs/`, `quarantine/`, `long_runs/`,
+`tally/`, `sessions/`, `enriched/`, `file_runs/`, `file_versions/`.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
 from powertrail.operators.runs import RUN_V2_COLUMNS
 from powertrail.operators.staging import stable
 from powertrail.plans.logs import runs_v2_of
@@ -90,34 +91,74 @@ def parquet_table_stream(spark: SparkSession, folder: str, schema: str,
 # Sessions of active devices, kept current as files land
 
 
+DEVICE_BUCKETS = 64
+
+
+def _device_bucket(col: str = "device_id"):
+    """Hash bucket of a device id (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(DEVICE_BUCKETS)).cast("int")
+
+
 def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
-                          min_readings: int = MIN_READINGS,
+                          min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS,
                           trigger_once: bool = False) -> StreamingQuery:
-    """Sessionize each batch of files; keep runs, rejects and device tallies.
-
-    Per batch: the emitted runs of its files go to `runs/`, its rejected or
-    reported lines to `quarantine/`, and `tally/` gets the new per-device
-    count of long runs (previous tally plus this batch's long runs; devices
-    with only short runs are listed with 0).
+    """Sessionize each batch of files and keep the sessions table current.
+
+    Per batch N, written under `batch_id=N` of each store:
+    * `runs/`: the emitted runs of the batch's files; `quarantine/`: their
+      rejected or reported lines;
+    * `long_runs/`: the runs with at least `min_readings` readings, also
+      partitioned by a hash bucket of the device id;
+    * `tally/`: per device, long runs so far (previous tally plus this batch);
+    * `sessions/`: the new long runs of devices that were already active, plus
+      every stored long run of devices that became active in this batch (read
+      from `long_runs/`, pruned to those devices' buckets).
+    So every session is written exactly once, in the batch where it first
+    qualifies, and the sessions table is the union of all its partitions.
     """
-    runs_path, q_path, tally_path = (_store(store, n) for n in ("runs", "quarantine", "tally"))
+    paths = {n: _store(store, n) for n in ("runs", "quarantine", "long_runs", "tally", "sessions")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = batch.select("path", "modified_at", "content")
-        _write_batch(runs_v2_of(files).select("path", "run_no", *RUN_V2_COLUMNS), runs_path, batch_id)
-        _write_batch(L.quarantined_lines(L.classify_lines(L.usable_lines(files))), q_path, batch_id)
-        batch_tally = (_read_store(spark, runs_path, RUN_STORE_SCHEMA)
-                       .where(F.col("batch_id") == batch_id)
-                       .groupBy("device_id")
-                       .agg(F.count_if(F.col("n_readings") >= F.lit(min_readings)).alias("n_long_runs")))
-        previous = _read_store(spark, tally_path, TALLY_SCHEMA)
+        _write_batch(runs_v2_of(files).select("path", "run_no", *RUN_V2_COLUMNS), paths["runs"], batch_id)
+        _write_batch(L.quarantined_lines(L.classify_lines(L.usable_lines(files))), paths["quarantine"],
+                     batch_id)
+
+        runs = _read_store(spark, paths["runs"], RUN_STORE_SCHEMA).where(F.col("batch_id") == batch_id)
+        long_new = runs.where(F.col("n_readings") >= F.lit(min_readings)).drop("batch_id") \
+            .withColumn("device_bucket", _device_bucket())
+        (long_new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("device_bucket", "batch_id").parquet(paths["long_runs"]))
+
+        batch_tally = runs.groupBy("device_id").agg(
+            F.count_if(F.col("n_readings") >= F.lit(min_readings)).alias("n_long_runs"))
+        previous = _read_store(spark, paths["tally"], TALLY_SCHEMA)
         last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         before = previous.where(F.col("batch_id") == F.lit(last)).select("device_id", "n_long_runs") \
             if last is not None else batch_tally.limit(0)
         tally = before.unionByName(batch_tally).groupBy("device_id") \
             .agg(F.sum("n_long_runs").cast("bigint").alias("n_long_runs"))
-        _write_batch(tally, tally_path, batch_id)
+        _write_batch(tally, paths["tally"], batch_id)
+
+        now = _read_store(spark, paths["tally"], TALLY_SCHEMA).where(F.col("batch_id") == batch_id)
+        was = before.select(F.col("device_id").alias("_d"), F.col("n_long_runs").alias("_was"))
+        status = now.join(was, now.device_id.eqNullSafe(was._d), "left").select(
+            "device_id", "n_long_runs", F.coalesce("_was", F.lit(0)).alias("_was"))
+        already = status.where(F.col("_was") >= F.lit(min_sessions)).select(F.col("device_id").alias("_a"))
+        newly = status.where((F.col("_was") < F.lit(min_sessions))
+                             & (F.col("n_long_runs") >= F.lit(min_sessions))) \
+            .select(F.col("device_id").alias("_n"), _device_bucket("device_id").alias("_b"))
+
+        long_new = _read_long_runs(spark, paths["long_runs"]).where(F.col("batch_id") == batch_id)
+        from_active = long_new.join(already, long_new.device_id.eqNullSafe(already._a), "left_semi")
+        stored = _read_long_runs(spark, paths["long_runs"]).where(F.col("batch_id") <= batch_id)
+        stored = stored.join(newly.select(F.col("_b").alias("device_bucket")).distinct(),
+                             "device_bucket", "left_semi")
+        from_newly = stored.join(newly, stored.device_id.eqNullSafe(newly._n), "left_semi")
+        _write_batch(from_active.unionByName(from_newly).select("path", "run_no", *RUN_V2_COLUMNS),
+                     paths["sessions"], batch_id)
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_once:
@@ -125,11 +166,17 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
     return writer.start()
 
 
-def current_sessions(spark: SparkSession, store: str, min_readings: int = MIN_READINGS,
-                     min_sessions: int = MIN_SESSIONS) -> DataFrame:
-    """The filtered sessions over every file processed so far."""
-    runs = _read_store(spark, _store(store, "runs"), RUN_STORE_SCHEMA)
-    return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
+def _read_long_runs(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        found = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{RUN_STORE_SCHEMA}, device_bucket int, batch_id bigint")
+    return found
+
+
+def current_sessions(spark: SparkSession, store: str) -> DataFrame:
+    """The filtered sessions over every file processed so far (a plain scan)."""
+    return _read_store(spark, _store(store, "sessions"), RUN_STORE_SCHEMA).select(*RUN_V2_COLUMNS)
 
 
 def current_device_tally(spark: SparkSession, store: str,
