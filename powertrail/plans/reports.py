@@ -281,3 +281,7 @@ ACTIVE_DEVICE_TALLY_SQL = f"""WITH {SESSION_CTES}
 SELECT device_id, count(*) FILTER (WHERE n_readings >= 2) AS n_long_runs,
        count(*) FILTER (WHERE n_readings >= 2) >= 4 AS active
 FROM runs_v2 GROUP BY ALL"""
+
+DEVICES_PER_CITY_DAY_SQL = f"""WITH {SESSION_CTES}
+SELECT city, substr(start_time, 1, 10) AS day, count(DISTINCT device_id) AS n_devices_est
+FROM sessions_v2 GROUP BY ALL"""

@@ -60,6 +60,7 @@ PAIRS = {
     "retry_file_duplicates": (log_reports.retry_file_duplicates, log_reports.RETRY_FILE_DUPLICATES_SQL),
     "events_active_sessions": (events.events_active_sessions, events.ACTIVE_EVENT_RUNS_SQL),
     "weather_gaps": (weather.weather_gaps, weather.WEATHER_GAPS_SQL),
+    "approx_devices_per_city_day": (reports.approx_devices_per_city_day, reports.DEVICES_PER_CITY_DAY_SQL),
     "device_reading_gaps": (log_reports.device_reading_gaps, log_reports.DEVICE_READING_GAPS_SQL),
     "match_coverage_by_city": (weather.match_coverage_by_city, weather.MATCH_COVERAGE_BY_CITY_SQL),
 }
