@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from powertrail.operators.staging import materialize
+
 MIN_READINGS = 2
 MIN_SESSIONS = 4
 
@@ -44,6 +46,9 @@ def keep_active_devices(runs: DataFrame, min_readings: int = MIN_READINGS,
     """Long runs of devices with at least `min_sessions` long runs.
 
     The device count is taken after the reading filter, as the sessions jobs
-    define it.
+    define it. The long runs are checkpointed first (when the session names a
+    checkpoint folder): both the count and the rows it filters read them, and
+    the stage that produced them runs once.
     """
-    return keep_keys_with_min_rows(keep_long(runs, min_readings), device_col, min_sessions)
+    long_runs = materialize(keep_long(runs, min_readings))
+    return keep_keys_with_min_rows(long_runs, device_col, min_sessions)

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powertrail.functions.text import ACTIVE_STATE
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_keys_with_min_rows, keep_long
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
 from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, marked_readings, runs_v2
 from powertrail.plans.logs import LOG_LINE_CTES, classified_of_lines, runs_v1_of, runs_v2_of
-from powertrail.operators.staging import materialize
 from powertrail.sources.tables import log_files_table
 
 PREVIEW_ROWS = 10
@@ -28,8 +27,7 @@ def sessions_v2_of(files: DataFrame, min_readings: int = MIN_READINGS,
                    min_sessions: int = MIN_SESSIONS, active_state: str = ACTIVE_STATE,
                    keep_bookkeeping: bool = False) -> DataFrame:
     """Filtered second-rules sessions; with path and run_no when asked."""
-    long_runs = materialize(keep_long(runs_v2_of(files, active_state), min_readings))
-    kept = keep_keys_with_min_rows(long_runs, "device_id", min_sessions)
+    kept = keep_active_devices(runs_v2_of(files, active_state), min_readings, min_sessions)
     return kept if keep_bookkeeping else kept.select(*RUN_V2_COLUMNS)
 
 
@@ -37,15 +35,14 @@ def sessions_v2_of_lines(lines: DataFrame, min_readings: int = MIN_READINGS,
                          min_sessions: int = MIN_SESSIONS,
                          active_state: str = ACTIVE_STATE) -> DataFrame:
     """Filtered second-rules sessions from numbered lines (path, line_no, line)."""
-    long_runs = materialize(keep_long(runs_v2(marked_readings(classified_of_lines(lines, active_state), active_state)),
-                                      min_readings))
-    return keep_keys_with_min_rows(long_runs, "device_id", min_sessions).select(*RUN_V2_COLUMNS)
+    runs = runs_v2(marked_readings(classified_of_lines(lines, active_state), active_state))
+    return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
 
 
 def sessions_v1_of(files: DataFrame, min_readings: int = MIN_READINGS,
                    min_sessions: int = MIN_SESSIONS, active_state: str = ACTIVE_STATE) -> DataFrame:
-    long_runs = materialize(keep_long(runs_v1_of(files, active_state), min_readings))
-    return keep_keys_with_min_rows(long_runs, "device_id", min_sessions).select(*RUN_V1_COLUMNS)
+    return keep_active_devices(runs_v1_of(files, active_state), min_readings, min_sessions) \
+        .select(*RUN_V1_COLUMNS)
 
 
 def preview_of(sessions_v1: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
