@@ -39,7 +39,7 @@ def events_active_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_event_runs_of(read_table(spark, tables_dir, "events"))
 
 
-# Reference SQL (DuckDB): positions by a window per user, runs as islands.
+# Check SQL (DuckDB): positions by a window per user, runs as islands.
 ACTIVE_EVENT_RUNS_SQL = """
 WITH ev AS (
     SELECT user_id, ts, event_id, event_type, value, props,

@@ -203,7 +203,7 @@ def device_file_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named like the tables).
+# Check SQL (DuckDB, tables as views named like the tables).
 
 _MINUTE_TS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} "
               "[0-9]{{1,2}}:[0-9]{{1,2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M') END")

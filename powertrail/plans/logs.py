@@ -114,7 +114,7 @@ def dropped_runs_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named like the tables). An
+# Check SQL (DuckDB, tables as views named like the tables). An
 # independent formulation used by the tests: runs are found as "islands"
 # (position among lines minus position among on lines), not by windows that
 # carry state forward.

@@ -210,7 +210,7 @@ def device_usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named like the tables).
+# Check SQL (DuckDB, tables as views named like the tables).
 
 SESSION_DURATIONS_SQL = f"""WITH {SESSION_CTES}
 SELECT device_id, session_id, n_readings, start_ts, end_ts,

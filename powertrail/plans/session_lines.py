@@ -59,7 +59,7 @@ def flatten_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named like the tables).
+# Check SQL (DuckDB, tables as views named like the tables).
 
 MULTI_READING_SESSIONS_SQL = f"""WITH {FEED_CTES}
 SELECT nullif(f[1], '') AS device_id, nullif(f[2], '') AS session_id, n AS n_readings,

@@ -65,7 +65,7 @@ def sessions_v1_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview_of(sessions_v1_job(spark, tables_dir))
 
 
-# Reference SQL (DuckDB): the thresholds as a window count per device.
+# Check SQL (DuckDB): the thresholds as a window count per device.
 
 SECOND_RULES_SESSIONS_SQL = f"""WITH {LOG_LINE_CTES},
 long_runs AS (SELECT * FROM runs_v2 WHERE n_readings >= 2),

@@ -284,7 +284,7 @@ def match_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named like the tables). Matching is
+# Check SQL (DuckDB, tables as views named like the tables). Matching is
 # brute force here: every candidate pair is ranked, which is fine for tests.
 
 FEED_CTES = r"""

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference query."""
+"""Multiset comparison of a Spark result with an independent DuckDB query."""
 
 from __future__ import annotations
 
@@ -57,5 +57,5 @@ def diff(spark_df, sql: str, tables_dir: str, limit: int = 5) -> list[str]:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
-    return [f"spark rows={len(a)} reference rows={len(b)}",
-            *[f"only spark: {r}" for r in only_a], *[f"only reference: {r}" for r in only_b]]
+    return [f"spark rows={len(a)} check rows={len(b)}",
+            *[f"only spark: {r}" for r in only_a], *[f"only check SQL: {r}" for r in only_b]]

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on sf0.01 and the odd tables."""
+"""Each query against its check SQL in DuckDB, on sf0.01 and the odd tables."""
 
 import os
 
@@ -68,7 +68,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_check_sql(spark, data_root, scale, name):
     tables = os.path.join(data_root, scale)
     query, sql = PAIRS[name]
     problems = diff(query(spark, tables), sql, tables)
