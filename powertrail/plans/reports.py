@@ -197,7 +197,8 @@ def device_usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     night = (F.hour("start_ts") >= 18) | (F.hour("start_ts") < 6)
     per_device = materialize(d.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_sessions"),
-        F.percentile_approx("duration_min", 0.5, 10000).cast("bigint").alias("median_minutes"),
+        # One summary per device: a coarse accuracy keeps each buffer small.
+        F.percentile_approx("duration_min", 0.5, 1000).cast("bigint").alias("median_minutes"),
         F.avg(F.when(F.col("start_ts").isNotNull(), night.cast("double"))).alias("night_share")))
     cuts = per_device.agg(F.percentile_approx("n_sessions", [1.0 / 3, 2.0 / 3], 10000).alias("q"))
     low, high = cuts.first()["q"] or (0, 0)
