@@ -11,6 +11,7 @@ Run from the command line with `python -m powertrail <job> ...`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
@@ -34,16 +35,29 @@ def _write_log_quarantine(files: DataFrame, quarantine: str | None) -> None:
 def run_sessions_v1(spark: SparkSession, log_dir: str, min_readings: int = MIN_READINGS,
                     min_sessions: int = MIN_SESSIONS, quarantine: str | None = None,
                     output: str | None = None) -> DataFrame:
-    """First-rules sessions of a log folder; prints a ten-row preview."""
+    """First-rules sessions of a log folder; prints a ten-row preview.
+
+    With `output`, the sessions are written first and the preview reads them
+    back, so the per-file stage runs once.
+    """
     files = log_folder(spark, log_dir)
     _write_log_quarantine(files, quarantine)
     sessions = sessions_v1_of(files, min_readings, min_sessions)
     if output:
         write_delimited(sessions, output, RUN_V1_COLUMNS)
+        sessions = _first_rules_rows(text_lines(spark, output))
     preview_of(sessions).show(truncate=False)
     return sessions
 
 
+def _first_rules_rows(lines: DataFrame) -> DataFrame:
+    """First-rules session lines back to typed rows (NULL for empty fields)."""
+    f = F.split("line", ",", -1)
+    return lines.select(*[
+        (F.get(f, F.lit(i)).cast("bigint") if c == "n_readings" else F.nullif(F.get(f, F.lit(i)), F.lit("")))
+        .alias(c) for i, c in enumerate(RUN_V1_COLUMNS)])
+
+
 def run_sessions_v2(spark: SparkSession, log_dir: str, output: str,
                     min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS,
                     quarantine: str | None = None) -> None:

@@ -74,3 +74,13 @@ def test_folder_reader_keeps_relative_paths_and_file_ids(spark):
         "2016-01-01/0000107.csv", "2016-01-01/retry/0000107.csv", "gw-1.3/0000106.csv"]
     ids = sorted({r.session_id.rsplit("-", 1)[0] for r in runs_v2_of(files).collect()})
     assert ids == ["0000107", "gw-1"]
+
+
+def test_first_rules_job_writes_and_previews(spark):
+    root = tempfile.mkdtemp(prefix="run-jobs-", dir="/tmp")
+    write(f"{root}/logs/7.csv", F1_7)
+    write(f"{root}/logs/8.csv", F1_8)
+    rows = jobs.run_sessions_v1(spark, f"{root}/logs", output=f"{root}/out").collect()
+    assert sorted((r.start_time, r.n_readings) for r in rows) == [
+        ("2015-12-01 08:00", 3), ("2015-12-01 10:30", 2), ("2015-12-01 23:50", 2), ("2015-12-02 09:00", 2)]
+    assert len(read_folder(f"{root}/out")) == 4
