@@ -30,3 +30,16 @@ def test_sessionizing_shuffles_file_rows_once(spark, sf001):
 def test_weather_scan_reads_only_the_line_column(spark, sf001):
     text = plan_text(weather.weather_observations(spark, sf001))
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_sessions_job_runs_the_per_file_stage_once(spark, sf001):
+    text = plan_text(sessions.sessions_v2_job(spark, sf001))
+    # Both sides of the device filter read the checkpointed long runs.
+    assert text.count("Scan ExistingRDD") == 2
+    assert "Generate" not in text and "Window" not in text
+
+
+def test_nearest_match_is_a_keyed_window_plan(spark, sf001):
+    text = plan_text(weather.weather_enrichment_job(spark, sf001))
+    assert "Window" in text
+    assert "hashpartitioning(city" in text
