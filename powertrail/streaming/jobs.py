@@ -125,7 +125,9 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
         _write_batch(L.quarantined_lines(L.classify_lines(L.usable_lines(files))), paths["quarantine"],
                      batch_id)
 
-        runs = _read_store(spark, paths["runs"], RUN_STORE_SCHEMA).where(F.col("batch_id") == batch_id)
+        # Only the partitions this batch needs are listed: its own runs, the
+        # previous batch's tally and, below, the buckets of newly active devices.
+        runs = _read_parts(spark, paths["runs"], [f"batch_id={batch_id}"], RUN_STORE_SCHEMA)
         long_new = runs.where(F.col("n_readings") >= F.lit(min_readings)).drop("batch_id") \
             .withColumn("device_bucket", _device_bucket())
         (long_new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -134,15 +136,13 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
 
         batch_tally = runs.groupBy("device_id").agg(
             F.count_if(F.col("n_readings") >= F.lit(min_readings)).alias("n_long_runs"))
-        previous = _read_store(spark, paths["tally"], TALLY_SCHEMA)
-        last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        before = previous.where(F.col("batch_id") == F.lit(last)).select("device_id", "n_long_runs") \
-            if last is not None else batch_tally.limit(0)
+        before = _read_parts(spark, paths["tally"], [f"batch_id={batch_id - 1}"], TALLY_SCHEMA) \
+            .select("device_id", "n_long_runs")
         tally = before.unionByName(batch_tally).groupBy("device_id") \
             .agg(F.sum("n_long_runs").cast("bigint").alias("n_long_runs"))
         _write_batch(tally, paths["tally"], batch_id)
 
-        now = _read_store(spark, paths["tally"], TALLY_SCHEMA).where(F.col("batch_id") == batch_id)
+        now = _read_parts(spark, paths["tally"], [f"batch_id={batch_id}"], TALLY_SCHEMA)
         was = before.select(F.col("device_id").alias("_d"), F.col("n_long_runs").alias("_was"))
         status = now.join(was, now.device_id.eqNullSafe(was._d), "left").select(
             "device_id", "n_long_runs", F.coalesce("_was", F.lit(0)).alias("_was"))
@@ -151,14 +151,15 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
                              & (F.col("n_long_runs") >= F.lit(min_sessions))) \
             .select(F.col("device_id").alias("_n"), _device_bucket("device_id").alias("_b"))
 
-        long_new = _read_long_runs(spark, paths["long_runs"]).where(F.col("batch_id") == batch_id)
         from_active = long_new.join(already, long_new.device_id.eqNullSafe(already._a), "left_semi")
-        stored = _read_long_runs(spark, paths["long_runs"]).where(F.col("batch_id") <= batch_id)
-        stored = stored.join(newly.select(F.col("_b").alias("device_bucket")).distinct(),
-                             "device_bucket", "left_semi")
+        # At most DEVICE_BUCKETS small integers come back to the driver.
+        buckets = sorted(r["_b"] for r in newly.select("_b").distinct().collect())
+        stored = _read_parts(spark, paths["long_runs"], [f"device_bucket={b}" for b in buckets],
+                             f"{RUN_STORE_SCHEMA}, device_bucket int") \
+            .where(F.col("batch_id") <= batch_id)
         from_newly = stored.join(newly, stored.device_id.eqNullSafe(newly._n), "left_semi")
-        _write_batch(from_active.unionByName(from_newly).select("path", "run_no", *RUN_V2_COLUMNS),
-                     paths["sessions"], batch_id)
+        _write_batch(from_active.unionByName(from_newly.select(*long_new.columns))
+                     .select("path", "run_no", *RUN_V2_COLUMNS), paths["sessions"], batch_id)
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_once:
@@ -166,12 +167,21 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
     return writer.start()
 
 
-def _read_long_runs(spark: SparkSession, path: str) -> DataFrame:
+def _read_parts(spark: SparkSession, base: str, parts: list[str], schema: str) -> DataFrame:
+    """Rows of the given partition folders of a store (empty when none exist).
+
+    `schema` lists the data columns and any partition columns besides
+    `batch_id`, which is always added.
+    """
+    full = f"{schema}, batch_id bigint"
+    empty = spark.createDataFrame([], full)
+    if not parts:
+        return empty
     try:
-        found = spark.read.parquet(path)
+        found = spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in parts])
     except AnalysisException:
-        return spark.createDataFrame([], f"{RUN_STORE_SCHEMA}, device_bucket int, batch_id bigint")
-    return found
+        return empty
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
 
 
 def current_sessions(spark: SparkSession, store: str) -> DataFrame:
