@@ -1,0 +1 @@
+"""Table operators: DataFrame in, DataFrame out, built from Spark expressions."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the sessions, rejects and enrichment jobs."""
