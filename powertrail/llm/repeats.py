@@ -62,6 +62,13 @@ def _sliced(chunk: int, prints: np.ndarray, anchors: np.ndarray | None, slices:
                         for name, x in (("once", once), ("more", more), ("anchors", blocks))}})
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array `known`."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _repeated(kind: type):
     """For the rows of one slice: which of its fingerprints each chunk shares with another place."""
     numbers = lambda column: [np.frombuffer(x or b"", kind) for x in column.to_pylist()]
@@ -72,7 +79,7 @@ def _repeated(kind: type):
         twice = np.unique(values[1:][values[1:] == values[:-1]])
         if rows["anchors"].null_count == 0:
             twice = np.intersect1d(twice, np.concatenate(numbers(rows["anchors"])))
-        found = [own[np.isin(own, twice)].tobytes() for own in map(np.concatenate, zip(once, more, strict=True))]
+        found = [own[_among(own, twice)].tobytes() for own in map(np.concatenate, zip(once, more, strict=True))]
         used = [i for i, x in enumerate(found) if x]
         # The slice goes back with the numbers, which are the fingerprints divided by the number of slices.
         return pa.table({"slice": rows["slice"].take(pa.array(used, pa.int64())), "chunk": rows["chunk"].take(pa.array(used, pa.int64())),
@@ -87,12 +94,6 @@ def _gathered(found: pa.Table, slices: int, kind: type) -> np.ndarray:
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Remove from every text the words inside passages that occur elsewhere too.
 
