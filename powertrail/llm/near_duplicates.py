@@ -9,7 +9,8 @@ points of a few levels only, and texts with different weights share the points
 of the levels that both have.
 
 Signatures are cut into bands. Texts that agree in a whole band meet in a
-bucket, where the multisets themselves are compared.
+bucket, where the multisets themselves are compared. Large buckets are compared
+in pieces first, and then only where the pieces left texts unconnected.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powertrail.llm.components import components
-from powertrail.llm.words import PLAIN, annotated, mixed, words_of, windows_of
+from powertrail.llm.sizes import small_side
+from powertrail.llm.words import PLAIN, annotated, mixed, windows_of, words_of
 from powertrail.operators.staging import stable
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 4 slots miss a pair of similarity 0.8 three times in a million.
 BANDS, BAND_SLOTS = 24, 4
-#: Members of a bucket that are compared in one task; larger buckets are compared piece by piece.
+#: Texts of a bucket that are compared at once; larger buckets are cut into pieces.
 BUCKET_PIECE = 1024
 
 _HASH_BITS = np.uint64((1 << 48) - 1)
@@ -134,48 +136,77 @@ def _linked(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _compared(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between the similar texts of each group (bucket, one, two, representative)."""
+    sets = annotated(docs, "text", "elements binary", _members).select("representative", "elements").dropDuplicates(["representative"])
+    return groups.join(sets, "representative").groupBy("bucket", "one", "two").applyInArrow(_linked, "a bigint, b bigint")
+
+
+def _across_pieces(large: DataFrame, labels: DataFrame, piece: int) -> DataFrame:
+    """What is left to compare in buckets of several pieces, once texts within pieces are linked.
+
+    Texts that already share a label need no more links. Most texts of a large
+    bucket are copies of one and share the bucket's main label by now. The few
+    others meet every piece, so the work grows with the bucket, not its square.
+    """
+    labelled = large.join(labels.withColumnRenamed("node", "representative"), "representative", "left") \
+        .withColumn("label", F.coalesce("label", "representative"))
+    main = (labelled.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+            .agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+            .where("all > most").select("bucket", "main", F.ceil((F.col("all") - F.col("most")) / piece).alias("crowds")))
+    open_ = labelled.join(main, "bucket").withColumn("crowd", F.pmod(F.xxhash64("bucket", "representative"), F.col("crowds")))
+    to = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    others = open_.where("label <> main").select("bucket", "representative", F.col("crowd").alias("one"), to("pieces").alias("two"))
+    return open_.select("bucket", "representative", to("crowds").alias("one"), F.col("own").alias("two")).union(others).distinct()
+
+
+def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE) -> DataFrame:
     """The near-duplicate class of every document of (doc_id, text).
 
     Documents are linked when the weighted Jaccard similarity of their word
     shingles is 0.8 or more; a class is what links connect. Returns one row per
-    document: `doc_id`, `class_id` (the smallest doc_id of the class),
-    `class_size`, and `kept` (true for that smallest document). Words are runs
-    of letters, digits and non-ASCII characters, A-Z read as a-z. Texts with
-    equal multisets are compared once and share a class. NULL texts and texts
-    without words are each a class of their own, as are rows without a doc_id.
-    Rows that share a doc_id share the class of the first of them found similar
-    to others; each stays a row.
+    document: `doc_id`, `content` (xxhash64 of the text), `class_id` (the
+    smallest doc_id of the class), `class_size`, and `kept` (true for that
+    smallest document). Words are runs of letters, digits and non-ASCII
+    characters, A-Z read as a-z. Texts with equal multisets are compared once
+    and share a class. NULL texts and texts without words are each a class of
+    their own, as are rows without a doc_id. Rows that share a doc_id are judged
+    by their own texts.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
+    docs = docs.withColumn("representative", F.xxhash64("doc_id", "content"))
     marked = stable(annotated(docs, "text", "size bigint, exact binary, bands array<bigint>", _summary).drop("text"))
     worded = marked.where("size > 0 and doc_id is not null")
-    exact = stable(worded.groupBy("exact").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
-                   .select("exact", F.col("one.doc_id").alias("representative"), "one.bands"))
+    exact = stable(worded.groupBy("exact").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min(F.struct("representative", "bands")).alias("one"))
+                   .select("exact", "n", "doc_id", "one.*"))
 
     buckets = exact.select("representative", F.explode("bands").alias("bucket"))
     # Buckets of different bands often hold the same texts: one of them is enough.
-    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("representative")).alias("who"))
-              .where("n > 1").groupBy("n", "who").agg(F.min("bucket").alias("bucket")))
-    pieces = F.ceil(F.col("n") / BUCKET_PIECE)
-    own = F.pmod(F.xxhash64("representative", "bucket"), pieces)
-    met = (buckets.join(shared, "bucket").withColumn("own", own)
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
-           .where("n <= %d or own <> other" % BUCKET_PIECE)
-           .select("bucket", "representative", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
-    sets = annotated(docs, "text", "elements binary", _members).withColumnRenamed("doc_id", "representative").drop("text")
-    links = (met.join(sets, "representative").groupBy("bucket", "one", "two")
-             .applyInArrow(_linked, "a bigint, b bigint"))
-
+    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("representative")).alias("who"), F.min("representative").alias("first"))
+              .where("n > 1").groupBy("n", "who").agg(F.min(F.struct("bucket", "first")).alias("it")).select("n", "it.*"))
+    pieces = F.ceil(F.col("n") / piece)
+    met = stable(buckets.join(shared, "bucket").withColumn("pieces", pieces)
+                 .withColumn("own", F.pmod(F.xxhash64("representative", "bucket"), F.col("pieces"))))
+    # The first text of a bucket goes to all its pieces and ties them together.
+    everywhere = shared.withColumn("pieces", pieces).where("pieces > 1").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)).alias("own"), F.col("first").alias("representative"))
+    within = met.where("pieces = 1 or representative <> first").select("bucket", "own", "representative").unionByName(everywhere)
+    links = stable(_compared(within.withColumnRenamed("own", "one").withColumn("two", F.lit(-1).cast("bigint")), docs))
+    large = met.where("pieces > 1")
     labels = components(links)
+    if not large.isEmpty():
+        left = stable(_across_pieces(large, labels, piece))
+        if not left.isEmpty():
+            texts = docs.join(small_side(left.select("representative").distinct()), "representative", "left_semi")
+            labels = components(links.union(_compared(left, texts)))
+
     labelled = exact.drop("bands").join(labels, exact.representative == labels.node, "left") \
-        .select("exact", "representative", F.coalesce("label", "representative").alias("label"))
-    sized = (worded.groupBy("exact").agg(F.count("*").alias("n")).join(labelled, "exact"))
-    classes = sized.groupBy("label").agg(F.min("representative").alias("class_id"), F.sum("n").alias("class_size"))
+        .withColumn("label", F.coalesce("label", "representative"))
+    classes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.sum("n").alias("class_size"))
     of_exact = labelled.join(classes, "label").select("exact", "class_id", "class_size")
     alone = marked.where("size = 0 or doc_id is null").select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"))
-    return (worded.join(of_exact, "exact").select("doc_id", "class_id", "class_size").union(alone)
+        "doc_id", "content", F.col("doc_id").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"))
+    return (worded.join(of_exact, "exact").select("doc_id", "content", "class_id", "class_size").union(alone)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
 
 
