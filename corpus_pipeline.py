@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powertrail.llm.decontaminate import decontaminated
@@ -20,25 +20,48 @@ from powertrail.llm.language import UNDETERMINED, identified, learned
 from powertrail.llm.near_duplicates import near_duplicates
 from powertrail.llm.packing import packed_documents
 from powertrail.llm.sizes import small_side
+from powertrail.operators.staging import stable
 from powertrail.session import checkpoint_dir
 
 
+#: Holds a hash of the text while documents are matched with decisions on them.
+_CONTENT = "_content"
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any text in a language: NULL, empty, and texts without letters."""
     languages = learned(docs.select("text", "lang"))
-    found = identified(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text"), languages)
+    found = identified(docs.select(F.struct(*_columns(docs)).alias("_row"), "text"), languages)
     rejected = F.col("lang_pred") == UNDETERMINED if languages.names else ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.where(~rejected).select("_row.*")
 
 
 def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents that are not marked as another's duplicate; rows without a doc_id always stay."""
-    return docs.join(small_side(decided.where("not kept").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """The documents that are not marked as another's duplicate.
+
+    An id may stand for several texts, so the decision on a text counts for
+    that text only. Rows without an id always stay.
+    """
+    dropped = small_side(decided.where("not kept").select("doc_id", "content").distinct())
+    return (docs.withColumn(_CONTENT, F.xxhash64("text"))
+            .join(dropped.withColumnRenamed("content", _CONTENT), ["doc_id", _CONTENT], "left_anti").select(*_columns(docs)))
 
 
 def no_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of those whose texts are equal but for white space."""
-    return _without(docs, exact_duplicates(docs))
+    """Keep one document of those whose texts are equal but for white space; of repeated rows, one."""
+    decided = exact_duplicates(docs)
+    repeated = (decided.where("kept and group_size > 1 and doc_id is not null").groupBy("doc_id", "text_sha256")
+                .agg(F.count("*").alias("rows")).where("rows > 1"))
+    repeated = small_side(stable(repeated.select("doc_id").distinct()))
+    left = _without(docs, decided)
+    once = (left.join(repeated, "doc_id", "left_semi").select(*_columns(docs))
+            .withColumn(_CONTENT, F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", ""))
+            .dropDuplicates(["doc_id", _CONTENT]).drop(_CONTENT))
+    return left.join(repeated, "doc_id", "left_anti").select(*_columns(docs)).union(once)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
