@@ -54,9 +54,8 @@ def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
 def no_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of those whose texts are equal but for white space; of repeated rows, one."""
     decided = exact_duplicates(docs)
-    repeated = (decided.where("kept and group_size > 1 and doc_id is not null").groupBy("doc_id", "text_sha256")
-                .agg(F.count("*").alias("rows")).where("rows > 1"))
-    repeated = small_side(stable(repeated.select("doc_id").distinct()))
+    repeated = small_side(stable(decided.where("kept and group_size > 1 and doc_id is not null").groupBy("doc_id")
+                                 .agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")))
     left = _without(docs, decided)
     once = (left.join(repeated, "doc_id", "left_semi").select(*_columns(docs))
             .withColumn(_CONTENT, F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", ""))

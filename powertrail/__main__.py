@@ -23,20 +23,20 @@ def main(argv: list[str] | None = None) -> None:
     v1 = sub.add_parser("sessions-v1", help="first-rules sessions with a ten-row preview")
     v1.add_argument("logs")
     v1.add_argument("--output")
-    v1.add_argument("--quarantine")
+    v1.add_argument("--quarantine", required=True)
     thresholds(v1)
 
     v2 = sub.add_parser("sessions-v2", help="second-rules sessions as delimited text")
     v2.add_argument("logs")
     v2.add_argument("output")
-    v2.add_argument("--quarantine")
+    v2.add_argument("--quarantine", required=True)
     thresholds(v2)
 
     we = sub.add_parser("weather", help="enrich earlier session lines with weather")
     we.add_argument("sessions")
     we.add_argument("weather")
     we.add_argument("output")
-    we.add_argument("--quarantine")
+    we.add_argument("--quarantine", required=True)
 
     lw = sub.add_parser("logs-to-weather", help="logs to sessions to enriched sessions")
     lw.add_argument("logs")
@@ -69,11 +69,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"powertrail-{args.job}")
     if args.job == "sessions-v1":
-        jobs.run_sessions_v1(spark, args.logs, args.min_readings, args.min_sessions,
-                             args.quarantine, args.output)
+        jobs.run_sessions_v1(spark, args.logs, args.quarantine, args.output, args.min_readings,
+                             args.min_sessions)
     elif args.job == "sessions-v2":
-        jobs.run_sessions_v2(spark, args.logs, args.output, args.min_readings, args.min_sessions,
-                             args.quarantine)
+        jobs.run_sessions_v2(spark, args.logs, args.output, args.quarantine, args.min_readings,
+                             args.min_sessions)
     elif args.job == "weather":
         jobs.run_weather_enrichment(spark, args.sessions, args.weather, args.output, args.quarantine)
     elif args.job == "logs-to-weather":

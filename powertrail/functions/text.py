@@ -74,7 +74,7 @@ def file_id_of(path: Column | str) -> Column:
     return F.substring_index(F.substring_index(col_or(path), ".", 1), "/", -1)
 
 
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def integer_or_null(c: Column | str) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from powertrail.functions.text import col_or
 
-MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
-SECOND_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})\z"
+SECOND_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _make(c: Column, pattern: str, with_seconds: bool) -> Column:
@@ -37,10 +37,10 @@ def parse_second(c: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """end - start in whole seconds (timestamp_ntz inputs)."""
-    return F.timestamp_diff("SECOND", col_or(start), col_or(end))
+    """end - start in whole seconds (timestamp_ntz inputs), whatever the session's time zone."""
+    return (col_or(end) - col_or(start)).cast("interval second").cast("bigint")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """end - start in whole minutes, rounded toward zero."""
-    return F.timestamp_diff("MINUTE", col_or(start), col_or(end))
+    return F.call_function("div", seconds_between(start, end), F.lit(60))

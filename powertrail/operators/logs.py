@@ -39,11 +39,16 @@ def clustered_by_file(files: DataFrame) -> DataFrame:
     return files.repartition("path")
 
 
-def usable_array(content: str = "content"):
-    """The usable lines of a file's text as an array (see `usable_lines`)."""
-    pieces = F.expr(f"transform(split({content}, '\\n', -1), x -> {strip_one_cr_sql('x')})")
-    first_empty = F.array_position(pieces, F.lit(""))
-    return F.when(first_empty > 0, F.slice(pieces, F.lit(1), first_empty - 1)).otherwise(pieces)
+def with_usable_array(files: DataFrame, *keep: str) -> DataFrame:
+    """`keep` columns and `_lines`, the usable lines of each file's text (see `usable_lines`).
+
+    The text is split in a step of its own, so that it is split only once.
+    """
+    pieces = F.expr(f"transform(split(content, '\\n', -1), x -> {strip_one_cr_sql('x')})")
+    split = pinned(files.select(*keep, pieces.alias("_pieces")), pass_through=keep)
+    first_empty = F.array_position("_pieces", F.lit(""))
+    return split.select(*keep, F.when(first_empty > 0, F.slice("_pieces", F.lit(1), first_empty - 1))
+                        .otherwise(F.col("_pieces")).alias("_lines"))
 
 
 def usable_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -54,7 +59,8 @@ def usable_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     so the empty piece after a final newline never appears and an empty file
     gives no rows. `line_no` is the 1-based position in the file.
     """
-    return (files.select("path", *carry, F.posexplode(usable_array()).alias("_pos", "line"))
+    return (with_usable_array(files, "path", *carry)
+            .select("path", *carry, F.posexplode("_lines").alias("_pos", "line"))
             .select("path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", *carry))
 
 

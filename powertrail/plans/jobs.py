@@ -18,6 +18,7 @@ from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS
+from powertrail.operators.staging import stable
 from powertrail.plans.sessions import preview_of, sessions_v1_of, sessions_v2_of
 from powertrail.plans.weather import (
     ENRICHED_COLUMNS, enrich_of, parseable_sessions_of, unparseable_sessions_of,
@@ -26,15 +27,13 @@ from powertrail.sources.delimited import write_delimited
 from powertrail.sources.tables import log_folder, text_lines
 
 
-def _write_log_quarantine(files: DataFrame, quarantine: str | None) -> None:
-    if quarantine:
-        rejects = L.quarantined_lines(L.classify_lines(L.usable_lines(files.select("path", "content"))))
-        rejects.write.mode("overwrite").parquet(quarantine)
+def _write_log_quarantine(files: DataFrame, quarantine: str) -> None:
+    rejects = L.quarantined_lines(L.classify_lines(L.usable_lines(files.select("path", "content"))))
+    rejects.write.mode("overwrite").parquet(quarantine)
 
 
-def run_sessions_v1(spark: SparkSession, log_dir: str, min_readings: int = MIN_READINGS,
-                    min_sessions: int = MIN_SESSIONS, quarantine: str | None = None,
-                    output: str | None = None) -> DataFrame:
+def run_sessions_v1(spark: SparkSession, log_dir: str, quarantine: str, output: str | None = None,
+                    min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS) -> DataFrame:
     """First-rules sessions of a log folder; prints a ten-row preview.
 
     With `output`, the sessions are written first and the preview reads them
@@ -58,9 +57,8 @@ def _first_rules_rows(lines: DataFrame) -> DataFrame:
         .alias(c) for i, c in enumerate(RUN_V1_COLUMNS)])
 
 
-def run_sessions_v2(spark: SparkSession, log_dir: str, output: str,
-                    min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS,
-                    quarantine: str | None = None) -> None:
+def run_sessions_v2(spark: SparkSession, log_dir: str, output: str, quarantine: str,
+                    min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS) -> None:
     """Second-rules sessions of a log folder, written as delimited text."""
     files = log_folder(spark, log_dir)
     _write_log_quarantine(files, quarantine)
@@ -68,13 +66,12 @@ def run_sessions_v2(spark: SparkSession, log_dir: str, output: str,
 
 
 def run_weather_enrichment(spark: SparkSession, session_dir: str, weather_file: str, output: str,
-                           quarantine: str | None = None) -> None:
+                           quarantine: str) -> None:
     """Earlier session lines enriched with the nearest observation."""
     session_lines = text_lines(spark, session_dir)
     weather_lines = text_lines(spark, weather_file)
-    if quarantine:
-        SR.session_row_quarantine(session_lines).write.mode("overwrite").parquet(f"{quarantine}/sessions")
-        W.weather_quarantine(weather_lines).write.mode("overwrite").parquet(f"{quarantine}/weather")
+    SR.session_row_quarantine(session_lines).write.mode("overwrite").parquet(f"{quarantine}/sessions")
+    W.weather_quarantine(weather_lines).write.mode("overwrite").parquet(f"{quarantine}/weather")
     enriched = enrich_of(SR.session_rows(session_lines), W.observations(weather_lines, keep_line=True))
     write_delimited(enriched, output, ENRICHED_COLUMNS)
 
@@ -84,13 +81,14 @@ def run_logs_to_weather(spark: SparkSession, log_dir: str, weather_file: str, se
                         min_sessions: int = MIN_SESSIONS) -> None:
     """Logs to sessions (written), then sessions enriched with weather (written).
 
-    The enrichment reads the sessions back from the folder just written, so the
-    per-file stage runs once and its result survives executor loss.
+    The sessions are checkpointed, so the per-file stage runs once. They are not
+    read back from the delimited text, where a comma in a file's name would
+    shift the fields.
     """
     files = log_folder(spark, log_dir)
     _write_log_quarantine(files, f"{quarantine}/log_lines")
-    write_delimited(sessions_v2_of(files, min_readings, min_sessions), sessions_out, RUN_V2_COLUMNS)
-    sessions = SR.counted_session_rows(text_lines(spark, sessions_out))
+    sessions = stable(sessions_v2_of(files, min_readings, min_sessions))
+    write_delimited(sessions, sessions_out, RUN_V2_COLUMNS)
     unparseable_sessions_of(sessions).write.mode("overwrite").parquet(f"{quarantine}/session_starts")
     weather_lines = text_lines(spark, weather_file)
     W.weather_quarantine(weather_lines).write.mode("overwrite").parquet(f"{quarantine}/weather")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import ACTIVE_STATE, province_city, strip_one_cr_sql
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators import logs as L
-from powertrail.operators.groups import expand_copies, paged_groups
+from powertrail.operators.staging import materialize
 from powertrail.plans.logs import LOG_LINE_CTES, classified_of
 from powertrail.sources.tables import log_files_table
 
@@ -72,7 +72,7 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each line is compared with its predecessor inside the file's own row, so
     no file content is shuffled.
     """
-    files = log_files_table(spark, tables_dir).select("path", L.usable_array().alias("_u"))
+    files = L.with_usable_array(log_files_table(spark, tables_dir), "path").withColumnRenamed("_lines", "_u")
 
     def repeats(i):
         line = F.element_at("_u", i)
@@ -136,29 +136,18 @@ def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                            minutes_between("last_event_ts", "modified_at").alias("lag_minutes"))
 
 
-def retry_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-empty contents delivered under two or more paths.
+def retried_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose non-empty content was delivered under two or more paths, one row per path.
 
-    Files are grouped by a SHA-256 fingerprint plus length of their text, so
-    the shuffle carries a few bytes per file instead of its content. The
-    sorted path list of a group is built in bounded pages (one row per page;
-    a group smaller than a page gives one row).
+    Files with one `content_sha256` are deliveries of the same content;
+    `n_files` counts them. Contents are read once, and only their fingerprints
+    are shuffled.
     """
     files = log_files_table(spark, tables_dir).where(F.col("content") != "")
-    keyed = files.select("path", "modified_at",
-                         F.concat_ws(":", F.sha2("content", 256),
-                                     F.char_length("content").cast("string")).alias("_fp"),
-                         F.char_length("content").cast("bigint").alias("n_chars"))
-    groups = keyed.groupBy("_fp", "n_chars").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.min("path").alias("first_path"),
-        F.min("modified_at").alias("first_arrival"),
-        F.max("modified_at").alias("last_arrival")).where(F.col("n_files") >= 2)
-    repeated = keyed.join(groups.select("_fp"), "_fp", "left_semi")
-    pages = paged_groups(repeated, "_fp", F.col("path"))
-    return groups.join(pages, "_fp").select(
-        "first_path", expand_copies(F.col("items")).alias("paths"), "n_files",
-        "first_arrival", "last_arrival", "n_chars")
+    keyed = materialize(files.select(F.sha2("content", 256).alias("content_sha256"), "path", "modified_at",
+                                     F.char_length("content").cast("bigint").alias("n_chars")))
+    repeated = keyed.groupBy("content_sha256").agg(F.count(F.lit(1)).alias("n_files")).where("n_files >= 2")
+    return keyed.join(repeated, "content_sha256")
 
 
 def address_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,16 +179,17 @@ def device_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_file_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per header device: files and headers carrying it, readings under its headers."""
     files = log_files_table(spark, tables_dir)
-    h = L.device_headers(classified_of(files, clustered=False)).groupBy("device_id").agg(
-        F.countDistinct("path").alias("n_files"), F.count(F.lit(1)).alias("n_headers"))
-    r = L.readings_with_header(classified_of(files)).where(F.col("header_line").isNotNull()) \
-        .groupBy("device_id").agg(F.count(F.lit(1)).alias("n_readings"),
-                                  F.count_if("is_on").alias("n_on"))
-    j = h.join(r, h.device_id.eqNullSafe(r.device_id), "left").select(
-        h.device_id, "n_files", "n_headers",
-        F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
-        F.coalesce("n_on", F.lit(0)).alias("n_on"))
-    return j
+    c = classified_of(files).where(~F.col("rejected"))
+    # Each line with the header in force, which on a header line is the line itself.
+    device = F.last(F.when(~F.col("is_reading"), F.struct(*L.header_columns())), ignorenulls=True)
+    lines = c.select("path", "is_reading", L.field("fields", 2).alias("state"),
+                     device.over(L.running(L.by_file_in_line_order())).alias("header")).where("header is not null")
+    per_file = lines.groupBy("path", F.col("header.device_id").alias("device_id")).agg(
+        F.count_if(~F.col("is_reading")).alias("headers"), F.count_if("is_reading").alias("readings"),
+        F.count_if(F.col("is_reading") & (F.col("state") == ACTIVE_STATE)).alias("on"))
+    return per_file.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("headers").alias("n_headers"),
+        F.sum("readings").alias("n_readings"), F.sum("on").alias("n_on"))
 
 
 # --------------------------------------------------------------------------
@@ -269,11 +259,10 @@ SELECT f.path, f.modified_at,
                 false) AS truncated
 FROM log_files f JOIN split_files s USING (path) LEFT JOIN u USING (path)"""
 
-RETRY_FILE_DUPLICATES_SQL = """
-SELECT min(path) AS first_path, list(path ORDER BY path) AS paths, count(*) AS n_files,
-       min(modified_at) AS first_arrival, max(modified_at) AS last_arrival,
-       CAST(length(content) AS BIGINT) AS n_chars
-FROM log_files WHERE content <> '' GROUP BY content HAVING count(*) >= 2"""
+RETRIED_FILES_SQL = """
+SELECT sha256(content) AS content_sha256, path, modified_at, CAST(length(content) AS BIGINT) AS n_chars, n_files
+FROM (SELECT *, count(*) OVER (PARTITION BY content) AS n_files FROM log_files WHERE content <> '')
+WHERE n_files >= 2"""
 
 DEVICE_READING_GAPS_SQL = f"""WITH {LOG_LINE_CTES},
 timed AS (SELECT *, {_MINUTE_TS.format(c="event_time")} AS event_ts FROM readings),

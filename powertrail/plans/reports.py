@@ -7,7 +7,7 @@ Each function takes `(spark, tables_dir)` and reads `log_files` there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powertrail.functions.timefmt import minutes_between, parse_minute
@@ -190,8 +190,10 @@ def device_usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per device: number of filtered sessions, median length in minutes and the
     share of sessions starting in the evening or night (18:00-05:59). Devices
     are split into light / regular / heavy by the terciles of session count
-    across devices, and into day or night users by whether most sessions start
-    at night. The terciles come from one approximate-quantile aggregate.
+    across devices, into short and long by whether their median length is
+    above that of the middle device, and into day or night users by whether
+    most sessions start at night. The cuts come from one approximate-quantile
+    aggregate. A device without any readable length counts as short.
     """
     d = durations_of(_sessions(spark, tables_dir))
     night = (F.hour("start_ts") >= 18) | (F.hour("start_ts") < 6)
@@ -200,14 +202,44 @@ def device_usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         # One summary per device: a coarse accuracy keeps each buffer small.
         F.percentile_approx("duration_min", 0.5, 1000).cast("bigint").alias("median_minutes"),
         F.avg(F.when(F.col("start_ts").isNotNull(), night.cast("double"))).alias("night_share")))
-    cuts = per_device.agg(F.percentile_approx("n_sessions", [1.0 / 3, 2.0 / 3], 10000).alias("q"))
-    low, high = cuts.first()["q"] or (0, 0)
+    cuts = per_device.agg(F.percentile_approx("n_sessions", [1.0 / 3, 2.0 / 3], 10000).alias("q"),
+                          F.percentile_approx("median_minutes", 0.5, 10000).alias("middle")).first()
+    low, high = cuts["q"] or (0, 0)
     level = (F.when(F.col("n_sessions") <= F.lit(low), F.lit("light"))
              .when(F.col("n_sessions") <= F.lit(high), F.lit("regular"))
              .otherwise(F.lit("heavy")))
+    length = F.when(F.col("median_minutes") > F.lit(cuts["middle"]), F.lit("long")).otherwise(F.lit("short"))
     period = F.when(F.col("night_share") > 0.5, F.lit("night")).otherwise(F.lit("day"))
     return per_device.select("device_id", "n_sessions", "median_minutes", "night_share",
-                             F.concat_ws("_", level, period).alias("segment"))
+                             F.concat_ws("_", level, length, period).alias("segment"))
+
+
+#: A number as the devices report it; some send long hexadecimal text instead.
+NUMBER_TEXT = r"^-?[0-9]{1,9}([.][0-9]{1,9})?\z"
+
+
+def session_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mode, temperatures, fan and watts of every filtered session's on readings.
+
+    The five reading attributes are mode, set temperature, room temperature,
+    fan and watts. One row per session (path, run_no). `mode` and `fan` are the
+    most frequent non-empty texts (ties: the smallest); averages and the
+    maximum cover the readings whose value is a number, and `unreadable_watts`
+    counts those whose watts are not.
+    """
+    files = log_files_table(spark, tables_dir)
+    sessions = sessions_v2_of(files, keep_bookkeeping=True).select("path", "run_no", "device_id", "session_id", "n_readings")
+
+    def number(attr: str) -> Column:
+        return F.when(F.col(attr).rlike(NUMBER_TEXT), F.col(attr).try_cast("double"))
+
+    readings = marked_of(files).where("is_on").groupBy("path", "run_no").agg(
+        F.mode(F.nullif("attr1", F.lit("")), deterministic=True).alias("mode"),
+        F.avg(number("attr2")).alias("avg_set_temp"), F.avg(number("attr3")).alias("avg_room_temp"),
+        F.mode(F.nullif("attr4", F.lit("")), deterministic=True).alias("fan"),
+        F.avg(number("attr5")).alias("avg_watts"), F.max(number("attr5")).alias("max_watts"),
+        F.count_if(number("attr5").isNull()).alias("unreadable_watts"))
+    return sessions.join(readings, ["path", "run_no"])
 
 
 # --------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from powertrail.operators import session_rows as SR
 from powertrail.operators.filters import MIN_SESSIONS, keep_keys_with_min_rows
 from powertrail.operators.groups import expand_copies, paged_groups
+from powertrail.operators.ordered import positions_within
 from powertrail.operators.runs import RUN_V2_COLUMNS
 from powertrail.plans.weather import FEED_CTES
 from powertrail.sources.tables import session_lines_table
@@ -29,32 +30,22 @@ def active_device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    "device_id", MIN_SESSIONS)
 
 
-def device_session_groups(spark: SparkSession, tables_dir: str,
-                          with_page: bool = False) -> DataFrame:
-    """Each device's multi-reading sessions as a group: size and sorted ids.
+def device_session_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's multi-reading sessions in order: one row per device and session id.
 
-    `n_sessions` counts the device's rows (repeats included); `session_ids`
-    lists its session ids ascending, repeats kept, NULLs left out. A device
-    with more ids than a page spans several rows (one per page, `page` shown
-    when `with_page`); smaller devices give exactly one row.
+    `copies` counts the rows with that id, `position` its place among the
+    device's ids, from 1. Rows without a session id are left out.
     """
-    rows = multi_reading_sessions(spark, tables_dir)
-    sizes = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_sessions"))
-    pages = paged_groups(rows, "device_id", F.col("session_id"))
-    out = sizes.join(pages, sizes.device_id.eqNullSafe(pages.device_id), "left").select(
-        sizes.device_id, "n_sessions",
-        F.coalesce(expand_copies(F.col("items")), F.array().cast("array<string>")).alias("session_ids"),
-        F.coalesce(F.col("page"), F.lit(0)).alias("page"))
-    return out if with_page else out.drop("page")
+    counted = (multi_reading_sessions(spark, tables_dir).where("session_id is not null")
+               .groupBy("device_id", "session_id").agg(F.count(F.lit(1)).alias("copies")))
+    return positions_within(counted, "device_id", [F.col("session_id")]).withColumnRenamed("pos", "position")
 
 
 def flatten_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-device groups of whole session rows turned back into one row per session."""
     rows = multi_reading_sessions(spark, tables_dir)
     pages = paged_groups(rows, "device_id", F.struct(*RUN_V2_COLUMNS))
-    return (pages.select(F.explode("items").alias("x"))
-            .select(F.explode(F.array_repeat(F.col("x.item"), F.col("x.copies").cast("int"))).alias("r"))
-            .select("r.*"))
+    return pages.select(F.explode(expand_copies(F.col("items"))).alias("r")).select("r.*")
 
 
 
@@ -72,10 +63,9 @@ FROM sparsed WHERE twelve AND n > 1"""
 ACTIVE_DEVICE_SESSIONS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
 SELECT * EXCLUDE (k) FROM (SELECT *, count(*) OVER (PARTITION BY device_id) AS k FROM m) WHERE k >= 4"""
 
-DEVICE_SESSION_GROUPS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
-SELECT device_id, count(*) AS n_sessions,
-       coalesce(list(session_id ORDER BY session_id) FILTER (WHERE session_id IS NOT NULL), [])
-           AS session_ids
-FROM m GROUP BY device_id"""
+DEVICE_SESSION_POSITIONS_SQL = f"""WITH m AS ({MULTI_READING_SESSIONS_SQL})
+SELECT device_id, session_id, count(*) AS copies,
+       row_number() OVER (PARTITION BY device_id ORDER BY session_id) AS position
+FROM m WHERE session_id IS NOT NULL GROUP BY device_id, session_id"""
 
 FLATTEN_DEVICE_GROUPS_SQL = MULTI_READING_SESSIONS_SQL

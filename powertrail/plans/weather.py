@@ -20,6 +20,7 @@ from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
 from powertrail.operators.nearest import nearest_match
 from powertrail.operators.runs import RUN_V2_COLUMNS
+from powertrail.operators.staging import materialize
 from powertrail.plans.logs import LOG_LINE_CTES
 from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import (
@@ -207,10 +208,9 @@ def weather_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logs_to_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw logs to filtered second-rules sessions, each with its nearest observation."""
-    # The sessions read a checkpointed run table, so using them for both the
-    # match keys and the rows the match joins back to re-reads that table
-    # rather than the raw logs.
-    sessions = parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir)))
+    # The sessions serve both as the match's keys and as the rows that it joins
+    # back to, so they are checkpointed once filtered.
+    sessions = materialize(parseable_sessions_of(sessions_v2_of(log_files_table(spark, tables_dir))))
     obs = W.observations(weather_lines_table(spark, tables_dir), keep_line=True)
     return enrich_of(sessions, obs)
 
@@ -227,8 +227,8 @@ def usage_by_sky(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_temperature_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of session readings against matched temperature."""
     e = weather_enrichment_job(spark, tables_dir)
-    pts = e.where(F.col("w1").rlike(r"^-?[0-9]+$")).select(
-        F.col("w1").try_cast("bigint").cast("double").alias("x"),
+    pts = e.where(F.col("w1").rlike(r"^-?[0-9]+\z")).select(
+        F.col("w1").try_cast("double").alias("x"),
         F.col("n_readings").cast("double").alias("y")).where(F.col("x").isNotNull())
     s = pts.agg(F.count(F.lit(1)).alias("n_rows"),
                 F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),

@@ -18,7 +18,7 @@ Stores (all under one `store` folder): `runs/`, `quarantine/`, `long_runs/`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -48,13 +48,17 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A store's rows with the given columns; empty before its first batch."""
-    full = f"{schema}, batch_id bigint"
-    empty = spark.createDataFrame([], full)
+    return _read_paths(spark.read, [path], f"{schema}, batch_id bigint")
+
+
+def _read_paths(reader: DataFrameReader, paths: list[str], schema: str) -> DataFrame:
+    """The Parquet rows under `paths`, or none if a path does not exist; any other fault is an error."""
     try:
-        found = spark.read.parquet(path)
-    except AnalysisException:
-        return empty
-    return found.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
+        return reader.schema(schema).parquet(*paths)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
 
 
 RUN_STORE_SCHEMA = ("path string, run_no bigint, device_id string, session_id string, "
@@ -70,11 +74,11 @@ TALLY_SCHEMA = "device_id string, n_long_runs bigint"
 
 
 def log_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Raw log files landing in `folder`, read whole with path and arrival time."""
+    """Raw log files landing in `folder` or below it, read whole with path and arrival time."""
     base = folder.rstrip("/")
     prefix = base.split("://", 1)[-1].rstrip("/") + "/"
     return (spark.readStream.format("text").option("wholetext", "true")
-            .option("maxFilesPerTrigger", files_per_batch).load(base)
+            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).load(base)
             .select(F.substring_index(F.col("_metadata.file_path"), prefix, -1).alias("path"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
                     F.col("value").alias("content")))
@@ -174,14 +178,9 @@ def _read_parts(spark: SparkSession, base: str, parts: list[str], schema: str) -
     `batch_id`, which is always added.
     """
     full = f"{schema}, batch_id bigint"
-    empty = spark.createDataFrame([], full)
     if not parts:
-        return empty
-    try:
-        found = spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in parts])
-    except AnalysisException:
-        return empty
-    return found.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
+        return spark.createDataFrame([], full)
+    return _read_paths(spark.read.option("basePath", base), [f"{base}/{p}" for p in parts], full)
 
 
 def current_sessions(spark: SparkSession, store: str) -> DataFrame:

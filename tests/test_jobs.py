@@ -50,7 +50,7 @@ def test_sessions_round_trip_through_delimited_text(spark):
     root = tempfile.mkdtemp(prefix="run-jobs-", dir="/tmp")
     write(f"{root}/logs/7.csv", F1_7)
     write(f"{root}/logs/8.csv", F1_8)
-    jobs.run_sessions_v2(spark, f"{root}/logs", f"{root}/out")
+    jobs.run_sessions_v2(spark, f"{root}/logs", f"{root}/out", f"{root}/quarantine")
     first = read_folder(f"{root}/out")
     from powertrail.operators.session_rows import counted_session_rows
     from powertrail.sources.delimited import delimited_line
@@ -80,7 +80,18 @@ def test_first_rules_job_writes_and_previews(spark):
     root = tempfile.mkdtemp(prefix="run-jobs-", dir="/tmp")
     write(f"{root}/logs/7.csv", F1_7)
     write(f"{root}/logs/8.csv", F1_8)
-    rows = jobs.run_sessions_v1(spark, f"{root}/logs", output=f"{root}/out").collect()
+    rows = jobs.run_sessions_v1(spark, f"{root}/logs", f"{root}/quarantine", f"{root}/out").collect()
     assert sorted((r.start_time, r.n_readings) for r in rows) == [
         ("2015-12-01 08:00", 3), ("2015-12-01 10:30", 2), ("2015-12-01 23:50", 2), ("2015-12-02 09:00", 2)]
     assert len(read_folder(f"{root}/out")) == 4
+
+
+def test_commas_in_file_names_and_rejected_lines(spark):
+    root = tempfile.mkdtemp(prefix="run-jobs-", dir="/tmp")
+    write(f"{root}/logs/7,a.csv", F1_7)
+    write(f"{root}/logs/8,a.csv", F1_8 + "/,1,poweron,short\n")
+    write(f"{root}/weather.txt", WEATHER + "\n")
+    jobs.run_logs_to_weather(spark, f"{root}/logs", f"{root}/weather.txt", f"{root}/s", f"{root}/e", f"{root}/q")
+    assert len(read_folder(f"{root}/s")) == 4
+    assert sum("2015-12-01,10:00:00,18,70,E,2,sun" in line for line in read_folder(f"{root}/e")) == 1
+    assert [r.reason for r in spark.read.parquet(f"{root}/q/log_lines").collect()] == ["short_reading"]

@@ -55,9 +55,9 @@ PAIRS = {
     "match_distance_stats": (weather.match_distance_stats, weather.MATCH_DISTANCE_STATS_SQL),
     "usage_by_sky": (weather.usage_by_sky, weather.USAGE_BY_SKY_SQL),
     "usage_temperature_fit": (weather.usage_temperature_fit, weather.USAGE_TEMPERATURE_FIT_SQL),
-    "device_session_groups": (session_lines.device_session_groups, session_lines.DEVICE_SESSION_GROUPS_SQL),
+    "device_session_positions": (session_lines.device_session_positions, session_lines.DEVICE_SESSION_POSITIONS_SQL),
     "flatten_device_groups": (session_lines.flatten_device_groups, session_lines.FLATTEN_DEVICE_GROUPS_SQL),
-    "retry_file_duplicates": (log_reports.retry_file_duplicates, log_reports.RETRY_FILE_DUPLICATES_SQL),
+    "retried_files": (log_reports.retried_files, log_reports.RETRIED_FILES_SQL),
     "events_active_sessions": (events.events_active_sessions, events.ACTIVE_EVENT_RUNS_SQL),
     "weather_gaps": (weather.weather_gaps, weather.WEATHER_GAPS_SQL),
     "approx_devices_per_city_day": (reports.approx_devices_per_city_day, reports.DEVICES_PER_CITY_DAY_SQL),

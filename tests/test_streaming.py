@@ -6,6 +6,8 @@ The log files and places are made up for the test.
 import os
 import tempfile
 
+import pytest
+
 from compare import normalized
 from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import log_folder
@@ -31,8 +33,8 @@ def test_raw_folder_stream_survives_restart(spark):
                                 trigger_once=True)
     q.awaitTermination()
     assert S.current_sessions(spark, store).count() == 0
-    write(f"{logs}/8.csv", F1_8)
-    write(f"{logs}/9.csv", F2_9)
+    write(f"{logs}/2016-01-01/8.csv", F1_8)
+    write(f"{logs}/2016-01-01/retry/9.csv", F2_9)
     write(f"{logs}/10.csv", "id:Q1,中国广东深圳\n/,1,poweron,a\n")
     q = S.start_sessions_stream(S.log_file_stream(spark, logs, files_per_batch=1), store, ckpt,
                                 trigger_once=True)
@@ -75,3 +77,11 @@ def test_upsert_replaces_a_path_and_is_idempotent(spark):
     got = S.current_file_sessions(spark, root)
     assert sorted(r.session_id for r in got.where("path = 'a/7.csv'").collect()) == ["7-1"]
     assert got.where("path = 'a/9.csv'").count() == 3
+
+
+def test_damaged_store_is_an_error_and_a_missing_one_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    assert S.current_sessions(spark, root).count() == 0
+    write(f"{root}/tally/batch_id=0/part-0.parquet", "not Parquet at all")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        S.current_device_tally(spark, root).collect()
