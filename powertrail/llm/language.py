@@ -95,7 +95,7 @@ def proportions(data: np.ndarray, offsets: np.ndarray, languages: Languages) ->
     words = words_of(data, offsets, LETTERS)
     result = np.zeros((len(languages.names), len(offsets) - 1))
     worded = words.counts > 0
-    if not worded.any():
+    if not languages.names or not worded.any():
         return result
     buckets = _trigrams(data, offsets)
     sums = np.stack([np.concatenate([[0], np.cumsum(x[buckets], dtype=np.float64)]) for x in languages.log_shares])

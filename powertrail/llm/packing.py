@@ -24,13 +24,18 @@ GROUP_ROWS = 4096
 _PLACED = "start bigint, n_tokens bigint, bin bigint, place int"
 
 
-def best_fit(sizes: list[int], conflicts: list[int], capacity: int) -> list[tuple[int, int]]:
-    """The bin and the place in it of each item; `conflicts` has a bit for whatever a bin may hold once."""
+def best_fit(sizes: list[int], conflicts: list[int], capacity: int, crowded: list[bool]) -> list[tuple[int, int]]:
+    """The bin and the place in it of each item; `conflicts` has a bit for whatever a bin may hold once.
+
+    Items go from large to small. Those of a source with so many that they need
+    most bins for themselves are `crowded` and go first: others fill up their
+    bins, while they could no longer join the others'.
+    """
     room: list[tuple[int, int]] = []  # (room left, bin), in order
     held: list[int] = []
     count: list[int] = []
     placed = [(0, 0)] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+    for i in sorted(range(len(sizes)), key=lambda i: (not crowded[i], -sizes[i])):
         at = bisect_left(room, (sizes[i], -1))
         while at < len(room) and held[room[at][1]] & conflicts[i]:
             at += 1
@@ -72,7 +77,11 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
                 if value is not None and times[value] > 1:  # what comes once can't conflict
                     masks[i] |= 1 << bits.setdefault((name, value), len(bits))
         ends = [i for i, size in enumerate(sizes) if size % capacity]
-        placed = best_fit([sizes[i] % capacity for i in ends], [masks[i] for i in ends], capacity)
+        left = [sizes[i] % capacity for i in ends]
+        sources = group["source"].to_pylist()
+        times = Counter(sources[i] for i in ends)
+        crowded = [sources[i] is not None and 2 * times[sources[i]] * capacity > sum(left) for i in ends]
+        placed = best_fit(left, [masks[i] for i in ends], capacity, crowded)
         rows = [(i, sizes[i] - sizes[i] % capacity, sizes[i] % capacity, own, place) for i, (own, place) in zip(ends, placed, strict=True)]
         bins = max((own for own, _ in placed), default=-1) + 1
         for i, size in enumerate(sizes):
