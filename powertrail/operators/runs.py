@@ -37,7 +37,7 @@ RUN_V1_COLUMNS = ["device_id", "province", "city", *ATTRS, "start_time", "end_ti
                   "n_readings"]
 
 
-def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
+def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE, with_rejects: bool = False) -> DataFrame:
     """Usable, non-rejected readings with run marks for both rule sets.
 
     Columns: path, file_id, line_no, device_id, province, city, state, is_on,
@@ -46,29 +46,36 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
     reading: rn, line_no, device_id, province, city, attrs, start_time) and
     `is_run_end`; plus `rn` (position among the file's readings) and
     `next_is_on` (on flag of the next reading; NULL for the last one).
+
+    `with_rejects` adds the rejected and reported lines, so that one parse of
+    the logs serves both: `reject` (struct of line and reason) is set on them
+    alone. They take no part in the runs.
     """
     w = by_file_in_line_order()
     cum = running(w)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    reading = F.col("is_reading")
+    kept, reading = ~F.col("rejected"), F.col("is_reading")
     on = reading & F.coalesce(field("fields", 2) == F.lit(active_state), F.lit(False))
 
     # Slim rows: the header (on header lines) and the reading (on reading
     # lines) each packed in one struct, so the window passes copy little.
-    slim = classified.where(~F.col("rejected")).select(
-        "path", "line_no", "is_reading", on.alias("_on"),
+    # `_on` is NULL on rejected lines: the windows skip those.
+    slim = (classified if with_rejects else classified.where(kept)).select(
+        "path", "line_no", (reading & kept).alias("is_reading"), F.when(kept, on).alias("_on"),
         F.when(~reading, F.struct(*header_columns())).alias("_h"),
-        F.when(reading, F.struct(*reading_columns(active_state))).alias("_r"))
+        F.when(reading & kept, F.struct(*reading_columns(active_state))).alias("_r"),
+        F.when(F.col("reject_reason").isNotNull() & F.lit(with_rejects),
+               F.struct("line", F.col("reject_reason").alias("reason"))).alias("reject"))
 
     # Pass 1 over all kept lines: header in force, previous line's state and
     # previous reading's state (a growing frame that ends one row back).
     p1 = slim.select(
         "*",
         F.last("_h", ignorenulls=True).over(cum).alias("_hdr"),
-        F.lag("_on", 1, False).over(w).alias("_prev_line_on"),
+        F.coalesce(F.expr("lag(_on) IGNORE NULLS").over(w), F.lit(False)).alias("_prev_line_on"),
         F.last(F.when(reading, F.col("_on")), ignorenulls=True).over(before).alias("_prev_reading_on"),
     ).select(
-        "path", "line_no", "is_reading", "_on", "_hdr", "_r",
+        "path", "line_no", "is_reading", "_on", "_hdr", "_r", "reject",
         (F.col("_on") & ~F.col("_prev_line_on")).alias("is_start"),
         (F.col("_on") & ~F.coalesce("_prev_reading_on", F.lit(False))).alias("is_start_v1"))
 
@@ -78,7 +85,8 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
         F.sum(F.col("is_start").cast("bigint")).over(cum).alias("run_no"),
         F.sum(F.col("is_start_v1").cast("bigint")).over(cum).alias("run_no_v1"),
         F.sum(F.col("is_reading").cast("bigint")).over(cum).alias("rn"),
-    ).where(reading)
+    ).where(reading | F.col("reject").isNotNull())
+    p2 = p2.withColumns({c: F.when(reading, F.col(c)) for c in ("_on", "is_start")})
 
     # Pass 3 over readings only: next reading and the first reading of the run.
     first = F.struct("rn", "line_no", F.col("_hdr.device_id").alias("device_id"),
@@ -87,8 +95,8 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
                      F.col("_r.event_time").alias("start_time"))
     p3 = p2.select(
         "*",
-        F.lead("_on", 1).over(w).alias("next_is_on"),
-        F.lead("is_start", 1, False).over(w).alias("_next_start"),
+        F.expr("lead(_on) IGNORE NULLS").over(w).alias("next_is_on"),
+        F.coalesce(F.expr("lead(is_start) IGNORE NULLS").over(w), F.lit(False)).alias("_next_start"),
         F.last(F.when(F.col("is_start"), first), ignorenulls=True).over(cum).alias("run_first"),
         F.last(F.when(F.col("is_start_v1"), first), ignorenulls=True).over(cum).alias("run_first_v1"),
     )
@@ -101,9 +109,21 @@ def marked_readings(classified: DataFrame, active_state: str = ACTIVE_STATE) ->
         "run_no", "is_start", "run_first",
         (ends_on_off_or_end | (F.col("_on") & F.col("_next_start"))).alias("is_run_end"),
         "run_no_v1", "is_start_v1", "run_first_v1", ends_on_off_or_end.alias("is_run_end_v1"),
+        *(["reject"] if with_rejects else []),
     )
 
 
+def run_ends_and_rejects(classified: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
+    """The rows that `runs_v1`, `runs_v2` and `rejected_lines` need, from one parse of the logs."""
+    return marked_readings(classified, active_state, with_rejects=True) \
+        .where("is_run_end or is_run_end_v1 or reject is not null")
+
+
+def rejected_lines(marked: DataFrame) -> DataFrame:
+    """Lines the sessions jobs reject or report: path, line_no, line, reason."""
+    return marked.where("reject is not null").select("path", "line_no", "reject.line", "reject.reason")
+
+
 def all_runs_v2(marked: DataFrame) -> DataFrame:
     """Every second-rules run, emitted or not, one row at its last reading.
 

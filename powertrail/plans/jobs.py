@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
+from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, rejected_lines, runs_v1, runs_v2
 from powertrail.operators.staging import stable
-from powertrail.plans.sessions import preview_of, sessions_v1_of, sessions_v2_of
+from powertrail.plans.logs import run_ends_and_rejects_of
+from powertrail.plans.sessions import preview_of
 from powertrail.plans.weather import (
     ENRICHED_COLUMNS, enrich_of, parseable_sessions_of, unparseable_sessions_of,
 )
@@ -27,9 +27,11 @@ from powertrail.sources.delimited import write_delimited
 from powertrail.sources.tables import log_folder, text_lines
 
 
-def _write_log_quarantine(files: DataFrame, quarantine: str) -> None:
-    rejects = L.quarantined_lines(L.classify_lines(L.usable_lines(files.select("path", "content"))))
-    rejects.write.mode("overwrite").parquet(quarantine)
+def _run_ends(spark: SparkSession, log_dir: str, quarantine: str) -> DataFrame:
+    """The run ends of a log folder; its rejected lines are written, from the same parse."""
+    parsed = stable(run_ends_and_rejects_of(log_folder(spark, log_dir)))
+    rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
+    return parsed
 
 
 def run_sessions_v1(spark: SparkSession, log_dir: str, quarantine: str, output: str | None = None,
@@ -39,9 +41,8 @@ def run_sessions_v1(spark: SparkSession, log_dir: str, quarantine: str, output:
     With `output`, the sessions are written first and the preview reads them
     back, so the per-file stage runs once.
     """
-    files = log_folder(spark, log_dir)
-    _write_log_quarantine(files, quarantine)
-    sessions = sessions_v1_of(files, min_readings, min_sessions)
+    runs = runs_v1(_run_ends(spark, log_dir, quarantine))
+    sessions = keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V1_COLUMNS)
     if output:
         write_delimited(sessions, output, RUN_V1_COLUMNS)
         sessions = _first_rules_rows(text_lines(spark, output))
@@ -60,9 +61,8 @@ def _first_rules_rows(lines: DataFrame) -> DataFrame:
 def run_sessions_v2(spark: SparkSession, log_dir: str, output: str, quarantine: str,
                     min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS) -> None:
     """Second-rules sessions of a log folder, written as delimited text."""
-    files = log_folder(spark, log_dir)
-    _write_log_quarantine(files, quarantine)
-    write_delimited(sessions_v2_of(files, min_readings, min_sessions), output, RUN_V2_COLUMNS)
+    runs = runs_v2(_run_ends(spark, log_dir, quarantine))
+    write_delimited(keep_active_devices(runs, min_readings, min_sessions), output, RUN_V2_COLUMNS)
 
 
 def run_weather_enrichment(spark: SparkSession, session_dir: str, weather_file: str, output: str,
@@ -85,9 +85,8 @@ def run_logs_to_weather(spark: SparkSession, log_dir: str, weather_file: str, se
     read back from the delimited text, where a comma in a file's name would
     shift the fields.
     """
-    files = log_folder(spark, log_dir)
-    _write_log_quarantine(files, f"{quarantine}/log_lines")
-    sessions = stable(sessions_v2_of(files, min_readings, min_sessions))
+    runs = runs_v2(_run_ends(spark, log_dir, f"{quarantine}/log_lines"))
+    sessions = stable(keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS))
     write_delimited(sessions, sessions_out, RUN_V2_COLUMNS)
     unparseable_sessions_of(sessions).write.mode("overwrite").parquet(f"{quarantine}/session_starts")
     weather_lines = text_lines(spark, weather_file)

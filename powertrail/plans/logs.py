@@ -55,6 +55,11 @@ def runs_v1_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
     return R.runs_v1(marked_of(files, active_state))
 
 
+def run_ends_and_rejects_of(files: DataFrame) -> DataFrame:
+    """Run ends and rejected lines from one parse of the files (see `operators.runs`)."""
+    return R.run_ends_and_rejects(classified_of(files))
+
+
 def quarantine_of(files: DataFrame) -> DataFrame:
     return L.quarantined_lines(classified_of(files, clustered=False))
 

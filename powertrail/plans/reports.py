@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powertrail.functions.timefmt import minutes_between, parse_minute
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_keys_with_min_rows
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices, keep_keys_with_min_rows
 from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2
 from powertrail.plans.logs import marked_of
@@ -227,19 +227,20 @@ def session_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     maximum cover the readings whose value is a number, and `unreadable_watts`
     counts those whose watts are not.
     """
-    files = log_files_table(spark, tables_dir)
-    sessions = sessions_v2_of(files, keep_bookkeeping=True).select("path", "run_no", "device_id", "session_id", "n_readings")
-
     def number(attr: str) -> Column:
         return F.when(F.col(attr).rlike(NUMBER_TEXT), F.col(attr).try_cast("double"))
 
-    readings = marked_of(files).where("is_on").groupBy("path", "run_no").agg(
+    emitted = F.max(F.col("is_run_end") & ~F.col("next_is_on"))
+    runs = marked_of(log_files_table(spark, tables_dir)).where("is_on").groupBy("path", "run_no").agg(
+        F.min("run_first.device_id").alias("device_id"),
+        F.concat_ws("-", F.min("file_id"), F.col("run_no").cast("string")).alias("session_id"),
+        F.count("*").alias("n_readings"), emitted.alias("emitted"),
         F.mode(F.nullif("attr1", F.lit("")), deterministic=True).alias("mode"),
         F.avg(number("attr2")).alias("avg_set_temp"), F.avg(number("attr3")).alias("avg_room_temp"),
         F.mode(F.nullif("attr4", F.lit("")), deterministic=True).alias("fan"),
         F.avg(number("attr5")).alias("avg_watts"), F.max(number("attr5")).alias("max_watts"),
         F.count_if(number("attr5").isNull()).alias("unreadable_watts"))
-    return sessions.join(readings, ["path", "run_no"])
+    return keep_active_devices(runs.where("emitted").drop("emitted"))
 
 
 # --------------------------------------------------------------------------

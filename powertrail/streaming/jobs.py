@@ -8,17 +8,17 @@ Design:
   output instead of adding to it. Progress lives in the query's checkpoint
   folder; a restart resumes after the last committed batch.
 * Results that depend on all files so far (which devices are active) are kept
-  incrementally: a per-device tally derived from the previous batch's tally,
-  and a sessions table to which each session is added once, in the batch
+  incrementally: per-device tallies of growing spans of batches, and a
+  sessions table to which each session is added once, in the batch
   where its device has become active.
 
-Stores (all under one `store` folder): `runs/`, `quarantine/`, `long_runs/`,
+Stores (all under one `store` folder): `runs/`, `quarantine/`, `waiting/`,
 `tally/`, `sessions/`, `enriched/`, `file_runs/`, `file_versions/`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
-from powertrail.operators.runs import RUN_V2_COLUMNS
+from powertrail.operators.runs import RUN_V2_COLUMNS, rejected_lines, runs_v2
 from powertrail.operators.staging import stable
-from powertrail.plans.logs import runs_v2_of
+from powertrail.plans.logs import run_ends_and_rejects_of, runs_v2_of
 from powertrail.plans.weather import ENRICHED_COLUMNS, enrich_of
 
 LOG_FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
@@ -95,12 +95,28 @@ def parquet_table_stream(spark: SparkSession, folder: str, schema: str,
 # Sessions of active devices, kept current as files land
 
 
-DEVICE_BUCKETS = 64
+def _tally_parts(batch_id: int) -> list[int]:
+    """The batches whose tally folders together cover batches 0 to `batch_id`.
 
+    The folder of batch b sums the last k batches up to b, where k is the
+    largest power of two that divides b + 1. So a total needs few folders, and
+    a batch's counts are written again only as often as the number of batches
+    doubles.
+    """
+    parts, n = [], batch_id + 1
+    while n:
+        parts.append(n - 1)
+        n &= n - 1
+    return parts
+
+
+def _read_tally(spark: SparkSession, store: str, parts: list[int]) -> DataFrame:
+    """Long runs per device in the given tally folders, one row per device and folder."""
+    return _read_parts(spark, _store(store, "tally"), [f"batch_id={b}" for b in parts], TALLY_SCHEMA).drop("batch_id")
 
-def _device_bucket(col: str = "device_id"):
-    """Hash bucket of a device id (NULL ids share one bucket)."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(DEVICE_BUCKETS)).cast("int")
+
+def _summed(tally: DataFrame) -> DataFrame:
+    return tally.groupBy("device_id").agg(F.sum("n_long_runs").cast("bigint").alias("n_long_runs"))
 
 
 def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
@@ -110,60 +126,54 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
 
     Per batch N, written under `batch_id=N` of each store:
     * `runs/`: the emitted runs of the batch's files; `quarantine/`: their
-      rejected or reported lines;
-    * `long_runs/`: the runs with at least `min_readings` readings, also
-      partitioned by a hash bucket of the device id;
-    * `tally/`: per device, long runs so far (previous tally plus this batch);
-    * `sessions/`: the new long runs of devices that were already active, plus
-      every stored long run of devices that became active in this batch (read
-      from `long_runs/`, pruned to those devices' buckets).
+      rejected or reported lines, from the same parse;
+    * `tally/`: long runs (of at least `min_readings` readings) per device in
+      this batch and some before it (see `_tally_parts`);
+    * `sessions/`: the long runs of devices that are active by now, plus the
+      waiting runs of devices that became active in this batch;
+    * `waiting/`: the long runs of devices that are not active yet. A device
+      leaves fewer than `min_sessions` rows there, however long the stream runs.
     So every session is written exactly once, in the batch where it first
     qualifies, and the sessions table is the union of all its partitions.
     """
-    paths = {n: _store(store, n) for n in ("runs", "quarantine", "long_runs", "tally", "sessions")}
+    paths = {n: _store(store, n) for n in ("runs", "quarantine", "waiting", "tally", "sessions")}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.select("path", "modified_at", "content")
-        _write_batch(runs_v2_of(files).select("path", "run_no", *RUN_V2_COLUMNS), paths["runs"], batch_id)
-        _write_batch(L.quarantined_lines(L.classify_lines(L.usable_lines(files))), paths["quarantine"],
-                     batch_id)
-
-        # Only the partitions this batch needs are listed: its own runs, the
-        # previous batch's tally and, below, the buckets of newly active devices.
-        runs = _read_parts(spark, paths["runs"], [f"batch_id={batch_id}"], RUN_STORE_SCHEMA)
-        long_new = runs.where(F.col("n_readings") >= F.lit(min_readings)).drop("batch_id") \
-            .withColumn("device_bucket", _device_bucket())
-        (long_new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("device_bucket", "batch_id").parquet(paths["long_runs"]))
-
-        batch_tally = runs.groupBy("device_id").agg(
+        parsed = run_ends_and_rejects_of(batch.select("path", "content")).persist()
+        try:
+            _write_batch(runs_v2(parsed), paths["runs"], batch_id)
+            _write_batch(rejected_lines(parsed), paths["quarantine"], batch_id)
+        finally:
+            parsed.unpersist()
+
+        runs = _read_parts(spark, paths["runs"], [f"batch_id={batch_id}"], RUN_STORE_SCHEMA).drop("batch_id")
+        long_new = runs.where(F.col("n_readings") >= F.lit(min_readings))
+        counts = runs.groupBy("device_id").agg(
             F.count_if(F.col("n_readings") >= F.lit(min_readings)).alias("n_long_runs"))
-        before = _read_parts(spark, paths["tally"], [f"batch_id={batch_id - 1}"], TALLY_SCHEMA) \
-            .select("device_id", "n_long_runs")
-        tally = before.unionByName(batch_tally).groupBy("device_id") \
-            .agg(F.sum("n_long_runs").cast("bigint").alias("n_long_runs"))
-        _write_batch(tally, paths["tally"], batch_id)
-
-        now = _read_parts(spark, paths["tally"], [f"batch_id={batch_id}"], TALLY_SCHEMA)
-        was = before.select(F.col("device_id").alias("_d"), F.col("n_long_runs").alias("_was"))
-        status = now.join(was, now.device_id.eqNullSafe(was._d), "left").select(
-            "device_id", "n_long_runs", F.coalesce("_was", F.lit(0)).alias("_was"))
-        already = status.where(F.col("_was") >= F.lit(min_sessions)).select(F.col("device_id").alias("_a"))
-        newly = status.where((F.col("_was") < F.lit(min_sessions))
-                             & (F.col("n_long_runs") >= F.lit(min_sessions))) \
-            .select(F.col("device_id").alias("_n"), _device_bucket("device_id").alias("_b"))
-
-        from_active = long_new.join(already, long_new.device_id.eqNullSafe(already._a), "left_semi")
-        # At most DEVICE_BUCKETS small integers come back to the driver.
-        buckets = sorted(r["_b"] for r in newly.select("_b").distinct().collect())
-        stored = _read_parts(spark, paths["long_runs"], [f"device_bucket={b}" for b in buckets],
-                             f"{RUN_STORE_SCHEMA}, device_bucket int") \
-            .where(F.col("batch_id") <= batch_id)
-        from_newly = stored.join(newly, stored.device_id.eqNullSafe(newly._n), "left_semi")
-        _write_batch(from_active.unionByName(from_newly.select(*long_new.columns))
-                     .select("path", "run_no", *RUN_V2_COLUMNS), paths["sessions"], batch_id)
+        earlier = _tally_parts(batch_id - 1)
+        merged = [b for b in earlier if b not in _tally_parts(batch_id)]
+        # Written as a folder of its own, which exists even if the batch has no runs.
+        _summed(_read_tally(spark, store, merged).unionByName(counts)) \
+            .write.mode("overwrite").parquet(f"{paths['tally']}/batch_id={batch_id}")
+
+        was, new = F.sum("was"), F.sum("new")
+        active = (_read_tally(spark, store, earlier).select("device_id", F.col("n_long_runs").alias("was"), F.lit(0).alias("new"))
+                  .unionByName(counts.select("device_id", F.lit(0).cast("bigint").alias("was"), F.col("n_long_runs").alias("new")))
+                  .groupBy(F.col("device_id").alias("_a")).agg(was.alias("was"), new.alias("new"))
+                  .where(F.col("new") > 0).where(F.col("was") + F.col("new") >= F.lit(min_sessions))
+                  .select("_a", (F.col("was") < F.lit(min_sessions)).alias("_newly"))).persist()
+        try:
+            waiting = _read_store(spark, paths["waiting"], RUN_STORE_SCHEMA) \
+                .where(F.col("batch_id") < batch_id).select(*long_new.columns)
+            of_active = long_new.join(active, long_new.device_id.eqNullSafe(active._a), "left_semi")
+            newly = active.where("_newly")
+            woken = waiting.join(newly, waiting.device_id.eqNullSafe(newly._a), "left_semi")
+            _write_batch(of_active.unionByName(woken), paths["sessions"], batch_id)
+            _write_batch(long_new.join(active, long_new.device_id.eqNullSafe(active._a), "left_anti"),
+                         paths["waiting"], batch_id)
+        finally:
+            active.unpersist()
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_once:
@@ -191,9 +201,8 @@ def current_sessions(spark: SparkSession, store: str) -> DataFrame:
 def current_device_tally(spark: SparkSession, store: str,
                          min_sessions: int = MIN_SESSIONS) -> DataFrame:
     """Per device with an emitted run: long runs so far and the active flag."""
-    tally = _read_store(spark, _store(store, "tally"), TALLY_SCHEMA)
-    last = tally.agg(F.max("batch_id")).first()[0]
-    return tally.where(F.col("batch_id") == F.lit(last)).select(
+    last = _read_store(spark, _store(store, "tally"), TALLY_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return _summed(_read_tally(spark, store, [] if last is None else _tally_parts(last))).select(
         "device_id", "n_long_runs", (F.col("n_long_runs") >= F.lit(min_sessions)).alias("active"))
 
 
@@ -268,25 +277,40 @@ def upsert_file_sessions(files: DataFrame, store: str, batch_id: int) -> None:
     versions of its paths are written under batch_id=N. Reading the table
     keeps, per path, only the rows of its newest version, so a newer delivery
     replaces every earlier row of that path, and re-running a batch rewrites
-    the same partition and changes nothing.
+    the same partition and changes nothing. `compact_file_sessions` drops the
+    replaced rows.
     """
-    latest = (files.groupBy("path").agg(F.max_by(F.struct("modified_at", "content"),
-                                                 F.col("modified_at")).alias("v"))
-              .select("path", "v.modified_at", "v.content"))
-    runs = runs_v2_of(latest).join(latest.select("path", "modified_at"), "path")
-    _write_batch(runs.select("path", "run_no", *RUN_V2_COLUMNS, "modified_at"),
+    newest_first = Window.partitionBy("path").orderBy(F.desc("modified_at"), F.xxhash64("content"))
+    latest = files.withColumn("_n", F.row_number().over(newest_first)).where("_n = 1").drop("_n")
+    versions = _store(store, "file_versions")
+    _write_batch(latest.select("path", "modified_at"), versions, batch_id)
+    times = _read_parts(files.sparkSession, versions, [f"batch_id={batch_id}"], FILE_VERSION_SCHEMA).drop("batch_id")
+    _write_batch(runs_v2_of(latest).join(times, "path").select("path", "run_no", *RUN_V2_COLUMNS, "modified_at"),
                  _store(store, "file_runs"), batch_id)
-    _write_batch(latest.select("path", "modified_at"), _store(store, "file_versions"), batch_id)
+
+
+def _newest_versions(spark: SparkSession, store: str) -> DataFrame:
+    """Per path the time and the batch of its newest delivery."""
+    version = F.struct("modified_at", "batch_id")
+    return (_read_store(spark, _store(store, "file_versions"), FILE_VERSION_SCHEMA)
+            .groupBy("path").agg(F.max(version).alias("v")).select("path", "v.*"))
+
+
+def _newest_file_runs(spark: SparkSession, store: str) -> DataFrame:
+    return _read_store(spark, _store(store, "file_runs"), FILE_RUN_SCHEMA) \
+        .join(_newest_versions(spark, store), ["path", "modified_at", "batch_id"], "left_semi")
 
 
 def current_file_sessions(spark: SparkSession, store: str) -> DataFrame:
     """The per-file sessions table: rows of each path's newest version."""
-    versions = _read_store(spark, _store(store, "file_versions"), FILE_VERSION_SCHEMA)
-    newest = versions.groupBy("path").agg(
-        F.max_by(F.struct("modified_at", "batch_id"), F.struct("modified_at", "batch_id")).alias("v")
-    ).select(F.col("path").alias("_p"), F.col("v.modified_at").alias("_m"),
-             F.col("v.batch_id").alias("_b"))
-    runs = _read_store(spark, _store(store, "file_runs"), FILE_RUN_SCHEMA)
-    return runs.join(newest, (runs.path == newest._p) & (runs.modified_at == newest._m)
-                     & (runs.batch_id == newest._b), "left_semi") \
-        .select("path", "run_no", *RUN_V2_COLUMNS)
+    return _newest_file_runs(spark, store).select("path", "run_no", *RUN_V2_COLUMNS)
+
+
+def compact_file_sessions(spark: SparkSession, store: str, compacted: str) -> None:
+    """Copy the per-file sessions table to a new store, without rows that newer deliveries replaced.
+
+    Rows keep their batch numbers, so later batches can go on in the new store.
+    The old one is left as it is.
+    """
+    for name, rows in (("file_runs", _newest_file_runs(spark, store)), ("file_versions", _newest_versions(spark, store))):
+        rows.write.partitionBy("batch_id").parquet(_store(compacted, name))

@@ -6,7 +6,11 @@ The log files, weather lines and places are made up for the test.
 import os
 import tempfile
 
+from compare import normalized, spark_rows
+from powertrail.operators.runs import rejected_lines, runs_v1, runs_v2
 from powertrail.plans import jobs
+from powertrail.plans.logs import quarantine_of, run_ends_and_rejects_of, runs_v1_of, runs_v2_of
+from powertrail.sources.tables import log_files_table
 from test_fixtures import F1_7, F1_8, F2_9, WEATHER
 
 
@@ -95,3 +99,12 @@ def test_commas_in_file_names_and_rejected_lines(spark):
     assert len(read_folder(f"{root}/s")) == 4
     assert sum("2015-12-01,10:00:00,18,70,E,2,sun" in line for line in read_folder(f"{root}/e")) == 1
     assert [r.reason for r in spark.read.parquet(f"{root}/q/log_lines").collect()] == ["short_reading"]
+
+
+def test_rejects_and_runs_come_from_one_parse(spark, sf001, odd):
+    for folder in (sf001, odd):
+        files = log_files_table(spark, folder)
+        both = run_ends_and_rejects_of(files)
+        assert both._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+        for got, alone in ((rejected_lines(both), quarantine_of(files)), (runs_v2(both), runs_v2_of(files)), (runs_v1(both), runs_v1_of(files))):
+            assert normalized(spark_rows(got)) == normalized(spark_rows(alone))

@@ -77,6 +77,34 @@ def test_upsert_replaces_a_path_and_is_idempotent(spark):
     got = S.current_file_sessions(spark, root)
     assert sorted(r.session_id for r in got.where("path = 'a/7.csv'").collect()) == ["7-1"]
     assert got.where("path = 'a/9.csv'").count() == 3
+    S.compact_file_sessions(spark, root, f"{root}/compacted")
+    assert rows(S.current_file_sessions(spark, f"{root}/compacted")) == rows(got)
+    assert spark.read.parquet(f"{root}/compacted/file_runs").count() == got.count() < spark.read.parquet(f"{root}/file_runs").count()
+
+
+def test_tally_folders_cover_every_batch_once():
+    held = {}
+    for batch in range(70):
+        parts = S._tally_parts(batch)
+        merged = [b for b in S._tally_parts(batch - 1) if b not in parts]
+        held[batch] = [batch] + [b for part in merged for b in held[part]]
+        assert sorted(b for part in parts for b in held[part]) == list(range(batch + 1))
+        assert len(parts) <= 7
+
+
+def test_stores_grow_with_changes_only(spark):
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    run = "/,1,poweron,a,b,c,d,e,2015-12-01 08:00\n" * 2 + "/,2,poweroff\n"
+    for i in range(6):
+        write(f"{root}/logs/{i}.csv", f"id:D{i},中国广东深圳\n{run}id:HOT,中国广东深圳\n{run}")
+    S.start_sessions_stream(S.log_file_stream(spark, f"{root}/logs", files_per_batch=1), f"{root}/store", f"{root}/ckpt",
+                            trigger_once=True).awaitTermination()
+    tally = {r.device_id: r.n_long_runs for r in S.current_device_tally(spark, f"{root}/store").collect()}
+    assert tally == {"HOT": 6, **{f"D{i}": 1 for i in range(6)}}
+    assert S.current_sessions(spark, f"{root}/store").count() == 6
+    # The tally folders cover 1, 2, 1, 4, 1 and 2 batches; each also has the hot device.
+    assert spark.read.parquet(f"{root}/store/tally").count() == 11 + 6
+    assert spark.read.parquet(f"{root}/store/waiting").where("device_id = 'HOT'").count() == 3
 
 
 def test_damaged_store_is_an_error_and_a_missing_one_is_empty(spark):
