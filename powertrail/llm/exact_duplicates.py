@@ -26,9 +26,10 @@ def exact_duplicates(docs: DataFrame, all_digests: bool = False) -> DataFrame:
     Of a group, the row with the longest original text stays, then the one with
     the smallest doc_id (NULL first). Returns one row per row: `doc_id`,
     `content` (xxhash64 of the original text), `keep_id` (the doc_id that
-    stays), `group_size` in rows, `kept`, and `text_sha256` of the text without white space, which is NULL where an
-    earlier step already told the text apart, unless `all_digests`. Rows that
-    repeat under the doc_id that stays are all marked as kept.
+    stays), `group_size` in rows, `kept`, and `text_sha256` of the text without
+    white space, which is NULL where an earlier step already told the text
+    apart, unless `all_digests`. Rows that repeat under the doc_id that stays
+    are all marked as kept.
     """
     measured = docs.select("doc_id", "text", _bare("text").alias("_bare")).select(
         "doc_id", "text", F.octet_length("_bare").alias("size"), F.xxhash64(F.substring("_bare", 1, PREFIX_CHARS)).alias("start"))
@@ -40,10 +41,11 @@ def exact_duplicates(docs: DataFrame, all_digests: bool = False) -> DataFrame:
     rows = stable(measured.join(same_start, ["size", "start"], "left").select(
         "doc_id", F.xxhash64("text").alias("content"), F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"), F.coalesce("open", F.lit(False)).alias("open"),
         (whole if all_digests else F.when(F.col("open"), whole)).alias("text_sha256")))
-    groups = (rows.where("open").groupBy("text_sha256")
-              .agg(F.min(F.struct(-F.col("n_chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
-              .where("group_size > 1").select("text_sha256", F.struct("best.doc_id").alias("keep"), "group_size"))
-    return (rows.join(groups, "text_sha256", "left")
+    # Stored first: an aggregate in the join's own stage would keep a very large group in one task.
+    groups = stable(rows.where("open").groupBy("text_sha256")
+                    .agg(F.min(F.struct(-F.col("n_chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
+                    .where("group_size > 1").select("text_sha256", F.struct("best.doc_id").alias("keep"), "group_size"))
+    return (rows.where("open").join(groups, "text_sha256", "left").unionByName(rows.where("not open"), allowMissingColumns=True)
             .select("doc_id", "content", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
                     F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"), "text_sha256")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))))
