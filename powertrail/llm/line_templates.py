@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from powertrail.llm.sizes import small_side
 from powertrail.operators.staging import stable
 
-#: First tokens that choose the leaf. A line with no more tokens than this is never boilerplate.
+#: First tokens that choose the leaf; all tokens of a shorter line.
 DEPTH = 3
 #: Different texts that a template must occur in.
 MIN_TEXTS = 10
@@ -39,7 +39,7 @@ def template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     text = F.col("text")
     tokens = F.split("line", " ")
     lines = (docs.select(F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-             .select("content", "line_no", tokens.alias("tokens")).where(F.size("tokens") > DEPTH)
+             .where("line <> ''").select("content", "line_no", tokens.alias("tokens"))
              .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, DEPTH), _masked))))
     leaves = stable(_recurring(lines, min_texts))
     open_ = stable(lines.join(small_side(leaves), "leaf", "left_semi").dropDuplicates(["content", "line_no"])
@@ -66,7 +66,8 @@ def without_template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataF
     Copies of one text count once, so copying a document makes none of its
     lines boilerplate. Returns one row per row: `doc_id`, `n_lines`,
     `n_dropped`, and `text` without the dropped lines, everything else
-    unchanged. NULL stays NULL with no lines. Repeated rows are treated alike.
+    unchanged. Empty lines separate paragraphs and always stay. NULL stays NULL
+    with no lines. Repeated rows are treated alike.
     """
     docs = docs.select("doc_id", "text")
     dropped = template_lines(docs, min_texts).groupBy("content").agg(F.collect_set("line_no").alias("dropped"))

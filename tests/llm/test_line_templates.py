@@ -13,8 +13,13 @@ def test_recurring_templates_go_whatever_their_fields_hold(spark):
     # Made-up log lines and prose.
     docs = [(i, f"own words of text {chr(97 + i) * 3}\nuser u{i} logged in from host {chr(97 + i)}x\nshort line") for i in range(8)]
     got = kept(spark, docs)
-    assert all(got[i] == (3, 1, f"own words of text {chr(97 + i) * 3}\nshort line") or got[i][1] == 2 for i in range(8))
-    assert all("logged in" not in text for _, _, text in got.values())
+    assert all(got[i] == (3, 3, "") for i in range(8))
+
+
+def test_short_lines_recur_too(spark):
+    # Made-up texts.
+    docs = [(i, f"{chr(97 + i) * 3} alone\n\nAll rights reserved.\nEnd") for i in range(8)]
+    assert kept(spark, docs) == {i: (4, 2, f"{chr(97 + i) * 3} alone\n") for i in range(8)}
 
 
 def test_copies_of_one_text_count_once(spark):
