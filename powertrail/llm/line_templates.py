@@ -2,15 +2,17 @@
 
 The tree has a fixed depth: a line goes down by its number of tokens and then
 by its first tokens, in which anything with a digit counts as one variable. Lines
-that share a leaf are alike in length and beginning. The most frequent token at
-each place makes up the leaf's template, and lines that agree with most of it
-belong to the template, whatever their variable fields hold. Templates that
-recur across documents are boilerplate.
+that share a leaf are alike in length and beginning. Every line is a possible
+template, and the lines of its leaf that agree with most of it belong to it,
+whatever their variable fields hold. Templates that recur across documents are
+boilerplate. The commonest lines of a leaf are tried first, and what belongs to
+them is taken out. Once they no longer recur, the lines left are compared with
+those that share a segment of tokens, so that no template is missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powertrail.llm.sizes import small_side
@@ -22,6 +24,8 @@ DEPTH = 3
 MIN_TEXTS = 10
 #: Share of a template's tokens that a line must have, each in its place.
 AGREEMENT = 0.7
+#: Lines of a leaf that are tried as templates at once.
+TRIED = 16
 
 
 def _masked(token: Column) -> Column:
@@ -34,6 +38,40 @@ def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
             .where(F.col("texts") >= min_texts).select("leaf"))
 
 
+def _agree() -> Column:
+    """Whether `tokens` has enough of the tokens of `template`, each in its place."""
+    same = F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)
+    return F.size(same) >= AGREEMENT * F.size("tokens")
+
+
+def _boilerplate(members: DataFrame, texts: DataFrame, min_texts: int) -> DataFrame:
+    """The forms that belong to a template with lines in `min_texts` texts, from its members (template_form, form)."""
+    recurring = (members.join(texts, "form").select("template_form", "content").distinct()
+                 .groupBy("template_form").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts).select("template_form"))
+    return members.join(recurring, "template_form", "left_semi").select("form").distinct()
+
+
+def _sharing_segments(forms: DataFrame, min_texts: int) -> DataFrame:
+    """The members (template_form, form) of all templates that can recur.
+
+    Tokens behind the first ones are cut into one segment more than a member
+    may have other tokens, so each member has a segment in common with its template.
+    """
+    others = F.size("tokens") - F.ceil(AGREEMENT * F.size("tokens")).cast("int")
+    behind = F.greatest(F.size("tokens") - DEPTH, F.lit(0))
+    start = lambda i: F.floor(i.cast("bigint") * behind / (others + 1)).cast("int")
+    segment = lambda i: F.xxhash64("leaf", i, F.slice("tokens", DEPTH + 1 + start(i), start(i + 1) - start(i)))
+    segments = stable(forms.select("form", "texts", F.explode(F.transform(F.sequence(F.lit(0), others), segment)).alias("segment")))
+    shared = segments.groupBy("segment").agg(F.sum("texts").alias("all"), F.count("*").alias("forms")).where("forms > 1").select("segment", "all")
+    able = (segments.join(shared, "segment").groupBy("form").agg((F.max("texts") + F.sum(F.col("all") - F.col("texts"))).alias("most"))
+            .where(F.col("most") >= min_texts).select("form"))
+    templates = segments.join(able, "form", "left_semi").select("segment", F.col("form").alias("template_form"))
+    met = templates.join(segments, "segment").select("template_form", "form").distinct()
+    return (met.join(forms.select("form", "tokens"), "form")
+            .join(forms.select(F.col("form").alias("template_form"), F.col("tokens").alias("template")), "template_form")
+            .where(_agree()).select("template_form", "form"))
+
+
 def template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """The boilerplate lines of the documents' texts: (content, line_no), content being xxhash64 of the text."""
     text = F.col("text")
@@ -42,22 +80,30 @@ def template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
              .where("line <> ''").select("content", "line_no", tokens.alias("tokens"))
              .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, DEPTH), _masked))))
     leaves = stable(_recurring(lines, min_texts))
-    open_ = stable(lines.join(small_side(leaves), "leaf", "left_semi").dropDuplicates(["content", "line_no"])
-                   .withColumn("tokens", F.transform("tokens", _masked)))
-    found = open_.select("content", "line_no").limit(0)
+    # Lines that differ in variables only have one form.
+    lines = stable(lines.join(small_side(leaves), "leaf", "left_semi").dropDuplicates(["content", "line_no"])
+                   .withColumn("tokens", F.transform("tokens", _masked)).withColumn("form", F.xxhash64("tokens")))
+    texts = lines.select("form", "content").distinct()
+    forms = stable(lines.groupBy("leaf", "form").agg(F.first("tokens").alias("tokens"))
+                   .join(texts.groupBy("form").agg(F.count("*").alias("texts")), "form"))
+    # As many texts of a form as show that it recurs.
+    texts = stable(texts.withColumn("n", F.row_number().over(Window.partitionBy("form").orderBy("content")))
+                   .where(F.col("n") <= min_texts).drop("n"))
+    found, left, open_ = forms.select("form").limit(0), forms.limit(0), forms
     while not open_.isEmpty():
-        # Each round takes the commonest template of every leaf; a leaf without one is done.
-        places = open_.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
-        templates = (places.groupBy("leaf", "place").agg(F.max(F.struct("count", "token")).alias("top"))
-                     .groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", "top.token"))).alias("template"))
-                     .select("leaf", F.col("template.token").alias("template")))
-        agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
-        compared = stable(open_.join(templates, "leaf").withColumn("member", agreeing >= AGREEMENT * F.size("tokens")).drop("template"))
-        recurring = stable(_recurring(compared.where("member"), min_texts))
-        kept = compared.join(small_side(recurring), "leaf", "left_semi")
-        found = found.union(kept.where("member").select("content", "line_no"))
-        open_ = stable(kept.where("not member").drop("member"))
-    return found
+        commonest = Window.partitionBy("leaf").orderBy(F.desc("texts"), "form")
+        tried = (open_.select("leaf", "form", "texts").withColumn("n", F.row_number().over(commonest)).where(F.col("n") <= TRIED)
+                 .select("form").join(open_, "form").select("leaf", F.col("form").alias("template_form"), F.col("tokens").alias("template")))
+        members = stable(open_.join(tried, "leaf").where(_agree()).select("template_form", "form"))
+        taken = stable(_boilerplate(members, texts, min_texts))
+        found = found.union(taken)
+        marked = open_.join(taken.withColumn("taken", F.lit(True)), "form", "left")
+        fruitful = small_side(stable(marked.where("taken").select("leaf").distinct()))
+        left = left.union(open_.join(fruitful, "leaf", "left_anti").select(*forms.columns))
+        open_ = stable(marked.where("taken is null").join(fruitful, "leaf", "left_semi").select(*forms.columns))
+    left = stable(left)
+    found = found.union(_boilerplate(stable(_sharing_segments(left, min_texts)), texts, min_texts))
+    return lines.join(small_side(stable(found)), "form", "left_semi").select("content", "line_no")
 
 
 def without_template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:

@@ -22,6 +22,20 @@ def test_short_lines_recur_too(spark):
     assert kept(spark, docs) == {i: (4, 2, f"{chr(97 + i) * 3} alone\n") for i in range(8)}
 
 
+def test_templates_of_one_leaf_do_not_hide_each_other(spark):
+    # Made-up lines: three fixed ones with the same beginning, and more lines than are tried at once before a group of similar ones.
+    fixed = [f"see also the {' '.join('xyz'[(i + k) % 3] * 3 for k in range(7))}" for i in range(3)]
+    docs = [(i, f"{chr(97 + i // 3)}{chr(97 + i % 3)} alone\n{fixed[i % 3]}") for i in range(36)]
+    assert all(n == 1 for _, n, _ in kept(spark, docs, 10).values())
+
+    letters = "abcdefghijklmnopqrst"
+    single = [f"at the end {' '.join(c + x for x in 'abcdefg')}" for c in letters]
+    similar = [f"at the end one two three four five six {c}" for c in letters[:6]]
+    docs = [(2 * i + k, f"{x}\n{c * (k + 5)}") for i, (c, x) in enumerate(zip(letters, single, strict=True)) for k in range(2)]
+    docs += [(100 + i, x) for i, x in enumerate(similar)]
+    assert {i for i, (_, n, _) in kept(spark, docs).items() if n} == set(range(100, 106))
+
+
 def test_copies_of_one_text_count_once(spark):
     docs = [(i, "one line that is only copied\n\nanother line that is copied too") for i in range(9)]
     assert all(got == (3, 0, docs[0][1]) for got in kept(spark, docs).values())
