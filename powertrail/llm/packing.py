@@ -13,9 +13,13 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from powertrail.llm.components import components
+from powertrail.llm.near_duplicates import near_duplicates
+from powertrail.operators.staging import stable
+
 #: Tokens in a sequence. Byte-level models read one token per byte.
 CAPACITY = 8192
 #: Documents that are packed together, on average. More would hardly fill the sequences better.
@@ -98,12 +102,38 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
             .select("doc_id", "start", "n_tokens", (F.col("group") * (1 << 32) + F.col("bin")).alias("sequence_id"), "place"))
 
 
+def _n_tokens() -> Column:
+    """Tokens of `text` for a byte-level model: one per byte and one that ends the text."""
+    return (F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("n_tokens")
+
+
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Pack whole documents (doc_id, text, source) for a byte-level model: a token per byte and one that ends the text."""
-    text = F.coalesce("text", F.lit(""))
-    return packed(docs.select("doc_id", (F.octet_length(text) + 1).alias("n_tokens"), "source", F.xxhash64(text).alias("cluster")))
+    """Pack whole documents (doc_id, text, source) of which no two are near copies. Equal texts don't share a sequence."""
+    return packed(docs.select("doc_id", _n_tokens(), "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster")))
+
+
+def copy_clusters(docs: DataFrame) -> DataFrame:
+    """The cluster of each text: (content, cluster), content being xxhash64 of the text.
+
+    Near copies share a cluster, and so do texts that are equal but for white space.
+    """
+    bare = F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", "")
+    classes = stable(near_duplicates(docs.select(F.xxhash64(bare).alias("doc_id"), "text"))
+                     .select(F.col("doc_id").alias("bare"), "content", "class_id").distinct())
+    # White space within words makes other words of them, so texts that differ in it only can be of several classes.
+    several = classes.groupBy("bare").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).where("a < last")
+    labels = components(stable(classes.join(several, "bare").where("class_id > a").select("a", F.col("class_id").alias("b")).distinct()))
+    return (classes.join(labels, classes.class_id == labels.node, "left")
+            .select("content", F.coalesce("label", "class_id").alias("cluster")))
+
+
+def packed_with_copies(docs: DataFrame) -> DataFrame:
+    """Pack whole documents (doc_id, text, source). Copies and near copies don't share a sequence."""
+    sized = docs.select("doc_id", _n_tokens(), "source", F.xxhash64("text").alias("content"))
+    # Stored first, so that adaptive execution can split the join at a text with very many copies.
+    return packed(stable(sized.join(stable(copy_clusters(docs)), "content")))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequences of the whole documents table."""
-    return packed_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return packed_with_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))

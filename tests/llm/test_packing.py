@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from powertrail.llm.packing import best_fit, packed
+from powertrail.llm.packing import best_fit, packed, packed_with_copies
 
 DOCS = "doc_id bigint, n_tokens bigint, source string, cluster bigint, bin string"
 
@@ -44,5 +44,18 @@ def test_a_crowded_source_shares_its_bins():
     assert len({own for own, _ in best_fit(sizes, conflicts, 100, [False] * 10 + [True] * 10)}) == 10
 
 
+def test_near_copies_and_other_white_space_do_not_share_a_sequence(spark):
+    # Made-up texts: near copies, one of them without an id, and copies that differ in white space.
+    body = " ".join(f"word{i}" for i in range(90))
+    docs = [(1, body, "a"), (2, body + " end", "b"), (None, body + " fin", "c"), (4, "one two", "d"), (5, "on e two", "e"), (6, "onetwo", "f"),
+            (7, None, "g"), (8, " ", "h")]
+    got = packed_with_copies(spark.createDataFrame(docs, "doc_id bigint, text string, source string")).collect()
+    of = {r.doc_id: r.sequence_id for r in got}
+    assert len(got) == len(of) == len(docs)
+    assert all(len({of[i] for i in copies}) == len(copies) for copies in ((1, 2, None), (4, 5, 6), (7, 8)))
+    assert len(set(of.values())) == 3
+
+
 def test_empty_table(spark):
     assert packed(spark.createDataFrame([], DOCS)).count() == 0
+    assert packed_with_copies(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
