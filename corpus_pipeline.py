@@ -43,29 +43,36 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The documents that are not marked as another's duplicate.
 
-    An id may stand for several texts, so the decision on a text counts for
-    that text only. Rows without an id always stay.
+    An id may stand for several texts, and rows may have none, so the decision
+    on a text counts for that text under that id, or under no id, only.
     """
-    dropped = small_side(decided.where("not kept").select("doc_id", "content").distinct())
-    return (docs.withColumn(_CONTENT, F.xxhash64("text"))
-            .join(dropped.withColumnRenamed("content", _CONTENT), ["doc_id", _CONTENT], "left_anti").select(*_columns(docs)))
+    dropped = small_side(decided.where("not kept").select(F.col("doc_id").alias("_id"), F.col("content").alias("_of")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col(_CONTENT) == F.col("_of"))
+    return docs.withColumn(_CONTENT, F.xxhash64("text")).join(dropped, same, "left_anti").select(*_columns(docs))
 
 
 def no_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of those whose texts are equal but for white space; of repeated rows, one."""
     decided = exact_duplicates(docs)
-    repeated = small_side(stable(decided.where("kept and group_size > 1 and doc_id is not null").groupBy("doc_id")
-                                 .agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")))
+    repeated = small_side(stable(decided.where("kept and group_size > 1").groupBy(F.col("doc_id").alias("_id"))
+                                 .agg(F.count("*").alias("rows")).where("rows > 1").select("_id")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
     left = _without(docs, decided)
-    once = (left.join(repeated, "doc_id", "left_semi").select(*_columns(docs))
+    once = (left.join(repeated, same, "left_semi").select(*_columns(docs))
             .withColumn(_CONTENT, F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", ""))
             .dropDuplicates(["doc_id", _CONTENT]).drop(_CONTENT))
-    return left.join(repeated, "doc_id", "left_anti").select(*_columns(docs)).union(once)
+    return left.join(repeated, same, "left_anti").select(*_columns(docs)).union(once)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    return _without(docs, near_duplicates(docs))
+    """Keep one document of each class of near duplicates: the one with the smallest doc_id, if any has one."""
+    # Texts are told apart by their hash, as ids may be shared or missing.
+    classes = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
+    members = stable(docs.select("doc_id", F.xxhash64("text").alias("content")).distinct()
+                     .join(stable(classes.where("class_size > 1").select("content", "class_id").distinct()), "content"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
+    best = stable(members.groupBy("class_id").agg(F.min(order).alias("best")))
+    return _without(docs, members.join(best, "class_id").withColumn("kept", order == F.col("best")))
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -40,6 +40,17 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tables):
     assert ids(corpus_pipeline.no_benchmark_text(spark, docs, tables)) == [2, 3]
 
 
+def test_copies_without_an_id_or_under_one_id_go_too(spark, tables):
+    docs = made_up(spark, (None, "a b"), (None, "ab"), (3, "a b"), (None, "other"), (None, "c"), (None, "c"))
+    left = corpus_pipeline.no_exact_copies(spark, docs, tables).collect()
+    assert sorted(r.text.replace(" ", "") for r in left) == ["ab", "c", "other"]
+
+    other = " ".join(reversed(BODY.split()))
+    docs = made_up(spark, (None, BODY), (7, BODY + " fin"), (7, BODY + " le fin"), (None, other), (None, other + " fin"), (None, "nothing alike"))
+    left = corpus_pipeline.no_near_copies(spark, docs, tables).collect()
+    assert len(left) == 3 and sum(r.doc_id == 7 for r in left) == 1
+
+
 @pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES])
 def test_empty_table(spark, tables, stage):
     assert stage(spark, made_up(spark, (1, "a")).where("false"), tables).count() == 0
