@@ -5,21 +5,20 @@ names the device for the readings below it, up to the next header. A reading
 line is `/,<seq>,<state>,<a1>,..,<a5>,<time>`. The first empty line ends the
 usable part of a file.
 
-Line splitting happens inside each file's row (no shuffle). The steps that need
-line order within a file (which header is in force, where runs start) use
-windows partitioned by `path`; `clustered_by_file` hash-partitions the file
-rows once so every later window and per-run aggregate reuses that layout.
+All of this happens inside each file's row, the steps that need line order too
+(which header is in force, where runs start), so the text of large tables is never
+shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powertrail.functions.text import (
     ACTIVE_STATE, device_id_of, field, file_id_of, province_city, strip_one_cr_sql,
 )
-from powertrail.operators.pinning import pinned
+from powertrail.operators.pinning import pinned, unnested
 
 READING_MARK = "/"
 
@@ -29,22 +28,13 @@ HEADER_WITHOUT_ADDRESS = "header_without_address"
 ATTRS = ["attr1", "attr2", "attr3", "attr4", "attr5"]
 
 
-def clustered_by_file(files: DataFrame) -> DataFrame:
-    """Hash-partition file rows by path, before lines are split out.
-
-    Shuffling the whole-file rows moves each file's text once, as one row;
-    the exploded lines then inherit the partitioning, so the per-file windows
-    and aggregates downstream need no further exchange.
-    """
-    return files.repartition("path")
-
-
 def with_usable_array(files: DataFrame, *keep: str) -> DataFrame:
     """`keep` columns and `_lines`, the usable lines of each file's text (see `usable_lines`).
 
     The text is split in a step of its own, so that it is split only once.
     """
-    pieces = F.expr(f"transform(split(content, '\\n', -1), x -> {strip_one_cr_sql('x')})")
+    # Most files have no carriage return, so most lines need no second look.
+    pieces = F.expr(f"if(contains(content, char(13)), transform(split(content, '\\n', -1), x -> {strip_one_cr_sql('x')}), split(content, '\\n', -1))")
     split = pinned(files.select(*keep, pieces.alias("_pieces")), pass_through=keep)
     first_empty = F.array_position("_pieces", F.lit(""))
     return split.select(*keep, F.when(first_empty > 0, F.slice("_pieces", F.lit(1), first_empty - 1))
@@ -87,12 +77,12 @@ def classify_lines(lines: DataFrame, active_state: str = ACTIVE_STATE) -> DataFr
     ).withColumn("rejected", F.coalesce(short, F.lit(False))), pass_through=("path",))
 
 
-def header_columns() -> list:
-    """Columns describing a header line (on classified lines)."""
-    province, city = province_city(field("fields", 1))
+def header_columns(fields: str = "fields") -> list:
+    """Columns describing a header line, from its split fields."""
+    province, city = province_city(field(fields, 1))
     return [
-        device_id_of(field("fields", 0)).alias("device_id"),
-        field("fields", 1).alias("address"),
+        device_id_of(field(fields, 0)).alias("device_id"),
+        field(fields, 1).alias("address"),
         province.alias("province"),
         city.alias("city"),
     ]
@@ -121,33 +111,65 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
         .select("path", "line_no", "line", F.col("reject_reason").alias("reason"))
 
 
-def by_file_in_line_order() -> Window:
-    return Window.partitionBy("path").orderBy("line_no")
+# Codes of usable lines.
+REJECTED, HEADER, OFF, ON = range(4)
+
+
+def _code(line: Column, active_state: str) -> Column:
+    """What a line is: a rejected reading, a header, an off reading or an on reading."""
+    active = rf"^/,[^,]*,\Q{active_state}\E"
+    return (F.when(line.rlike(active + "(?:,[^,]*){5},"), ON)
+            .when(~(F.startswith(line, F.lit("/,")) | (line == "/")), HEADER)
+            .when(F.contains(line, F.lit(active_state)) & line.rlike(active + r"(,|\z)"), REJECTED)
+            .when(F.locate(",", line, 3) > 0, OFF).otherwise(REJECTED))
+
 
+def _positions(array: str, condition: str) -> Column:
+    """0-based places of the elements x (at i) of an array that meet a condition."""
+    return F.expr(f"filter(transform({array}, (x, i) -> if({condition}, i, NULL)), i -> i IS NOT NULL)")
 
-def running(w: Window) -> Window:
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """Deal the files of a small table over all cores; a table with at least a partition per core stays where it is."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "path")
+
+
+def coded_files(files: DataFrame, active_state: str = ACTIVE_STATE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The coded lines of each log file (path, content), a row per file: see `coded_lines`."""
+    return coded_lines(with_usable_array(_on_all_cores(files.select("path", "content", *keep)), "path", *keep), active_state)
+
+
+def coded_lines(blocks: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
+    """Add to rows with `_lines` the codes `_k`, the places `_h` of headers, and the readings `_r`.
+
+    `_r` has each kept reading's place i, code k and the place h of the header
+    above it (-1: none).
+    """
+    keep = tuple(c for c in blocks.columns if c != "_lines")
+    coded = pinned(blocks.withColumn("_k", F.transform("_lines", lambda x: _code(x, active_state))), keep)
+    heads = pinned(coded.withColumn("_h", _positions("_k", f"x = {HEADER}")), keep)
+    # The readings below each header in turn, so that none has to look for its own.
+    return pinned(heads.withColumn("_r", F.expr(f"""flatten(transform(concat(array(-1), _h), (h, j) -> filter(
+        transform(slice(_k, h + 2, coalesce(get(_h, j), size(_k)) - h - 1), (k, i) -> named_struct('i', h + 1 + i, 'k', k, 'h', h)),
+        r -> r.k > {HEADER})))""")), keep)
 
 
-def readings_with_header(classified: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
+def readings_with_header(files: DataFrame, active_state: str = ACTIVE_STATE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every usable, non-rejected reading with the header in force above it.
 
-    The header is carried down as one struct so that a header without a usable
-    address clears the previous device's province and city. Readings above the
-    first header get NULL identity. Columns: path, file_id, line_no, device_id,
-    province, city, state, is_on, attr1-attr5, event_time, line, header_line
-    (line number of the header in force; NULL above the first header).
+    A header without a usable address clears the previous device's province
+    and city. Readings above the first header get NULL identity. Columns: path,
+    file_id, line_no, device_id, province, city, state, is_on, attr1-attr5,
+    event_time, header_line (line number of the header in force; NULL above the
+    first header), repeated (the line right before is equal), and those of
+    `keep`. Everything happens inside each file's row.
     """
-    w = running(by_file_in_line_order())
-    header = F.when(~F.col("is_reading"),
-                    F.struct(*header_columns(), F.col("line_no").alias("header_line")))
-    kept = classified.where(~F.col("rejected"))
-    marked = kept.withColumn("_hdr", F.last(header, ignorenulls=True).over(w))
-    return marked.where(F.col("is_reading")).select(
-        "path", file_id_of("path").alias("file_id"), "line_no",
-        F.col("_hdr.device_id").alias("device_id"),
-        F.col("_hdr.province").alias("province"),
-        F.col("_hdr.city").alias("city"),
-        *reading_columns(active_state), "line",
-        F.col("_hdr.header_line").alias("header_line"),
-    )
+    rows = unnested(coded_files(files, active_state, keep), F.expr("""transform(_r, r -> named_struct(
+        'line_no', r.i + 1L, 'line', get(_lines, r.i), 'header', get(_lines, r.h), 'header_line', if(r.h < 0, NULL, r.h + 1L),
+        'repeated', coalesce(get(_lines, r.i) = get(_lines, r.i - 1), false)))"""), "path", *keep)
+    parts = pinned(rows.select("path", *keep, "line_no", "header_line", "repeated", F.split("line", ",", -1).alias("fields"),
+                               F.split("header", ",", -1).alias("_header")), ("path", *keep))
+    device, _, province, city = header_columns("_header")
+    return parts.select("path", file_id_of("path").alias("file_id"), "line_no", device, province, city,
+                        *reading_columns(active_state), "header_line", "repeated", *keep)

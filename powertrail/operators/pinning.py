@@ -10,7 +10,7 @@ the results stay above it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,13 @@ def pinned(df: DataFrame, pass_through: tuple[str, ...] = ()) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in pass_through]
     return df.select(*pass_through, F.inline(F.array(F.struct(*rest)))).select(*df.columns)
+
+
+def unnested(df: DataFrame, structs: Column, *keep: str) -> DataFrame:
+    """A row per element of an array of structs, with the columns of `keep`; the array is computed once.
+
+    For a plain `inline`, Catalyst first tests whether the array is empty, and
+    so computes it twice.
+    """
+    return (df.select(*keep, F.posexplode_outer(structs).alias("_place", "_element"))
+            .where("_place is not null").select(*keep, "_element.*"))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, rejected_lines, runs_v1, runs_v2
+from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, parsed_runs, rejected_lines, runs_v1, runs_v2
 from powertrail.operators.staging import stable
-from powertrail.plans.logs import run_ends_and_rejects_of
 from powertrail.plans.sessions import preview_of
 from powertrail.plans.weather import (
     ENRICHED_COLUMNS, enrich_of, parseable_sessions_of, unparseable_sessions_of,
@@ -27,9 +26,9 @@ from powertrail.sources.delimited import write_delimited
 from powertrail.sources.tables import log_folder, text_lines
 
 
-def _run_ends(spark: SparkSession, log_dir: str, quarantine: str) -> DataFrame:
-    """The run ends of a log folder; its rejected lines are written, from the same parse."""
-    parsed = stable(run_ends_and_rejects_of(log_folder(spark, log_dir)))
+def _runs(spark: SparkSession, log_dir: str, quarantine: str) -> DataFrame:
+    """The parsed runs of a log folder; its rejected lines are written, from the same parse."""
+    parsed = stable(parsed_runs(log_folder(spark, log_dir)))
     rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
     return parsed
 
@@ -41,7 +40,7 @@ def run_sessions_v1(spark: SparkSession, log_dir: str, quarantine: str, output:
     With `output`, the sessions are written first and the preview reads them
     back, so the per-file stage runs once.
     """
-    runs = runs_v1(_run_ends(spark, log_dir, quarantine))
+    runs = runs_v1(_runs(spark, log_dir, quarantine))
     sessions = keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V1_COLUMNS)
     if output:
         write_delimited(sessions, output, RUN_V1_COLUMNS)
@@ -61,7 +60,7 @@ def _first_rules_rows(lines: DataFrame) -> DataFrame:
 def run_sessions_v2(spark: SparkSession, log_dir: str, output: str, quarantine: str,
                     min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS) -> None:
     """Second-rules sessions of a log folder, written as delimited text."""
-    runs = runs_v2(_run_ends(spark, log_dir, quarantine))
+    runs = runs_v2(_runs(spark, log_dir, quarantine))
     write_delimited(keep_active_devices(runs, min_readings, min_sessions), output, RUN_V2_COLUMNS)
 
 
@@ -85,7 +84,7 @@ def run_logs_to_weather(spark: SparkSession, log_dir: str, weather_file: str, se
     read back from the delimited text, where a comma in a file's name would
     shift the fields.
     """
-    runs = runs_v2(_run_ends(spark, log_dir, f"{quarantine}/log_lines"))
+    runs = runs_v2(_runs(spark, log_dir, f"{quarantine}/log_lines"))
     sessions = stable(keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS))
     write_delimited(sessions, sessions_out, RUN_V2_COLUMNS)
     unparseable_sessions_of(sessions).write.mode("overwrite").parquet(f"{quarantine}/session_starts")

@@ -25,7 +25,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per exact state text, with whether the on rule catches it."""
-    c = classified_of(log_files_table(spark, tables_dir), clustered=False)
+    c = classified_of(log_files_table(spark, tables_dir))
     r = c.where(F.col("is_reading") & ~F.col("rejected")).select("path", *L.reading_columns())
     return r.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -36,7 +36,7 @@ def state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings timed before the previous timed reading of the same header block."""
-    r = L.readings_with_header(classified_of(log_files_table(spark, tables_dir)))
+    r = L.readings_with_header(log_files_table(spark, tables_dir))
     r = r.withColumn("event_ts", parse_minute("event_time"))
     block = Window.partitionBy("path", "header_line").orderBy("line_no") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +55,7 @@ def device_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_readings, first_ts, last_ts, max_gap_minutes (NULL when the day has no
     earlier reading in the same block). The window works inside each file.
     """
-    r = L.readings_with_header(classified_of(log_files_table(spark, tables_dir)))
+    r = L.readings_with_header(log_files_table(spark, tables_dir))
     r = r.withColumn("event_ts", parse_minute("event_time")).where(F.col("event_ts").isNotNull())
     block = Window.partitionBy("path", "header_line").orderBy("event_ts", "line_no")
     r = r.withColumn("_gap", minutes_between(F.lag("event_ts").over(block), F.col("event_ts")))
@@ -152,7 +152,7 @@ def retried_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct header address with its province/city split and usage."""
-    c = classified_of(log_files_table(spark, tables_dir), clustered=False)
+    c = classified_of(log_files_table(spark, tables_dir))
     h = L.device_headers(c)
     agg = h.groupBy("address").agg(F.count(F.lit(1)).alias("n_headers"),
                                    F.countDistinct("device_id").alias("n_devices"))
@@ -179,14 +179,10 @@ def device_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_file_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per header device: files and headers carrying it, readings under its headers."""
     files = log_files_table(spark, tables_dir)
-    c = classified_of(files).where(~F.col("rejected"))
-    # Each line with the header in force, which on a header line is the line itself.
-    device = F.last(F.when(~F.col("is_reading"), F.struct(*L.header_columns())), ignorenulls=True)
-    lines = c.select("path", "is_reading", L.field("fields", 2).alias("state"),
-                     device.over(L.running(L.by_file_in_line_order())).alias("header")).where("header is not null")
-    per_file = lines.groupBy("path", F.col("header.device_id").alias("device_id")).agg(
-        F.count_if(~F.col("is_reading")).alias("headers"), F.count_if("is_reading").alias("readings"),
-        F.count_if(F.col("is_reading") & (F.col("state") == ACTIVE_STATE)).alias("on"))
+    headers = L.device_headers(classified_of(files)).select("path", "device_id", F.lit(None).cast("boolean").alias("is_on"))
+    readings = L.readings_with_header(files).where("header_line is not null").select("path", "device_id", "is_on")
+    per_file = headers.union(readings).groupBy("path", "device_id").agg(
+        F.count_if(F.col("is_on").isNull()).alias("headers"), F.count("is_on").alias("readings"), F.count_if("is_on").alias("on"))
     return per_file.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("headers").alias("n_headers"),
         F.sum("readings").alias("n_readings"), F.sum("on").alias("n_on"))

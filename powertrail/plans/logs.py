@@ -23,45 +23,22 @@ def lines_of(files: DataFrame) -> DataFrame:
     return L.usable_lines(files)
 
 
-def classified_of(files: DataFrame, clustered: bool = True,
-                  active_state: str = ACTIVE_STATE) -> DataFrame:
-    """Classified usable lines; clustered by file when windows follow."""
-    src = L.clustered_by_file(files.select("path", "content")) if clustered \
-        else files.select("path", "content")
-    return L.classify_lines(L.usable_lines(src), active_state)
-
-
-def classified_of_lines(lines: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
-    """Classified lines from a table of already numbered lines.
-
-    `lines` holds (path, line_no, line) for the usable part of each file, for
-    producers that emit lines rather than whole files. The rows are clustered
-    by path for the per-file windows.
-    """
-    return L.classify_lines(lines.select("path", "line_no", "line").repartition("path"), active_state)
-
-
-def marked_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
-    """Readings with run marks for both rule sets (see `operators.runs`)."""
-    return R.marked_readings(classified_of(files, active_state=active_state), active_state)
+def classified_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
+    """Classified usable lines."""
+    return L.classify_lines(L.usable_lines(files.select("path", "content")), active_state)
 
 
 def runs_v2_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
     """Emitted second-rules runs with path and run_no."""
-    return R.runs_v2(marked_of(files, active_state))
+    return R.runs_v2(R.parsed_runs(files, active_state))
 
 
 def runs_v1_of(files: DataFrame, active_state: str = ACTIVE_STATE) -> DataFrame:
-    return R.runs_v1(marked_of(files, active_state))
-
-
-def run_ends_and_rejects_of(files: DataFrame) -> DataFrame:
-    """Run ends and rejected lines from one parse of the files (see `operators.runs`)."""
-    return R.run_ends_and_rejects(classified_of(files))
+    return R.runs_v1(R.parsed_runs(files, active_state))
 
 
 def quarantine_of(files: DataFrame) -> DataFrame:
-    return L.quarantined_lines(classified_of(files, clustered=False))
+    return L.quarantined_lines(classified_of(files))
 
 
 # --------------------------------------------------------------------------
@@ -76,13 +53,13 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every header line parsed into device id, raw address, province and city."""
     files = log_files_table(spark, tables_dir)
-    return L.device_headers(classified_of(files, clustered=False))
+    return L.device_headers(classified_of(files))
 
 
 def parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable, non-rejected reading, typed, with its file id and header."""
     files = log_files_table(spark, tables_dir)
-    return L.readings_with_header(classified_of(files)).select(
+    return L.readings_with_header(files).select(
         "path", "file_id", "line_no", "device_id", "province", "city", "state", "is_on",
         *L.ATTRS, "event_time")
 
@@ -104,15 +81,14 @@ def runs_v1_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marked_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every on reading with its run number, start flag, emission flag and id."""
-    marked = marked_of(log_files_table(spark, tables_dir))
-    return R.on_readings_with_run_status(marked).select(
+    return R.on_readings(log_files_table(spark, tables_dir)).select(
         "path", "line_no", "file_id", "run_no", "is_start", "emitted",
         F.concat_ws("-", "file_id", F.col("run_no").cast("string")).alias("session_id"))
 
 
 def dropped_runs_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-rules runs that are never emitted, with the reason."""
-    runs = R.all_runs_v2(marked_of(log_files_table(spark, tables_dir)))
+    runs = R.all_runs_v2(R.parsed_runs(log_files_table(spark, tables_dir)))
     return runs.where(~F.col("emitted")).select(
         "path", "run_no", "device_id", "start_time", "n_readings",
         F.col("drop_reason").alias("reason"))

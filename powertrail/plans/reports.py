@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices, keep_keys_with_min_rows
 from powertrail.operators.logs import ATTRS
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2
-from powertrail.plans.logs import marked_of
+from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2, on_readings, parsed_runs, run_columns
 from powertrail.plans.sessions import SESSION_CTES, sessions_v2_of
 from powertrail.operators.staging import materialize
 from powertrail.sources.tables import log_files_table
@@ -118,7 +117,7 @@ def approx_top_cities(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> D
 
 def device_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: emitted runs, long runs, readings and the active flag."""
-    runs = all_runs_v2(marked_of(log_files_table(spark, tables_dir))).where("emitted")
+    runs = all_runs_v2(parsed_runs(log_files_table(spark, tables_dir))).where("emitted")
     return activity_of(runs)
 
 
@@ -140,7 +139,7 @@ def sessions_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the per-file windows run once.
     """
     files = log_files_table(spark, tables_dir)
-    every = materialize(all_runs_v2(marked_of(files)).select(
+    every = materialize(all_runs_v2(parsed_runs(files)).select(
         "path", "run_no", "device_id", "n_readings", "emitted"))
     long_run = F.col("emitted") & (F.col("n_readings") >= MIN_READINGS)
     per_file = every.groupBy("path").agg(
@@ -157,28 +156,13 @@ def sessions_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def v1_v2_session_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run tuples found a different number of times under the two rule sets.
 
-    One pass over the marked readings emits each run end once per rule set
-    that emits it; a single aggregate then counts both sides per tuple.
+    Both kinds of runs come from one parse of the files; a single aggregate
+    counts both sides per tuple.
     """
-    marked = marked_of(log_files_table(spark, tables_dir))
-
-    def tuple_of(first: str, tag: int):
-        return F.struct(
-            F.col(f"{first}.device_id").alias("device_id"),
-            F.col(f"{first}.province").alias("province"),
-            F.col(f"{first}.city").alias("city"),
-            *[F.col(f"{first}.{a}").alias(a) for a in ATTRS],
-            F.col(f"{first}.start_time").alias("start_time"),
-            F.col("event_time").alias("end_time"),
-            (F.col("rn") - F.col(f"{first}.rn") + 1).cast("bigint").alias("n_readings"),
-            F.lit(tag).alias("tag"))
-
-    closed = F.col("next_is_on") == F.lit(False)
-    v1 = F.when(F.col("is_run_end_v1") & closed, tuple_of("run_first_v1", 1))
-    v2 = F.when(F.col("is_run_end") & closed, tuple_of("run_first", 2))
-    both = marked.where((F.col("is_run_end_v1") | F.col("is_run_end")) & closed) \
-        .select(F.explode(F.array_compact(F.array(v1, v2))).alias("t")).select("t.*")
-    counts = both.groupBy(*RUN_V1_COLUMNS).agg(
+    parsed = parsed_runs(log_files_table(spark, tables_dir))
+    sides = F.array(F.struct(F.lit(1).alias("tag"), F.col("runs_v1").alias("runs")), F.struct(F.lit(2).alias("tag"), F.col("runs").alias("runs")))
+    both = parsed.select("path", F.inline(sides)).select("path", "tag", F.inline("runs")).where(~F.col("next_is_on"))
+    counts = run_columns(both).groupBy(*RUN_V1_COLUMNS).agg(
         F.count_if(F.col("tag") == 1).alias("n_v1"),
         F.count_if(F.col("tag") == 2).alias("n_v2"))
     return counts.where(F.col("n_v1") != F.col("n_v2"))
@@ -230,17 +214,17 @@ def session_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     def number(attr: str) -> Column:
         return F.when(F.col(attr).rlike(NUMBER_TEXT), F.col(attr).try_cast("double"))
 
-    emitted = F.max(F.col("is_run_end") & ~F.col("next_is_on"))
-    runs = marked_of(log_files_table(spark, tables_dir)).where("is_on").groupBy("path", "run_no").agg(
-        F.min("run_first.device_id").alias("device_id"),
+    readings = on_readings(log_files_table(spark, tables_dir)).where("emitted")
+    runs = readings.groupBy("path", "run_no").agg(
+        F.min("device_id").alias("device_id"),
         F.concat_ws("-", F.min("file_id"), F.col("run_no").cast("string")).alias("session_id"),
-        F.count("*").alias("n_readings"), emitted.alias("emitted"),
+        F.count("*").alias("n_readings"),
         F.mode(F.nullif("attr1", F.lit("")), deterministic=True).alias("mode"),
         F.avg(number("attr2")).alias("avg_set_temp"), F.avg(number("attr3")).alias("avg_room_temp"),
         F.mode(F.nullif("attr4", F.lit("")), deterministic=True).alias("fan"),
         F.avg(number("attr5")).alias("avg_watts"), F.max(number("attr5")).alias("max_watts"),
         F.count_if(number("attr5").isNull()).alias("unreadable_watts"))
-    return keep_active_devices(runs.where("emitted").drop("emitted"))
+    return keep_active_devices(runs)
 
 
 # --------------------------------------------------------------------------

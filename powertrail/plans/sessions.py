@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import ACTIVE_STATE
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
 from powertrail.operators.logs import ATTRS
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, marked_readings, runs_v2
-from powertrail.plans.logs import LOG_LINE_CTES, classified_of_lines, runs_v1_of, runs_v2_of
+from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, line_blocks, parsed_blocks, runs_of_blocks
+from powertrail.plans.logs import LOG_LINE_CTES, runs_v1_of, runs_v2_of
 from powertrail.sources.tables import log_files_table
 
 PREVIEW_ROWS = 10
@@ -34,8 +34,8 @@ def sessions_v2_of(files: DataFrame, min_readings: int = MIN_READINGS,
 def sessions_v2_of_lines(lines: DataFrame, min_readings: int = MIN_READINGS,
                          min_sessions: int = MIN_SESSIONS,
                          active_state: str = ACTIVE_STATE) -> DataFrame:
-    """Filtered second-rules sessions from numbered lines (path, line_no, line)."""
-    runs = runs_v2(marked_readings(classified_of_lines(lines, active_state), active_state))
+    """Filtered second-rules sessions from numbered lines (path, line_no, line) of logs of any length."""
+    runs = runs_of_blocks(parsed_blocks(line_blocks(lines), active_state)).where("emitted")
     return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
 
 

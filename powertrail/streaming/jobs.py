@@ -26,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
-from powertrail.operators.runs import RUN_V2_COLUMNS, rejected_lines, runs_v2
+from powertrail.operators.runs import RUN_V2_COLUMNS, parsed_runs, rejected_lines, runs_v2
 from powertrail.operators.staging import stable
-from powertrail.plans.logs import run_ends_and_rejects_of, runs_v2_of
+from powertrail.plans.logs import runs_v2_of
 from powertrail.plans.weather import ENRICHED_COLUMNS, enrich_of
 
 LOG_FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
@@ -140,7 +140,7 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = run_ends_and_rejects_of(batch.select("path", "content")).persist()
+        parsed = parsed_runs(batch.select("path", "content")).persist()
         try:
             _write_batch(runs_v2(parsed), paths["runs"], batch_id)
             _write_batch(rejected_lines(parsed), paths["quarantine"], batch_id)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from compare import normalized
 from powertrail.operators import weather as W
 from powertrail.operators.logs import classify_lines, quarantined_lines, usable_lines
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, marked_readings, runs_v1, runs_v2
-from powertrail.plans.logs import classified_of
+from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, parsed_runs, runs_v1, runs_v2
 from powertrail.plans.sessions import preview_of, sessions_v1_of, sessions_v2_of
 from powertrail.plans.weather import enrich_of, parseable_sessions_of
 
@@ -113,7 +112,7 @@ A1,广东,深圳,i1,i2,i3,i4,i5,2015-12-02 09:00,2015-12-02 09:10,2"""
 
 
 def test_f2_device_boundaries_first_rules(spark):
-    marked = marked_readings(classified_of(files_df(spark, [("F2/9.csv", F2_9)])))
+    marked = parsed_runs(files_df(spark, [("F2/9.csv", F2_9)]))
     expected = """C3,内蒙古,呼和浩特,a1,a2,a3,a4,a5,2015-12-03 01:00,2015-12-03 02:00,3
 D4,,,c1,c2,c3,c4,c5,2015-12-03 03:00,2015-12-03 03:10,2
 E5,北京,,d1,d2,d3,d4,d5,2015-12-03 05:00,2015-12-03 05:00,1"""
@@ -121,7 +120,7 @@ E5,北京,,d1,d2,d3,d4,d5,2015-12-03 05:00,2015-12-03 05:00,1"""
 
 
 def test_f2_device_boundaries_second_rules(spark):
-    marked = marked_readings(classified_of(files_df(spark, [("F2/9.csv", F2_9)])))
+    marked = parsed_runs(files_df(spark, [("F2/9.csv", F2_9)]))
     expected = """D4,9-2,1,2015-12-03 02:00,2015-12-03 02:00,b1,b2,b3,b4,b5,,
 D4,9-3,2,2015-12-03 03:00,2015-12-03 03:10,c1,c2,c3,c4,c5,,
 E5,9-4,1,2015-12-03 05:00,2015-12-03 05:00,d1,d2,d3,d4,d5,北京,"""
@@ -144,7 +143,7 @@ A1,8-1,2,2015-12-02 09:00,2015-12-02 09:10,i1,i2,i3,i4,i5,广东,深圳,2015-12-
 
 
 def test_f4_no_observation_keeps_nineteen_columns(spark):
-    marked = marked_readings(classified_of(files_df(spark, [("F2/9.csv", F2_9)])))
+    marked = parsed_runs(files_df(spark, [("F2/9.csv", F2_9)]))
     enriched = enrich_of(parseable_sessions_of(runs_v2(marked)), weather_df(spark))
     assert len(enriched.columns) == 19
     expected = """D4,9-2,1,2015-12-03 02:00,2015-12-03 02:00,b1,b2,b3,b4,b5,,,,,,,,,
@@ -177,7 +176,7 @@ def test_malformed_lines(spark):
     q = quarantined_lines(classify_lines(lines))
     assert sorted((r.line_no, r.reason) for r in q.collect()) == [
         (2, "short_reading"), (6, "header_without_address")]
-    runs = runs_v2(marked_readings(classified_of(files))).collect()
+    runs = runs_v2(parsed_runs(files)).collect()
     assert [(r.device_id, r.session_id, r.n_readings, r.province, r.city, r.start_time)
             for r in runs] == [("X9 ", "gw-1-1", 1, "广东", "省康源市", "2015-12-1 8:05")]
 

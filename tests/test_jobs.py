@@ -7,9 +7,9 @@ import os
 import tempfile
 
 from compare import normalized, spark_rows
-from powertrail.operators.runs import rejected_lines, runs_v1, runs_v2
+from powertrail.operators.runs import parsed_runs, rejected_lines, runs_v1, runs_v2
 from powertrail.plans import jobs
-from powertrail.plans.logs import quarantine_of, run_ends_and_rejects_of, runs_v1_of, runs_v2_of
+from powertrail.plans.logs import quarantine_of, runs_v1_of, runs_v2_of
 from powertrail.sources.tables import log_files_table
 from test_fixtures import F1_7, F1_8, F2_9, WEATHER
 
@@ -104,7 +104,7 @@ def test_commas_in_file_names_and_rejected_lines(spark):
 def test_rejects_and_runs_come_from_one_parse(spark, sf001, odd):
     for folder in (sf001, odd):
         files = log_files_table(spark, folder)
-        both = run_ends_and_rejects_of(files)
+        both = parsed_runs(files)
         assert both._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
         for got, alone in ((rejected_lines(both), quarantine_of(files)), (runs_v2(both), runs_v2_of(files)), (runs_v1(both), runs_v1_of(files))):
             assert normalized(spark_rows(got)) == normalized(spark_rows(alone))

@@ -21,10 +21,19 @@ def test_no_python_or_cartesian(spark, sf001, query):
         assert name not in text
 
 
-def test_sessionizing_shuffles_file_rows_once(spark, sf001):
-    text = plan_text(logs.runs_v2_all(spark, sf001))
-    assert text.count("Exchange") == 1
-    assert "REPARTITION_BY_COL" in text
+@pytest.mark.parametrize("query", [logs.runs_v1_all, logs.runs_v2_all, logs.marked_runs, logs.parsed_readings, logs.log_quarantine],
+                         ids=lambda q: q.__name__)
+def test_log_text_is_never_shuffled(spark, sf001, query):
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    try:
+        spark.conf.set(split, "16k")  # as in a large table, each core has files to read
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        text = plan_text(query(spark, sf001))
+    finally:
+        spark.conf.set(split, before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert "Exchange" not in text and "Sort" not in text
 
 
 def test_weather_scan_reads_only_the_line_column(spark, sf001):

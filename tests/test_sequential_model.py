@@ -1,4 +1,4 @@
-"""The window formulation of runs against a line-by-line model of the rules.
+"""The array formulation of runs against a line-by-line model of the rules.
 
 Random log files are generated for the test: device ids, places, attributes
 and times are made up, and so are the deliberately broken lines (short
@@ -11,8 +11,11 @@ from collections import Counter
 
 import pytest
 
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, marked_readings, runs_v1, runs_v2
-from powertrail.plans.logs import classified_of
+from powertrail.operators.logs import usable_lines
+from powertrail.operators.runs import (
+    RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2, line_blocks, parsed_blocks, parsed_runs, rejected_lines,
+    rejects_of_blocks, runs_of_blocks, runs_v1, runs_v2,
+)
 
 T0 = datetime.datetime(2016, 1, 1)
 LONG_PREFIXES = ("黑龙", "内蒙")
@@ -127,7 +130,7 @@ def test_runs_match_sequential_model(spark, seed):
              for i in range(40)]
     df = spark.createDataFrame([(p, T0, c) for p, c in files],
                                "path string, modified_at timestamp_ntz, content string")
-    marked = marked_readings(classified_of(df))
+    marked = parsed_runs(df)
     want_v2, want_v1 = Counter(), Counter()
     for p, c in files:
         v2, v1 = model(p, c)
@@ -141,6 +144,17 @@ def test_runs_do_not_depend_on_partition_count(spark):
     rnd = random.Random(5)
     files = [(f"dev/{i}.csv", T0, random_file(rnd)) for i in range(60)]
     df = spark.createDataFrame(files, "path string, modified_at timestamp_ntz, content string")
-    a = rows(runs_v2(marked_readings(classified_of(df.repartition(1)))), RUN_V2_COLUMNS)
-    b = rows(runs_v2(marked_readings(classified_of(df.repartition(13)))), RUN_V2_COLUMNS)
+    a = rows(runs_v2(parsed_runs(df.repartition(1))), RUN_V2_COLUMNS)
+    b = rows(runs_v2(parsed_runs(df.repartition(13))), RUN_V2_COLUMNS)
     assert a == b
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 7, 1000])
+def test_logs_in_blocks_give_the_runs_of_whole_files(spark, block_lines):
+    rnd = random.Random(block_lines)
+    files = [(f"dev/{i}.csv", T0, random_file(rnd)) for i in range(40)]
+    df = spark.createDataFrame(files, "path string, modified_at timestamp_ntz, content string")
+    blocks, whole = parsed_blocks(line_blocks(usable_lines(df), block_lines)), parsed_runs(df)
+    assert rows(runs_of_blocks(blocks), all_runs_v2(whole).columns) == rows(all_runs_v2(whole), all_runs_v2(whole).columns)
+    columns = ["path", "line_no", "line", "reason"]
+    assert rows(rejects_of_blocks(blocks), columns) == rows(rejected_lines(whole), columns)
