@@ -74,6 +74,16 @@ def file_id_of(path: Column | str) -> Column:
     return F.substring_index(F.substring_index(col_or(path), ".", 1), "/", -1)
 
 
+#: A number as the devices report it; some send long hexadecimal text instead.
+NUMBER_TEXT = r"^-?[0-9]{1,9}([.][0-9]{1,9})?\z"
+
+
+def number_or_null(c: Column | str) -> Column:
+    """Text of a plain decimal number as double."""
+    c = col_or(c)
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
+
+
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 

@@ -11,6 +11,15 @@ MIN_READINGS = 2
 MIN_SESSIONS = 4
 
 
+#: Rows of one short column that may be sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """`df`, marked for broadcast when it was counted to be small; else a join on it shuffles both sides."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def keep_long(runs: DataFrame, min_readings: int = MIN_READINGS,
               count_col: str = "n_readings") -> DataFrame:
     """Runs with at least `min_readings` readings."""

@@ -131,6 +131,8 @@ def _positions(array: str, condition: str) -> Column:
 
 def _on_all_cores(files: DataFrame) -> DataFrame:
     """Deal the files of a small table over all cores; a table with at least a partition per core stays where it is."""
+    if files.isStreaming:
+        return files
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "path")
 

@@ -21,21 +21,24 @@ from powertrail.operators.staging import stable
 
 def positions_within(df: DataFrame, key: str, order: list[Column],
                      flags: dict[str, Column] | None = None,
-                     n_ranges: int | None = None) -> DataFrame:
+                     n_ranges: int | None = None, latest: dict[str, Column] | None = None) -> DataFrame:
     """Add `pos` (1-based rank in the key's order) and, per flag, a running count.
 
     `flags` maps an output name to a boolean column; the output counts rows
-    up to and including the current one where the flag is true. Ties in
-    `order` are broken arbitrarily (identical rows give identical results).
+    up to and including the current one where the flag is true. `latest` maps
+    an output name to a column whose greatest value among the key's earlier
+    rows is given (NULL if there is none). Ties in `order` are broken
+    arbitrarily (identical rows give identical results).
     """
-    flags = flags or {}
+    flags, latest = flags or {}, latest or {}
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col("_k"), *[F.col(f"_o{i}") for i in range(len(order))]]
     base = df.select("*", F.col(key).alias("_k"),
                      *[o.alias(f"_o{i}") for i, o in enumerate(order)],
                      *[F.coalesce(c, F.lit(False)).cast("bigint").alias(f"_f_{name}")
-                       for name, c in flags.items()])
+                       for name, c in flags.items()],
+                     *[c.alias(f"_g_{name}") for name, c in latest.items()])
     ranged = base.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
     # Both branches below must see the same range bounds, so freeze the rows.
     ranged = stable(ranged)
@@ -45,21 +48,27 @@ def positions_within(df: DataFrame, key: str, order: list[Column],
     local = ranged.withColumn("_lpos", F.row_number().over(local_w))
     for name in flags:
         local = local.withColumn(f"_l_{name}", F.sum(f"_f_{name}").over(local_cum))
+    for name in latest:
+        local = local.withColumn(f"_m_{name}", F.max(f"_g_{name}").over(local_w.rowsBetween(Window.unboundedPreceding, -1)))
 
     totals = ranged.groupBy("_part", "_k").agg(
-        F.count(F.lit(1)).alias("_t"), *[F.sum(f"_f_{name}").alias(f"_t_{name}") for name in flags])
+        F.count(F.lit(1)).alias("_t"), *[F.sum(f"_f_{name}").alias(f"_t_{name}") for name in flags],
+        *[F.max(f"_g_{name}").alias(f"_t_{name}") for name in latest])
     earlier = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("_part").alias("_op"), F.col("_k").alias("_ok"),
         F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_off_{name}")
-          for name in flags])
+          for name in flags],
+        *[F.max(f"_t_{name}").over(earlier).alias(f"_off_{name}") for name in latest])
 
     j = local.join(offsets, (local._part == offsets._op) & local._k.eqNullSafe(offsets._ok))
     out = j.withColumn("pos", F.col("_off") + F.col("_lpos"))
     for name in flags:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_l_{name}"))
-    return out.select(*df.columns, "pos", *flags.keys())
+    for name in latest:
+        out = out.withColumn(name, F.greatest(f"_off_{name}", f"_m_{name}"))
+    return out.select(*df.columns, "pos", *flags, *latest)
 
 
 def state_runs(df: DataFrame, key: str, order: list[Column], on: Column,

@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from powertrail.operators import session_rows as SR
 from powertrail.operators import weather as W
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
-from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, parsed_runs, rejected_lines, runs_v1, runs_v2
+from powertrail.operators.runs import (
+    RUN_V1_COLUMNS, RUN_V2_COLUMNS, parsed_blocks, parsed_runs, rejected_lines, rejects_of_blocks, runs_of_blocks, runs_v1, runs_v2,
+)
 from powertrail.operators.staging import stable
+from powertrail.plans.logs import quarantine_of
+from powertrail.plans.readings import energy_of, left_out_of, readings_of
 from powertrail.plans.sessions import preview_of
+from powertrail.plans.timelines import history_of, history_rejects_of
 from powertrail.plans.weather import (
     ENRICHED_COLUMNS, enrich_of, parseable_sessions_of, unparseable_sessions_of,
 )
 from powertrail.sources.delimited import write_delimited
-from powertrail.sources.tables import log_folder, text_lines
+from powertrail.sources.tables import log_file_blocks, log_folder, text_lines
 
 
 def _runs(spark: SparkSession, log_dir: str, quarantine: str) -> DataFrame:
@@ -64,6 +69,46 @@ def run_sessions_v2(spark: SparkSession, log_dir: str, output: str, quarantine:
     write_delimited(keep_active_devices(runs, min_readings, min_sessions), output, RUN_V2_COLUMNS)
 
 
+def run_large_log(spark: SparkSession, log_file: str, output: str, quarantine: str,
+                  min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS) -> None:
+    """Second-rules sessions of one log file of any size, written as delimited text.
+
+    The file is read in splits. The first empty line ends the log, as in any
+    log file. Rejected lines are numbered through the whole file.
+    """
+    parsed = parsed_blocks(log_file_blocks(spark, log_file))
+    rejects_of_blocks(parsed).write.mode("overwrite").parquet(quarantine)
+    runs = runs_of_blocks(parsed).where("emitted")
+    write_delimited(keep_active_devices(runs, min_readings, min_sessions), output, RUN_V2_COLUMNS)
+
+
+def run_readings_table(spark: SparkSession, log_dir: str, output: str, quarantine: str) -> None:
+    """The typed readings of a log folder, written as Parquet divided by day; rejected lines go to `quarantine`."""
+    files = log_folder(spark, log_dir)
+    quarantine_of(files).write.mode("overwrite").parquet(quarantine)
+    readings_of(files).write.mode("overwrite").partitionBy("day").parquet(output)
+
+
+def run_device_energy(spark: SparkSession, log_dir: str, output: str, quarantine: str) -> None:
+    """The energy per device and day of a log folder, written as Parquet.
+
+    `quarantine` gets the rejected lines, and how many readings were left out
+    for watts or times that can't be read.
+    """
+    files = log_folder(spark, log_dir)
+    quarantine_of(files).write.mode("overwrite").parquet(f"{quarantine}/log_lines")
+    readings = stable(readings_of(files))
+    left_out_of(readings).write.mode("overwrite").parquet(f"{quarantine}/left_out")
+    energy_of(readings).write.mode("overwrite").parquet(output)
+
+
+def run_session_history(spark: SparkSession, log_dir: str, session_dir: str, output: str, quarantine: str) -> None:
+    """New logs and earlier session lines of both layouts as one history, written as delimited text."""
+    lines = text_lines(spark, session_dir)
+    history_rejects_of(lines).write.mode("overwrite").parquet(f"{quarantine}/sessions")
+    write_delimited(history_of(lines, runs_v2(_runs(spark, log_dir, f"{quarantine}/log_lines"))), output, RUN_V2_COLUMNS)
+
+
 def run_weather_enrichment(spark: SparkSession, session_dir: str, weather_file: str, output: str,
                            quarantine: str) -> None:
     """Earlier session lines enriched with the nearest observation."""

@@ -7,9 +7,10 @@ Each function takes `(spark, tables_dir)` and reads `log_files` there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from powertrail.functions.text import number_or_null
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices, keep_keys_with_min_rows
 from powertrail.operators.logs import ATTRS
@@ -198,10 +199,6 @@ def device_usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.concat_ws("_", level, length, period).alias("segment"))
 
 
-#: A number as the devices report it; some send long hexadecimal text instead.
-NUMBER_TEXT = r"^-?[0-9]{1,9}([.][0-9]{1,9})?\z"
-
-
 def session_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mode, temperatures, fan and watts of every filtered session's on readings.
 
@@ -211,19 +208,16 @@ def session_power_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     maximum cover the readings whose value is a number, and `unreadable_watts`
     counts those whose watts are not.
     """
-    def number(attr: str) -> Column:
-        return F.when(F.col(attr).rlike(NUMBER_TEXT), F.col(attr).try_cast("double"))
-
     readings = on_readings(log_files_table(spark, tables_dir)).where("emitted")
     runs = readings.groupBy("path", "run_no").agg(
         F.min("device_id").alias("device_id"),
         F.concat_ws("-", F.min("file_id"), F.col("run_no").cast("string")).alias("session_id"),
         F.count("*").alias("n_readings"),
         F.mode(F.nullif("attr1", F.lit("")), deterministic=True).alias("mode"),
-        F.avg(number("attr2")).alias("avg_set_temp"), F.avg(number("attr3")).alias("avg_room_temp"),
+        F.avg(number_or_null("attr2")).alias("avg_set_temp"), F.avg(number_or_null("attr3")).alias("avg_room_temp"),
         F.mode(F.nullif("attr4", F.lit("")), deterministic=True).alias("fan"),
-        F.avg(number("attr5")).alias("avg_watts"), F.max(number("attr5")).alias("max_watts"),
-        F.count_if(number("attr5").isNull()).alias("unreadable_watts"))
+        F.avg(number_or_null("attr5")).alias("avg_watts"), F.max(number_or_null("attr5")).alias("max_watts"),
+        F.count_if(number_or_null("attr5").isNull()).alias("unreadable_watts"))
     return keep_active_devices(runs)
 
 

@@ -39,6 +39,12 @@ def sessions_v2_of_lines(lines: DataFrame, min_readings: int = MIN_READINGS,
     return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
 
 
+def sessions_v2_of_blocks(blocks: DataFrame, min_readings: int = MIN_READINGS, min_sessions: int = MIN_SESSIONS) -> DataFrame:
+    """Filtered second-rules sessions of logs in blocks (path, block, _lines), each log of any length."""
+    runs = runs_of_blocks(parsed_blocks(blocks)).where("emitted")
+    return keep_active_devices(runs, min_readings, min_sessions).select(*RUN_V2_COLUMNS)
+
+
 def sessions_v1_of(files: DataFrame, min_readings: int = MIN_READINGS,
                    min_sessions: int = MIN_SESSIONS, active_state: str = ACTIVE_STATE) -> DataFrame:
     return keep_active_devices(runs_v1_of(files, active_state), min_readings, min_sessions) \

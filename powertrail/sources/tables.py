@@ -54,6 +54,27 @@ def log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(F.substring_index("full_path", prefix, -1).alias("path"), "modified_at", "content")
 
 
+def log_file_blocks(spark: SparkSession, path: str, block_lines: int = 8192) -> DataFrame:
+    """One log file of any size as blocks of its usable lines: path, block, _lines.
+
+    Each split of the file is read by a task of its own; `block` (the split's
+    place in the file, then the block's place in the split) orders the blocks.
+    """
+    row = F.monotonically_increasing_id()
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.struct(F.col("_metadata.file_block_start").alias("at"), F.floor(row / block_lines).alias("part")).alias("block"),
+                     row.alias("row"), F.regexp_replace("value", "\r\\z", "").alias("line")))
+    blocks = (lines.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("row", "line"))).alias("_x"))
+              .select(F.element_at(F.split(F.lit(path), "/"), -1).alias("path"), "block", F.col("_x.line").alias("_lines")))
+    blank = F.array_position("_lines", F.lit(""))
+    end = lines.where("line = ''").agg(F.min(F.struct("block", "row"))).first()[0]  # a row at most
+    if end is None:
+        return blocks
+    last = F.struct(F.lit(end.block["at"]).alias("at"), F.lit(end.block["part"]).alias("part"))
+    return blocks.where(F.col("block") <= last).select("path", "block", F.when(F.col("block") == last, F.slice("_lines", F.lit(1), blank - 1))
+                                                       .otherwise(F.col("_lines")).alias("_lines"))
+
+
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file or folder as one row per line: line.
 

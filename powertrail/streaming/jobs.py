@@ -206,6 +206,27 @@ def current_device_tally(spark: SparkSession, store: str,
         "device_id", "n_long_runs", (F.col("n_long_runs") >= F.lit(min_sessions)).alias("active"))
 
 
+def start_activity_stream(files: DataFrame, store: str, checkpoint: str, min_readings: int = MIN_READINGS,
+                          trigger_once: bool = False) -> StreamingQuery:
+    """Keep each device's number of long runs current as log files land.
+
+    The counts live in Spark's state store, so a batch reads no earlier output
+    and writes only the devices that it changed, under `activity/batch_id=N`.
+    """
+    counts = runs_v2(parsed_runs(files)).groupBy("device_id").agg(F.count_if(F.col("n_readings") >= min_readings).alias("n_long_runs"))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda changed, batch_id: _write_batch(changed, _store(store, "activity"), batch_id)))
+    if trigger_once:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_activity(spark: SparkSession, store: str, min_sessions: int = MIN_SESSIONS) -> DataFrame:
+    """Per device with an emitted run, as the activity stream last counted it: long runs so far and the active flag."""
+    counts = _read_store(spark, _store(store, "activity"), TALLY_SCHEMA).groupBy("device_id").agg(F.max_by("n_long_runs", "batch_id").alias("n_long_runs"))
+    return counts.withColumn("active", F.col("n_long_runs") >= min_sessions)
+
+
 def current_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return _read_store(spark, _store(store, "quarantine"), QUARANTINE_SCHEMA).drop("batch_id")
 
