@@ -46,17 +46,19 @@ class Trie(NamedTuple):
     """Word sequences of one length as a double array.
 
     Words are numbered, and a step reads one base-256 digit of a number: from
-    state s, digit d leads to state base[s] + d, if check has s there.
+    state s, digit d leads to state base[s] + d, if check has s there. `ids`
+    has the phrase that each accepting state stands for.
     """
 
     words: np.ndarray
     digits: int
     base: np.ndarray
     check: np.ndarray
+    ids: np.ndarray
 
     @classmethod
-    def of(cls, sequences: np.ndarray) -> Trie:
-        """From an array with a row of word hashes per phrase."""
+    def of(cls, sequences: np.ndarray, ids: np.ndarray) -> Trie:
+        """From an array with a row of word hashes per phrase, and the phrases' ids, from 0."""
         words, number = np.unique(sequences, return_inverse=True)
         digits = max(1, (len(words).bit_length() + 7) // 8)
         number = number.reshape(sequences.shape)
@@ -68,11 +70,15 @@ class Trie(NamedTuple):
                 steps, whose = np.unique(state << 8 | word >> 8 * place & 255, return_inverse=True)
                 base, check, reached = _placed(base, check, steps >> 8, steps & 255)
                 state = reached[whose]
-        return cls(words, digits, base.astype(np.int32), check.astype(np.int32))
-
-    def accepted(self, hashes: np.ndarray, length: int) -> np.ndarray:
-        """At which places of a run of words a phrase of the trie begins."""
-        number = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
+        accepting = np.full(len(check), -1)
+        accepting[state] = ids
+        return cls(words, digits, base.astype(np.int32), check.astype(np.int32), accepting)
+
+    def found(self, hashes: np.ndarray, length: int) -> np.ndarray:
+        """The id of the phrase that begins at each place of a run of words, or -1; has a place more than there are words."""
+        if not len(self.words):
+            return np.full(len(hashes) + 1, -1)
+        number = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[number] == hashes
         at, state = np.arange(max(len(hashes) - length + 1, 0)), np.zeros(max(len(hashes) - length + 1, 0), np.int32)
         for word in range(length):
@@ -82,8 +88,8 @@ class Trie(NamedTuple):
                 after = self.base[state] + (number[at + word] >> 8 * place & 255).astype(np.int32)
                 kept = self.check[after] == state
                 at, state = at[kept], after[kept]
-        out = np.zeros(len(hashes) + 1, bool)
-        out[at] = True
+        out = np.full(len(hashes) + 1, -1)
+        out[at] = self.ids[state]
         return out
 
 
@@ -123,7 +129,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             text = np.repeat(np.arange(last - first), words.counts)
             language = batch.column(2).slice(first, last - first).to_numpy().view(np.uint64)
             ends = np.concatenate([[0], np.cumsum(_ENDING[data])])
-            yield (batch.column(1).slice(first, last - first).take(pa.array(text)), data, words,
+            yield (batch.column(1).slice(first, last - first), data, words,
                    mixed(words.hashes + language[text]), text + ends[words.starts])
 
 
@@ -139,50 +145,56 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """Each language's words: phrase (a hash), lang, word, symbol (the word's own hash), f."""
+    """Each language's words: lang, word, f."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, data, words, hashes, _ in _blocks(batches):
-            symbols, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            _, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            text = np.searchsorted(words.first, at, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [_signed(spans_hashed(hashes, at, at + 1)), languages.take(pa.array(at)), _spelled(data, words.starts[at], words.ends[at]),
-                 _signed(symbols), pa.array(n)], ["phrase", "lang", "word", "symbol", "f"])
+                [languages.take(pa.array(text)), _spelled(data, words.starts[at], words.ends[at]), pa.array(n)], ["lang", "word", "f"])
+
+    return texts.mapInArrow(counted, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f"))
+
+
+def _hashed(words: DataFrame) -> DataFrame:
+    """Add `symbol`, the hash that a word has in the texts of its language."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = np.concatenate([np.zeros(0, np.uint64), *(hashes for *_, hashes, _ in _blocks(iter([batch])))])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("lang"), batch.column("f"), _signed(symbols)],
+                                             ["word", "lang", "f", "symbol"])
 
-    found = texts.mapInArrow(counted, "phrase bigint, lang string, word string, symbol bigint, f bigint")
-    return found.groupBy("phrase", "lang", "word", "symbol").agg(F.sum("f").alias("f"))
+    return words.select("word", "lang", F.xxhash64("lang").alias("lang_hash"), "f").mapInArrow(
+        hashed, "word string, lang string, f bigint, symbol bigint")
 
 
 def _longer_counts(texts: DataFrame, frequent: DataFrame, length: int, parts: int) -> DataFrame:
-    """Counts of phrases of `length` words whose beginning and end are both frequent: phrase, head, tail (hashes), f.
+    """Counts of phrases of `length` words that begin with a frequent phrase: tail (hash of the last word), head (id of the rest), f.
 
-    `frequent` are the phrases with a word less, dealt to `parts` tries (a power of two) by hash.
+    `frequent` are the phrases with a word less, dealt to `parts` tries. With
+    one trie, phrases whose end is not frequent are left out at once; otherwise
+    those whose last word isn't can be told by it later.
     """
     def part_counts(part: int) -> DataFrame:
-        rows = frequent.where(F.col("phrase").bitwiseAND(F.lit(parts - 1)) == part).select("symbols").toArrow()  # at most about TRIE_PHRASES
-        if not rows.num_rows:
-            return None
+        rows = frequent.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("id", "symbols").toArrow()  # at most about TRIE_PHRASES
         sequences = rows["symbols"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
-        trie = texts.sparkSession.sparkContext.broadcast(tuple(Trie.of(sequences)))
+        trie = texts.sparkSession.sparkContext.broadcast(tuple(Trie.of(sequences, rows["id"].to_numpy())))
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Trie(*trie.value)
             for _, _, _, hashes, pieces in _blocks(batches):
-                begins = known.accepted(hashes, length - 1)
-                at = np.flatnonzero(begins[:max(len(hashes) - length + 1, 0)])
+                heads = known.found(hashes, length - 1)
+                at = np.flatnonzero(heads[:max(len(hashes) - length + 1, 0)] >= 0)
                 at = at[pieces[at] == pieces[at + length - 1]]
-                follows = begins[at + 1]
-                if parts > 1:  # another trie may hold the end
-                    follows |= (spans_hashed(hashes, at + 1, at + length) & np.uint64(parts - 1)) != part
-                at = at[follows]
-                phrases, one, n = np.unique(spans_hashed(hashes, at, at + length), return_index=True, return_counts=True)
+                if parts == 1:
+                    at = at[heads[at + 1] >= 0]
+                _, one, n = np.unique(spans_hashed(hashes, at, at + length), return_index=True, return_counts=True)
                 at = at[one]
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(phrases), _signed(spans_hashed(hashes, at, at + length - 1)), _signed(hashes[at + length - 1]), pa.array(n)],
-                    ["phrase", "head", "tail", "f"])
+                yield pa.RecordBatch.from_arrays([_signed(hashes[at + length - 1]), pa.array(heads[at]), pa.array(n)], ["tail", "head", "f"])
 
-        return texts.mapInArrow(counted, "phrase bigint, head bigint, tail bigint, f bigint")
+        return texts.mapInArrow(counted, "tail bigint, head bigint, f bigint")
 
-    found = reduce(DataFrame.union, [x for x in map(part_counts, range(parts)) if x is not None])
-    return found.groupBy("phrase", "head", "tail").agg(F.sum("f").alias("f"))
+    return reduce(DataFrame.union, map(part_counts, range(parts))).groupBy("tail", "head").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST,
@@ -198,17 +210,18 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     texts = docs.select("text", language.alias("lang"), F.xxhash64(language).alias("lang_hash"))
     counted = stable(_word_counts(texts))
     totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
-    level = stable(counted.where(F.col("f") >= min_count).select("phrase", "lang", F.array("word").alias("words"), F.array("symbol").alias("symbols"), "f"))
+    numbered = lambda level: stable(level.withColumn("id", F.monotonically_increasing_id()))
+    level = numbered(_hashed(counted.where(F.col("f") >= min_count)).select("lang", F.array("word").alias("words"), F.array("symbol").alias("symbols"), "f"))
     single = level.select(F.col("symbols")[0].alias("tail"), F.col("words").alias("_word"))
     levels = [level]
     for length in range(2, longest + 1):
         n = level.count()
         if not n:
             break
-        found = _longer_counts(texts, level, length, 1 << (n // trie_phrases).bit_length()).where(F.col("f") >= min_count)
-        heads = level.select(F.col("phrase").alias("head"), "lang", "words", "symbols")
-        level = stable(found.join(heads, "head").join(single, "tail").select(
-            "phrase", "lang", F.concat("words", "_word").alias("words"), F.concat("symbols", F.array("tail")).alias("symbols"), "f"))
+        found = _longer_counts(texts, level, length, n // trie_phrases + 1).where(F.col("f") >= min_count)
+        heads = level.select(F.col("id").alias("head"), "lang", "words", "symbols")
+        level = numbered(found.join(heads, "head").join(single, "tail").select(
+            "lang", F.concat("words", "_word").alias("words"), F.concat("symbols", F.array("tail")).alias("symbols"), "f"))
         levels.append(level)
     return reduce(DataFrame.union, levels).select("lang", "words", "f"), totals
 

@@ -51,11 +51,11 @@ def test_equals_brute_force(spark, trie_phrases):
 def test_trie_accepts_its_phrases_only():
     pick = np.random.default_rng(1)
     sequences = np.unique(pick.integers(0, 700, (5000, 2)), axis=0).astype(np.uint64)
-    trie = Trie.of(sequences)
+    trie = Trie.of(sequences, np.arange(len(sequences)))
     text = pick.integers(0, 800, 50000).astype(np.uint64)
-    known = {tuple(s) for s in sequences.tolist()}
-    expected = [p in known for p in zip(text[:-1].tolist(), text[1:].tolist())]
-    assert trie.accepted(text, 2).tolist() == [*expected, False, False]
+    known = {tuple(s): i for i, s in enumerate(sequences.tolist())}
+    expected = [known.get(p, -1) for p in zip(text[:-1].tolist(), text[1:].tolist())]
+    assert trie.found(text, 2).tolist() == [*expected, -1, -1]
 
 
 def test_empty_table(spark):
