@@ -22,8 +22,10 @@ from powertrail.operators.staging import stable
 DEPTH = 3
 #: Different texts that a template must occur in.
 MIN_TEXTS = 10
-#: Share of a template's tokens that a line must have, each in its place.
+#: Share of a template's tokens behind the first ones that a line must have, each in its place. Up to six tokens, all must agree.
 AGREEMENT = 0.7
+#: Words that a template and its lines have in common at least, so that numbers, brackets or a single word are no template.
+FIXED_WORDS = 2
 #: Lines of a leaf that are tried as templates at once.
 TRIED = 16
 
@@ -39,9 +41,14 @@ def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
 
 
 def _agree() -> Column:
-    """Whether `tokens` has enough of the tokens of `template`, each in its place."""
-    same = F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same)
-    return F.size(same) >= AGREEMENT * F.size("tokens")
+    """Whether `tokens` has enough of the tokens of `template`, each in its place, and some words among them."""
+    same = F.filter(F.zip_with("tokens", "template", lambda a, b: F.when(a == b, a)), lambda token: token.isNotNull())
+    first = F.least(F.size("tokens"), F.lit(DEPTH))
+    return (F.size(same) - first >= AGREEMENT * (F.size("tokens") - first)) & (_words(same) >= FIXED_WORDS)
+
+
+def _words(tokens: Column | str) -> Column:
+    return F.size(F.filter(tokens, lambda token: token.rlike(r"\p{L}")))
 
 
 def _boilerplate(members: DataFrame, texts: DataFrame, min_texts: int) -> DataFrame:
@@ -57,8 +64,8 @@ def _sharing_segments(forms: DataFrame, min_texts: int) -> DataFrame:
     Tokens behind the first ones are cut into one segment more than a member
     may have other tokens, so each member has a segment in common with its template.
     """
-    others = F.size("tokens") - F.ceil(AGREEMENT * F.size("tokens")).cast("int")
     behind = F.greatest(F.size("tokens") - DEPTH, F.lit(0))
+    others = behind - F.ceil(AGREEMENT * behind).cast("int")
     start = lambda i: F.floor(i.cast("bigint") * behind / (others + 1)).cast("int")
     segment = lambda i: F.xxhash64("leaf", i, F.slice("tokens", DEPTH + 1 + start(i), start(i + 1) - start(i)))
     segments = stable(forms.select("form", "texts", F.explode(F.transform(F.sequence(F.lit(0), others), segment)).alias("segment")))
@@ -75,9 +82,9 @@ def _sharing_segments(forms: DataFrame, min_texts: int) -> DataFrame:
 def template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """The boilerplate lines of the documents' texts: (content, line_no), content being xxhash64 of the text."""
     text = F.col("text")
-    tokens = F.split("line", " ")
+    tokens = F.filter(F.split("line", r"\s+"), lambda token: token != "")  # however deep the line is indented
     lines = (docs.select(F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-             .where("line <> ''").select("content", "line_no", tokens.alias("tokens"))
+             .select("content", "line_no", tokens.alias("tokens")).where(_words("tokens") >= FIXED_WORDS)
              .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, DEPTH), _masked))))
     leaves = stable(_recurring(lines, min_texts))
     # Lines that differ in variables only have one form.
@@ -112,8 +119,10 @@ def without_template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataF
     Copies of one text count once, so copying a document makes none of its
     lines boilerplate. Returns one row per row: `doc_id`, `n_lines`,
     `n_dropped`, and `text` without the dropped lines, everything else
-    unchanged. Empty lines separate paragraphs and always stay. NULL stays NULL
-    with no lines. Repeated rows are treated alike.
+    unchanged. Empty lines separate paragraphs and always stay, as do lines
+    with fewer than two words (brackets, numbers, rows of a table). NULL stays
+    NULL with no lines. Repeated rows are treated alike; a line may have any
+    length, and an empty table gives an empty one.
     """
     docs = docs.select("doc_id", "text")
     dropped = template_lines(docs, min_texts).groupBy("content").agg(F.collect_set("line_no").alias("dropped"))

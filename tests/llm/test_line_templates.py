@@ -13,13 +13,22 @@ def test_recurring_templates_go_whatever_their_fields_hold(spark):
     # Made-up log lines and prose.
     docs = [(i, f"own words of text {chr(97 + i) * 3}\nuser u{i} logged in from host {chr(97 + i)}x\nshort line") for i in range(8)]
     got = kept(spark, docs)
-    assert all(got[i] == (3, 3, "") for i in range(8))
+    assert all(got[i] == (3, 2, f"own words of text {chr(97 + i) * 3}") for i in range(8))
+
+
+def test_content_that_only_looks_alike_stays(spark):
+    # Made-up prose, table rows and code, each with something of its own, and brackets and keywords that recur word for word.
+    nouns = ["Rome", "Oslo", "Bern", "Kiel", "Nice", "Graz", "Bonn", "Lima", "Cork", "Pisa", "Riga", "Bari"]
+    own = [f"I went to {x}\n{i} {i + 1} {i + 2}\n    return x{i}\n}}\n        {x.lower()} = {x[::-1]}\n    {x}_size = len({x})\n{i} | {i * 7} | {i} | {x} y\nend"
+           for i, x in enumerate(nouns)]
+    docs = [(i, f"{text}\nAll rights reserved.\n  job {i} done after {i * 3} seconds on host {nouns[i]}") for i, text in enumerate(own)]
+    assert kept(spark, docs, 10) == {i: (10, 2, text) for i, text in enumerate(own)}
 
 
 def test_short_lines_recur_too(spark):
     # Made-up texts.
     docs = [(i, f"{chr(97 + i) * 3} alone\n\nAll rights reserved.\nEnd") for i in range(8)]
-    assert kept(spark, docs) == {i: (4, 2, f"{chr(97 + i) * 3} alone\n") for i in range(8)}
+    assert kept(spark, docs) == {i: (4, 1, f"{chr(97 + i) * 3} alone\n\nEnd") for i in range(8)}
 
 
 def test_templates_of_one_leaf_do_not_hide_each_other(spark):
