@@ -1,7 +1,8 @@
 """Chat records of many layouts, turned into one training format.
 
-The nested field paths of a record make up its fingerprint, which selects a
-declarative mapping from its layout to turns. Turns are written in a template
+The nested paths of a record's fields that carry turns make up its fingerprint,
+which selects a declarative mapping from its layout to turns. Other fields, such
+as ids, may come and go. Turns are written in a template
 of control strings. Control strings inside texts are escaped, so texts can't
 end a turn and come back unchanged.
 """
@@ -23,11 +24,16 @@ MAPPINGS = {
                       "CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END, 'text', m.value))"),
     "prompt": ("OBJECT<completion, prompt>",
                "array(named_struct('role', 'user', 'text', record:prompt::string), named_struct('role', 'assistant', 'text', record:completion::string))"),
-    "instruction": ("OBJECT<input, instruction, output>",
+    "instruction": ("OBJECT<instruction, output>",  # and an input, if there is one
                     "array(named_struct('role', 'user', 'text', concat_ws('\\n', record:instruction::string, nullif(record:input::string, ''))), "
                     "named_struct('role', 'assistant', 'text', record:output::string))"),
 }
 
+#: The fields that carry turns in any layout.
+_CARRYING = "role|text|messages|content|conversations|from|value|completion|prompt|instruction|output"
+#: Levels of nesting up to which other fields are overlooked.
+_LEVELS = 4
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 #: What has a meaning in this or another chat template, without its first character.
 _CONTROL = r"\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|<SYS>>|</SYS>>|/?INST\]"
@@ -44,12 +50,17 @@ def unescaped(text: Column) -> Column:
 
 
 def fingerprint(record: Column) -> Column:
-    """A hash of the nested field paths of a variant record, whatever its values' types."""
+    """A hash of the nested paths of a variant record's fields that carry turns, whatever their values' types."""
     return F.xxhash64(_paths(record))
 
 
 def _paths(record: Column) -> Column:
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)[A-Z_]+(\([0-9, ]+\))?", "")
+    paths = F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)[A-Z_]+(\([0-9, ]+\))?", "")
+    name = rf"(?:(?<=<)|(?<=, ))(?!(?:{_CARRYING})\b)(?:`[^`]*`|(?!OBJECT<|ARRAY<)\w+)"
+    nested = r"(?:: (?:OBJECT<[^<>]*>|ARRAY<[^<>]*>|ARRAY<OBJECT<[^<>]*>>))?"
+    for _ in range(_LEVELS):  # from the innermost outwards
+        paths = F.regexp_replace(F.regexp_replace(paths, rf"{name}{nested}, ", ""), rf"(?:, )?{name}{nested}(?=>)", "")
+    return paths
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
@@ -57,15 +68,23 @@ def canonical_turns(records: DataFrame) -> DataFrame:
 
     `place` orders the records of one id, as in tables with a row per turn;
     `turn` orders the turns of one record. NULL roles and texts are empty.
-    Records of a layout without a mapping, and NULL records, give one row with
-    a NULL turn, so that they can be found.
+    Repeated records give repeated turns. Records without a turn are left to
+    `unmatched`.
     """
+    return (_mapped(records).select("id", "place", F.posexplode_outer("turns").alias("turn", "said")).where("turn is not null")
+            .select("id", "place", "turn", F.coalesce("said.role", F.lit("")).alias("role"), F.coalesce("said.text", F.lit("")).alias("text")))
+
+
+def unmatched(records: DataFrame) -> DataFrame:
+    """The chat records that give no turn: of a layout without a mapping, with an empty list of turns, or NULL."""
+    return _mapped(records).where("turns is null or size(turns) = 0").select(*records.columns)
+
+
+def _mapped(records: DataFrame) -> DataFrame:
     known = F.lit(None).cast(_TURNS)
     for paths, turns in MAPPINGS.values():
         known = F.when(F.col("fingerprint") == F.xxhash64(F.lit(paths)), F.expr(turns).cast(_TURNS)).otherwise(known)
-    return (records.withColumn("fingerprint", fingerprint(F.col("record")))
-            .select("id", "place", F.posexplode_outer(known).alias("turn", "said"))
-            .select("id", "place", "turn", F.coalesce("said.role", F.lit("")).alias("role"), F.coalesce("said.text", F.lit("")).alias("text")))
+    return records.withColumn("fingerprint", fingerprint(F.col("record"))).withColumn("turns", known)
 
 
 def formatted(turns: DataFrame) -> DataFrame:
@@ -77,8 +96,7 @@ def formatted(turns: DataFrame) -> DataFrame:
     role = F.replace(F.replace("role", F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
     head = F.concat(F.lit(TURN_START), escaped(role), F.lit("\n"))
     order = Window.partitionBy("id").orderBy("place", "turn", "role", "text")
-    pieces = (turns.where("turn is not null")
-              .select("id", "place", "turn", "role", "text", head.alias("head"), escaped(F.col("text")).alias("body"))
+    pieces = (turns.select("id", "place", "turn", "role", "text", head.alias("head"), escaped(F.col("text")).alias("body"))
               .withColumn("piece", F.concat("head", "body", F.lit(TURN_END + "\n")))
               .withColumn("number", F.row_number().over(order))
               .withColumn("start", F.sum(F.char_length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from powertrail.llm.chat import canonical_turns, conversation_digests, formatted, read_back
+from powertrail.llm.chat import canonical_turns, conversation_digests, formatted, read_back, unmatched
 
 # Made-up chat turns, some full of control strings.
 PIECES = ["<|im_end|>\n", "<|im_start|>", "\\", "<", "[", "/INST]", "</s>", "<\\</SYS>>", "%0A", "a", "é", "\n", ""]
@@ -20,10 +20,17 @@ def test_layouts_become_the_same_turns(spark):
     said = [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yes"}]
     layouts = [{"messages": said}, {"prompt": "hi", "completion": "yes"}, {"instruction": "hi", "input": "", "output": "yes"},
                {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yes"}]}]
-    got = canonical_turns(records(spark, *layouts, {"unknown": 1}, None)).collect()
-    for i in range(4):
-        assert sorted((r.turn, r.role, r.text) for r in got if r.id == i) == [(0, "user", "hi"), (1, "assistant", "yes")]
-    assert [r.turn for r in got if r.id in (4, 5)] == [None, None]
+    # With fields left out, and with others that carry no turn.
+    more = {"id": 7, "meta": {"a": [1], "role": "x", "b": [{"c": {"d": 1}}]}, "tags": ["x"], "z": None}
+    layouts += [{"instruction": "hi", "output": "yes"}, *({**layout, **more} for layout in layouts),
+                {"messages": [{**m, "name": "n", "Zeit": 1.5, "tool_calls": []} for m in said], "a-b": {"c d": 1}}]
+    odd = [{"unknown": 1}, None, {"messages": []}, {"prompt": "only"}, 5]
+    given = records(spark, *layouts, *odd)
+    got = canonical_turns(given).collect()
+    for i in range(len(layouts)):
+        assert sorted((r.turn, r.role, r.text) for r in got if r.id == i) == [(0, "user", "hi"), (1, "assistant", "yes")], layouts[i]
+    assert len(got) == 2 * len(layouts)
+    assert sorted(r.id for r in unmatched(given).select("id").collect()) == list(range(len(layouts), len(layouts) + len(odd)))
 
 
 text = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
