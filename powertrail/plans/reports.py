@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import number_or_null
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices, keep_keys_with_min_rows
-from powertrail.operators.logs import ATTRS
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS, all_runs_v2, on_readings, parsed_runs, run_columns
 from powertrail.plans.sessions import SESSION_CTES, sessions_v2_of
 from powertrail.operators.staging import materialize
