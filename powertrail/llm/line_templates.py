@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powertrail.llm.sizes import small_side
+from powertrail.operators.pinning import pinned
 from powertrail.operators.staging import stable
 
 #: First tokens that choose the leaf; all tokens of a shorter line.
@@ -82,9 +83,9 @@ def _sharing_segments(forms: DataFrame, min_texts: int) -> DataFrame:
 def template_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """The boilerplate lines of the documents' texts: (content, line_no), content being xxhash64 of the text."""
     text = F.col("text")
-    tokens = F.filter(F.split("line", r"\s+"), lambda token: token != "")  # however deep the line is indented
-    lines = (docs.select(F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-             .select("content", "line_no", tokens.alias("tokens")).where(_words("tokens") >= FIXED_WORDS)
+    tokens = F.split(F.btrim("line", F.lit(" \t\r\x0b\x0c")), "[ \t\r\x0b\x0c]+")  # however deep the line is indented
+    lines = docs.select(F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    lines = (pinned(lines.select("content", "line_no", tokens.alias("tokens"))).where(_words("tokens") >= FIXED_WORDS)
              .withColumn("leaf", F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, DEPTH), _masked))))
     leaves = stable(_recurring(lines, min_texts))
     # Lines that differ in variables only have one form.
