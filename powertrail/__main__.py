@@ -66,6 +66,14 @@ def main(argv: list[str] | None = None) -> None:
     ws.add_argument("checkpoint")
     ws.add_argument("--once", action="store_true")
 
+    for name, text, places in (("large-log", "one log file of any size to sessions", ["log", "output", "quarantine"]),
+                               ("readings", "log folder to a typed readings table by day", ["logs", "output", "quarantine"]),
+                               ("energy", "log folder to energy per device and day", ["logs", "output", "quarantine"]),
+                               ("history", "log folder and earlier sessions to one history", ["logs", "sessions", "output", "quarantine"])):
+        job = sub.add_parser(name, help=text)
+        for place in places:
+            job.add_argument(place)
+
     args = parser.parse_args(argv)
     spark = build_session(f"powertrail-{args.job}")
     if args.job == "sessions-v1":
@@ -80,6 +88,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_logs_to_weather(spark, args.logs, args.weather, args.sessions_out,
                                  args.enriched_out, args.quarantine, args.min_readings,
                                  args.min_sessions)
+    elif args.job == "large-log":
+        jobs.run_large_log(spark, args.log, args.output, args.quarantine)
+    elif args.job == "readings":
+        jobs.run_readings_table(spark, args.logs, args.output, args.quarantine)
+    elif args.job == "energy":
+        jobs.run_device_energy(spark, args.logs, args.output, args.quarantine)
+    elif args.job == "history":
+        jobs.run_session_history(spark, args.logs, args.sessions, args.output, args.quarantine)
     elif args.job == "sessions-stream":
         source = streams.log_file_stream(spark, args.logs, args.files_per_batch)
         streams.start_sessions_stream(source, args.store, args.checkpoint,
