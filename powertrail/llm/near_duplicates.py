@@ -170,10 +170,10 @@ def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE) -> DataFrame:
     smallest document). Words are runs of letters, digits and non-ASCII
     characters, A-Z read as a-z. Texts with equal multisets are compared once
     and share a class. NULL texts and texts without words are each a class of
-    their own, as are rows without a doc_id. Rows that share a doc_id are judged
+    their own, as are rows without a doc_id, which may be of any type that has an order. Rows that share a doc_id are judged
     by their own texts.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     docs = docs.withColumn("representative", F.xxhash64("doc_id", "content"))
     marked = stable(annotated(docs, "text", "size bigint, exact binary, bands array<bigint>", _summary).drop("text"))
     worded = marked.where("size > 0 and doc_id is not null")

@@ -55,6 +55,12 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_text_ids(spark):
+    docs = spark.createDataFrame([("b", "one two"), ("a", "One, two"), ("c", "three"), ("", None)], "doc_id string, text string")
+    got = {r.doc_id: (r.class_id, r.class_size, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == {"a": ("a", 2, True), "b": ("a", 2, False), "c": ("c", 1, True), "": ("", 1, True)}
+
+
 def test_whole_table_has_one_row_per_document(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = near_duplicate_classes(spark, sf001)
