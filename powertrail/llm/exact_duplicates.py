@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from powertrail.llm.sizes import small_side
 from powertrail.operators.staging import stable
 
 PREFIX_CHARS = 64
@@ -31,16 +32,18 @@ def exact_duplicates(docs: DataFrame, all_digests: bool = False) -> DataFrame:
     apart, unless `all_digests`. Rows that repeat under the doc_id that stays
     are all marked as kept.
     """
+    # When every text is hashed anyway, the hash is all that needs to travel.
+    content = F.sha2("_bare", 256) if all_digests else F.col("text")
     measured = docs.select("doc_id", "text", _bare("text").alias("_bare")).select(
-        "doc_id", "text", F.octet_length("_bare").alias("size"), F.xxhash64(F.substring("_bare", 1, PREFIX_CHARS)).alias("start"))
+        "doc_id", F.xxhash64("text").alias("content"), F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"), content.alias("whole"),
+        F.octet_length("_bare").alias("size"), F.xxhash64(F.substring("_bare", 1, PREFIX_CHARS)).alias("start"))
     keys = stable(measured.groupBy("size", "start").agg(F.count("*").alias("n")))
     same_size = keys.groupBy("size").agg(F.sum("n").alias("rows")).where("rows > 1").select("size")
     same_start = keys.join(same_size, "size", "left_semi").where("n > 1").select("size", "start", F.lit(True).alias("open"))
 
-    whole = F.sha2(_bare("text"), 256)
-    rows = stable(measured.join(same_start, ["size", "start"], "left").select(
-        "doc_id", F.xxhash64("text").alias("content"), F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"), F.coalesce("open", F.lit(False)).alias("open"),
-        (whole if all_digests else F.when(F.col("open"), whole)).alias("text_sha256")))
+    digest = F.col("whole") if all_digests else F.when(F.col("open"), F.sha2(_bare("whole"), 256))
+    rows = stable(measured.join(small_side(same_start), ["size", "start"], "left").select(
+        "doc_id", "content", "n_chars", F.coalesce("open", F.lit(False)).alias("open"), digest.alias("text_sha256")))
     # Stored first: an aggregate in the join's own stage would keep a very large group in one task.
     groups = stable(rows.where("open").groupBy("text_sha256")
                     .agg(F.min(F.struct(-F.col("n_chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))

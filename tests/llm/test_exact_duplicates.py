@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter, defaultdict
 
@@ -43,4 +44,7 @@ def test_digests_only_where_needed(spark, all_digests):
 
 def test_whole_table(spark, sf001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
-    assert decisions(exact_duplicate_groups(spark, sf001)) == brute(docs)
+    got = exact_duplicate_groups(spark, sf001)
+    assert decisions(got) == brute(docs)
+    digests = {i: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]", "", t or "").encode()).hexdigest() for i, t in docs}
+    assert {r.doc_id: r.text_sha256 for r in got.collect()} == digests
