@@ -24,6 +24,9 @@ from powertrail.operators.staging import stable
 from powertrail.session import checkpoint_dir
 
 
+#: The least share of a text's words that its main language must have.
+CLEAR_SHARE = 0.5
+
 #: Holds a hash of the text while documents are matched with decisions on them.
 _CONTENT = "_content"
 
@@ -33,10 +36,15 @@ def _columns(docs: DataFrame) -> list[Column]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: NULL, empty, and texts without letters."""
+    """Keep documents with a clear main language, one that has at least half of the words.
+
+    NULL, empty and letterless texts have none, nor have lists of words from
+    many languages. While no document names its language, none can be learned,
+    and every text with a letter stays.
+    """
     languages = learned(docs.select("text", "lang"))
     found = identified(docs.select(F.struct(*_columns(docs)).alias("_row"), "text"), languages)
-    rejected = F.col("lang_pred") == UNDETERMINED if languages.names else ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < CLEAR_SHARE) if languages.names else ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.where(~rejected).select("_row.*")
 
 
