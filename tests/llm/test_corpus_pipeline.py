@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tables):
     assert ids(corpus_pipeline.no_benchmark_text(spark, docs, tables)) == [2, 3]
 
 
+def test_texts_without_a_main_language_go(spark, tables):
+    # Made-up languages, each with letters of its own.
+    pick = random.Random(3)
+    words = {lang: ["".join(pick.choices(letters, k=6)) for _ in range(40)] for lang, letters in (("x", "abcde"), ("y", "klmno"), ("z", "uvwst"))}
+    rows = [(i, " ".join(own), lang) for i, (lang, own) in enumerate(words.items())]
+    mix = lambda *counts: " ".join(w for own, n in zip(words.values(), counts, strict=True) for w in own[:n])
+    rows += [(10, mix(30, 30, 30), None), (11, mix(12, 40, 12), None), (12, mix(9, 0, 0), None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", 0, "own") for i, t, lang in rows], DOCS)
+    assert ids(corpus_pipeline.known_language(spark, docs, tables)) == [0, 1, 11, 12, 2]
+
+
 def test_copies_without_an_id_or_under_one_id_go_too(spark, tables):
     docs = made_up(spark, (None, "a b"), (None, "ab"), (3, "a b"), (None, "other"), (None, "c"), (None, "c"))
     left = corpus_pipeline.no_exact_copies(spark, docs, tables).collect()
