@@ -69,6 +69,9 @@ def main(argv: list[str] | None = None) -> None:
     for name, text, places in (("large-log", "one log file of any size to sessions", ["log", "output", "quarantine"]),
                                ("readings", "log folder to a typed readings table by day", ["logs", "output", "quarantine"]),
                                ("energy", "log folder to energy per device and day", ["logs", "output", "quarantine"]),
+                               ("on-periods", "log folder to power-on periods across files", ["logs", "output", "quarantine"]),
+                               ("room-response", "log folder to degrees per hour of each device", ["logs", "output", "quarantine"]),
+                               ("outdoor-temperature", "outdoor temperature over each earlier session", ["sessions", "weather", "output", "quarantine"]),
                                ("history", "log folder and earlier sessions to one history", ["logs", "sessions", "output", "quarantine"])):
         job = sub.add_parser(name, help=text)
         for place in places:
@@ -94,6 +97,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_readings_table(spark, args.logs, args.output, args.quarantine)
     elif args.job == "energy":
         jobs.run_device_energy(spark, args.logs, args.output, args.quarantine)
+    elif args.job == "on-periods":
+        jobs.run_on_periods(spark, args.logs, args.output, args.quarantine)
+    elif args.job == "room-response":
+        jobs.run_room_response(spark, args.logs, args.output, args.quarantine)
+    elif args.job == "outdoor-temperature":
+        jobs.run_outdoor_temperature(spark, args.sessions, args.weather, args.output, args.quarantine)
     elif args.job == "history":
         jobs.run_session_history(spark, args.logs, args.sessions, args.output, args.quarantine)
     elif args.job == "sessions-stream":

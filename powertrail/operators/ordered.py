@@ -71,24 +71,31 @@ def positions_within(df: DataFrame, key: str, order: list[Column],
     return out.select(*df.columns, "pos", *flags, *latest)
 
 
-def state_runs(df: DataFrame, key: str, order: list[Column], on: Column,
-               n_ranges: int | None = None) -> DataFrame:
-    """Closed runs of consecutive on rows per key.
+def runs_within(df: DataFrame, key: str, order: list[Column], on: Column, n_ranges: int | None = None,
+                facts: dict[str, Column] | None = None) -> DataFrame:
+    """Runs of consecutive on rows per key.
 
-    Returns one row per run that some off row follows (a run still open at the
-    key's last row is dropped): key, `run_pos` (position of its first row),
-    `n_rows`, and `first` / `last` structs of the run's first and last rows.
+    Returns one row per run: key, `run_pos` (position of its first row),
+    `n_rows`, `first` / `last` structs of the run's first and last rows,
+    `closed` (whether a row of the key follows), and the aggregates `facts` over
+    the run's rows.
     """
     ranked = positions_within(df.withColumn("_on", on), key, order, {"_n_on": F.col("_on")},
                               n_ranges)
     key_sizes = ranked.groupBy(F.col(key).alias("_sk")).agg(F.max("pos").alias("_size"))
     row = F.struct(*[F.col(c) for c in df.columns])
+    facts = facts or {}
     runs = (ranked.where(F.coalesce(F.col("_on"), F.lit(False)))
             .groupBy(key, (F.col("pos") - F.col("_n_on")).alias("_island"))
             .agg(F.min("pos").alias("run_pos"), F.max("pos").alias("_last_pos"),
                  F.count(F.lit(1)).alias("n_rows"),
                  F.min_by(row, F.col("pos")).alias("first"),
-                 F.max_by(row, F.col("pos")).alias("last")))
-    closed = runs.join(key_sizes, runs[key].eqNullSafe(key_sizes._sk)) \
-        .where(F.col("_last_pos") < F.col("_size"))
-    return closed.select(key, "run_pos", "n_rows", "first", "last")
+                 F.max_by(row, F.col("pos")).alias("last"), *[c.alias(name) for name, c in facts.items()]))
+    return runs.join(key_sizes, runs[key].eqNullSafe(key_sizes._sk)) \
+        .select(key, "run_pos", "n_rows", "first", "last", (F.col("_last_pos") < F.col("_size")).alias("closed"), *facts)
+
+
+def state_runs(df: DataFrame, key: str, order: list[Column], on: Column,
+               n_ranges: int | None = None) -> DataFrame:
+    """The closed runs of `runs_within`: a run still open at the key's last row is dropped."""
+    return runs_within(df, key, order, on, n_ranges).where("closed").drop("closed")

@@ -20,10 +20,11 @@ from powertrail.operators.runs import (
     RUN_V1_COLUMNS, RUN_V2_COLUMNS, parsed_blocks, parsed_runs, rejected_lines, rejects_of_blocks, runs_of_blocks, runs_v1, runs_v2,
 )
 from powertrail.operators.staging import stable
+from powertrail.plans.devices import on_periods_of, room_response_of, untimed_of
 from powertrail.plans.logs import quarantine_of
 from powertrail.plans.readings import energy_of, left_out_of, readings_of
 from powertrail.plans.sessions import preview_of
-from powertrail.plans.timelines import history_of, history_rejects_of
+from powertrail.plans.timelines import history_of, history_rejects_of, hourly_temperature_of, outdoor_temperature_of
 from powertrail.plans.weather import (
     ENRICHED_COLUMNS, enrich_of, parseable_sessions_of, unparseable_sessions_of,
 )
@@ -102,6 +103,35 @@ def run_device_energy(spark: SparkSession, log_dir: str, output: str, quarantine
     energy_of(readings).write.mode("overwrite").parquet(output)
 
 
+def run_on_periods(spark: SparkSession, log_dir: str, output: str, quarantine: str) -> None:
+    """The power-on periods of a log folder's devices across its files, written as Parquet.
+
+    `quarantine` gets the rejected lines, and how many readings were left out
+    for lack of a time.
+    """
+    files = log_folder(spark, log_dir)
+    quarantine_of(files).write.mode("overwrite").parquet(f"{quarantine}/log_lines")
+    readings = stable(readings_of(files))
+    untimed_of(readings).write.mode("overwrite").parquet(f"{quarantine}/left_out")
+    on_periods_of(readings).write.mode("overwrite").parquet(output)
+
+
+def run_room_response(spark: SparkSession, log_dir: str, output: str, quarantine: str) -> None:
+    """How fast a log folder's devices warm or cool their rooms, written as Parquet; rejected lines go to `quarantine`."""
+    files = log_folder(spark, log_dir)
+    quarantine_of(files).write.mode("overwrite").parquet(quarantine)
+    room_response_of(readings_of(files)).write.mode("overwrite").parquet(output)
+
+
+def run_outdoor_temperature(spark: SparkSession, session_dir: str, weather_file: str, output: str, quarantine: str) -> None:
+    """Earlier session lines with the outdoor temperature over their length, written as Parquet."""
+    session_lines, weather_lines = text_lines(spark, session_dir), text_lines(spark, weather_file)
+    SR.session_row_quarantine(session_lines).write.mode("overwrite").parquet(f"{quarantine}/sessions")
+    W.weather_quarantine(weather_lines).write.mode("overwrite").parquet(f"{quarantine}/weather")
+    temperatures = hourly_temperature_of(W.observations(weather_lines))
+    outdoor_temperature_of(SR.session_rows(session_lines), temperatures).write.mode("overwrite").parquet(output)
+
+
 def run_session_history(spark: SparkSession, log_dir: str, session_dir: str, output: str, quarantine: str) -> None:
     """New logs and earlier session lines of both layouts as one history, written as delimited text."""
     lines = text_lines(spark, session_dir)

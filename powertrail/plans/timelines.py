@@ -13,6 +13,7 @@ from powertrail.operators.filters import keep_active_devices
 from powertrail.operators.ordered import positions_within
 from powertrail.operators.pinning import pinned
 from powertrail.operators.runs import RUN_V1_COLUMNS, RUN_V2_COLUMNS
+from powertrail.operators.staging import stable
 from powertrail.operators.sweep import along_time
 from powertrail.plans.logs import runs_v2_of
 from powertrail.plans.sessions import sessions_v2_of
@@ -77,6 +78,33 @@ def hourly_temperature_of(observations: DataFrame, longest_gap: int = LONGEST_GA
     return hours.select("city", (epoch + F.expr("make_dt_interval(0, CAST(h AS INT))")).alias("hour"), temp.alias("temp"), (since == 0).alias("measured"))
 
 
+def outdoor_temperature_of(sessions: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """The outdoor temperature over the whole length of each session.
+
+    `sessions` are session rows, `temperatures` has one `temp` per city and full
+    hour. A session spans the hours from the last one before its start to the
+    first one after its end, both included. Returns one row per session with
+    n_hours, n_known (hours with a temperature), avg_temp, min_temp, max_temp.
+    A session without a readable end, or that ends before it starts, spans none.
+
+    Only distinct spans of a city meet its temperatures, cut to the hours that
+    the city has, so neither a busy city nor a wrong year makes many rows.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    hour = lambda at: seconds_between(epoch, at) / 3600
+    spans = sessions.withColumn("end_ts", parse_minute("end_time")).withColumns(
+        {"_a": F.floor(hour("start_ts")), "_b": F.when(F.col("end_ts") >= F.col("start_ts"), F.ceil(hour("end_ts")))})
+    hourly = stable(temperatures.select("city", F.floor(hour("hour")).alias("h"), "temp"))
+    reach = hourly.groupBy("city").agg(F.min("h").alias("first"), F.max("h").alias("last"))
+    inside = (spans.where("_b is not null").select("city", "_a", "_b").distinct().join(reach, "city").where("_a <= last and _b >= first")
+              .select("city", "_a", "_b", F.explode(F.sequence(F.greatest("_a", "first"), F.least("_b", "last"))).alias("h")))
+    temps = inside.join(hourly, ["city", "h"]).groupBy("city", "_a", "_b").agg(
+        F.count("*").alias("n_known"), *[F.round(f("temp"), 9).alias(f"{name}_temp") for name, f in (("avg", F.avg), ("min", F.min), ("max", F.max))])
+    return spans.join(temps, ["city", "_a", "_b"], "left").select(
+        "device_id", "session_id", "n_readings", "city", "start_ts", "end_ts", F.coalesce(F.col("_b") - F.col("_a") + 1, F.lit(0)).alias("n_hours"),
+        F.coalesce("n_known", F.lit(0)).alias("n_known"), "avg_temp", "min_temp", "max_temp")
+
+
 def _earlier(lines: DataFrame) -> DataFrame:
     """Earlier session lines of either row layout, with `ok` false on those that fit neither."""
     fields = F.split("line", ",", -1)
@@ -118,6 +146,11 @@ def hourly_city_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_temperature_of(W.observations(weather_lines_table(spark, tables_dir)))
 
 
+def session_outdoor_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every earlier session with the outdoor temperature over its whole length."""
+    return outdoor_temperature_of(SR.session_rows(session_lines_table(spark, tables_dir)), hourly_city_temperature(spark, tables_dir))
+
+
 def session_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of new logs and of earlier output in one table."""
     return history_of(session_lines_table(spark, tables_dir), runs_v2_of(log_files_table(spark, tables_dir)))
