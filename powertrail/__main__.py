@@ -59,6 +59,12 @@ def main(argv: list[str] | None = None) -> None:
     rs.add_argument("checkpoint")
     rs.add_argument("--once", action="store_true")
 
+    ls = sub.add_parser("load-stream", help="energy per city and hour as log files land")
+    ls.add_argument("logs")
+    ls.add_argument("store")
+    ls.add_argument("checkpoint")
+    ls.add_argument("--once", action="store_true")
+
     ws = sub.add_parser("weather-stream", help="enrich session lines as they land")
     ws.add_argument("sessions")
     ws.add_argument("weather")
@@ -109,6 +115,14 @@ def main(argv: list[str] | None = None) -> None:
         source = streams.log_file_stream(spark, args.logs, args.files_per_batch)
         streams.start_sessions_stream(source, args.store, args.checkpoint,
                                       trigger_once=args.once).awaitTermination()
+    elif args.job == "load-stream":
+        both = [streams.start_load_stream(streams.log_file_stream(spark, args.logs), args.store, f"{args.checkpoint}/load", trigger_once=args.once),
+                streams.start_rejects_stream(streams.log_file_stream(spark, args.logs), f"{args.store}/rejects", f"{args.checkpoint}/rejects",
+                                             trigger_once=args.once)]
+        if not args.once:
+            spark.streams.awaitAnyTermination()  # one that fails ends the job
+        for query in both:
+            query.awaitTermination()
     elif args.job == "rejects-stream":
         source = streams.log_file_stream(spark, args.logs)
         streams.start_rejects_stream(source, args.output, args.checkpoint,

@@ -40,7 +40,12 @@ def first_deliveries(files: DataFrame) -> DataFrame:
 
 def readings_of(files: DataFrame) -> DataFrame:
     """Typed readings of log files (path, modified_at, content), each once; what can't be read is NULL."""
-    r = readings_with_header(first_deliveries(files)).where("not repeated")
+    return readings_of_distinct(first_deliveries(files))
+
+
+def readings_of_distinct(files: DataFrame) -> DataFrame:
+    """The same for files of which no two have equal content."""
+    r = readings_with_header(files).where("not repeated")
     event_ts = parse_minute("event_time")
     return r.select("path", "line_no", F.col("header_line").alias("header_line_no"), "device_id", "province", "city", "state", "is_on",
                     F.col("attr1").alias("mode"), number_or_null("attr2").alias("set_temp"), number_or_null("attr3").alias("room_temp"),
@@ -48,6 +53,29 @@ def readings_of(files: DataFrame) -> DataFrame:
         .withColumn("day", F.to_date("event_ts"))
 
 
+def _held(readings: DataFrame, longest_gap: int) -> DataFrame:
+    """Readings with the `minutes` for which their watts hold: until the next one of their header block."""
+    known = readings.where("watts is not null and event_ts is not null")
+    block = Window.partitionBy("path", "header_line_no").orderBy("event_ts", "line_no")
+    return known.select("device_id", "province", "city", "day", "watts", "event_ts",
+                        minutes_between("event_ts", F.lead("event_ts").over(block)).alias("minutes")).where(F.col("minutes").between(1, longest_gap))
+
+
+def hourly_load_of(readings: DataFrame, longest_gap: int = LONGEST_GAP_MINUTES) -> DataFrame:
+    """Kilowatt-hours per device, city and clock hour: device_id, city, hour, minutes, kwh.
+
+    Watts hold as in `energy_of`. An interval across full hours is split, so
+    that each hour gets its share. Readings without a city are left out.
+    """
+    past = F.minute("event_ts")
+    held = _held(readings, longest_gap).where("city is not null").select(
+        "device_id", "city", "watts", (F.col("event_ts") - F.make_dt_interval(mins=past)).alias("first"), past.alias("a"), (past + F.col("minutes")).alias("b"))
+    shares = held.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("b") - 1) / 60).cast("int"))).alias("k")).select(
+        "device_id", "city", "watts", (F.col("first") + F.make_dt_interval(hours=F.col("k"))).alias("hour"),
+        (F.least(F.col("b"), 60 * (F.col("k") + 1)) - F.greatest(F.col("a"), 60 * F.col("k"))).alias("minutes"))
+    return shares.groupBy("device_id", "city", "hour").agg(F.sum("minutes").cast("bigint").alias("minutes"), (F.sum(F.col("watts") * F.col("minutes")) / 60000).alias("kwh"))
+
+
 def energy_of(readings: DataFrame, longest_gap: int = LONGEST_GAP_MINUTES) -> DataFrame:
     """Kilowatt-hours per device, place and day: device_id, province, city, day, minutes, kwh.
 
@@ -56,10 +84,7 @@ def energy_of(readings: DataFrame, longest_gap: int = LONGEST_GAP_MINUTES) -> Da
     then the device was silent, and nothing is counted. An interval across
     midnight is split between both days.
     """
-    known = readings.where("watts is not null and event_ts is not null")
-    block = Window.partitionBy("path", "header_line_no").orderBy("event_ts", "line_no")
-    held = known.select("device_id", "province", "city", "day", "watts", "event_ts",
-                        minutes_between("event_ts", F.lead("event_ts").over(block)).alias("minutes")).where(F.col("minutes").between(1, longest_gap))
+    held = _held(readings, longest_gap)
     to_midnight = F.lit(1440) - F.hour("event_ts") * 60 - F.minute("event_ts")
     today = F.least("minutes", to_midnight)
     shares = F.array(F.struct("day", today.alias("minutes")), F.struct(F.date_add("day", 1).alias("day"), (F.col("minutes") - today).alias("minutes")))

@@ -13,7 +13,7 @@ Design:
   where its device has become active.
 
 Stores (all under one `store` folder): `runs/`, `quarantine/`, `waiting/`,
-`tally/`, `sessions/`, `enriched/`, `file_runs/`, `file_versions/`.
+`tally/`, `sessions/`, `enriched/`, `file_runs/`, `file_versions/`, `load/`.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
 from powertrail.operators.runs import RUN_V2_COLUMNS, parsed_runs, rejected_lines, runs_v2
 from powertrail.operators.staging import stable
 from powertrail.plans.logs import runs_v2_of
+from powertrail.plans.readings import hourly_load_of, readings_of_distinct
 from powertrail.plans.weather import ENRICHED_COLUMNS, enrich_of
 
 LOG_FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
@@ -227,6 +228,32 @@ def current_activity(spark: SparkSession, store: str, min_sessions: int = MIN_SE
     return counts.withColumn("active", F.col("n_long_runs") >= min_sessions)
 
 
+LOAD_SCHEMA = "device_id string, city string, hour timestamp_ntz, minutes bigint, kwh double"
+
+
+def start_load_stream(files: DataFrame, store: str, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+    """Keep the energy per city and hour current as log files land, however late they come.
+
+    A file that is delivered again, in whatever batch, counts once: Spark's
+    state store holds a digest of every content so far. No interval reaches
+    beyond its file, so a batch only adds its own files' energy, per device and
+    hour, under `load/batch_id=N`. Run the rejects stream beside it to see the
+    lines that can't be used.
+    """
+    first = files.withColumns({"digest": F.sha2("content", 256), "size": F.octet_length("content")}).dropDuplicates(["digest", "size"])
+    writer = (first.drop("digest", "size").writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: _write_batch(hourly_load_of(readings_of_distinct(batch)), _store(store, "load"), batch_id)))
+    if trigger_once:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_city_load(spark: SparkSession, store: str) -> DataFrame:
+    """The load curve so far, per city and hour: city, hour, minutes, kwh, n_devices."""
+    return _read_store(spark, _store(store, "load"), LOAD_SCHEMA).groupBy("city", "hour").agg(
+        F.sum("minutes").alias("minutes"), F.sum("kwh").alias("kwh"), F.count_distinct("device_id").alias("n_devices"))
+
+
 def current_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return _read_store(spark, _store(store, "quarantine"), QUARANTINE_SCHEMA).drop("batch_id")
 

@@ -62,6 +62,24 @@ def energy(rows, longest=1440):
     return out
 
 
+def hourly(rows, longest=1440):
+    """Minute by minute, per city and hour: minutes, watt-minutes, devices."""
+    blocks, out = defaultdict(list), defaultdict(lambda: [0, 0.0, set()])
+    for r in rows:
+        if r[12] is not None and r[13] is not None:
+            blocks[r[0], r[2]].append((r[13], r[1], r))
+    for block in blocks.values():
+        block.sort(key=lambda x: x[:2])
+        for (at, _, r), (until, _, _) in zip(block, block[1:]):
+            n = (until - at) // datetime.timedelta(minutes=1)
+            for minute in range(n if n <= longest and r[5] is not None else 0):
+                slot = out[r[5], (at + datetime.timedelta(minutes=minute)).replace(minute=0)]
+                slot[0] += 1
+                slot[1] += r[12]
+                slot[2] |= {r[3]} - {None}
+    return {k: (n, pytest.approx(watts / 60000), len(devices)) for k, (n, watts, devices) in out.items()}
+
+
 def table(spark, files):
     return spark.createDataFrame(files, "path string, modified_at timestamp_ntz, content string")
 

@@ -13,6 +13,7 @@ from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import log_folder
 from powertrail.streaming import jobs as S
 from test_fixtures import F1_7, F1_8, F2_9
+from test_readings import hourly, typed
 
 
 def write(path, text):
@@ -52,6 +53,20 @@ def test_raw_folder_stream_survives_restart(spark):
     assert [(r.path, r.line_no, r.reason) for r in rejects] == [("10.csv", 2, "short_reading")]
 
 
+def test_load_stream_counts_each_content_once(spark, data_root):
+    """The files land in three batches; every second one comes again in a later batch."""
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    files = [tuple(r) for r in spark.read.parquet(f"{data_root}/odd/log_files.parquet").select("path", "modified_at", "content").collect()]
+    for phase in range(3):
+        again = [(f"again/{phase}/{path}", at, text) for path, at, text in files[::2]] if phase else []
+        spark.createDataFrame(files[phase::3] + again, S.LOG_FILE_SCHEMA).coalesce(2).write.mode("append").parquet(f"{root}/in")
+        S.start_load_stream(S.parquet_table_stream(spark, f"{root}/in", S.LOG_FILE_SCHEMA), f"{root}/store", f"{root}/checkpoint",
+                            trigger_once=True).awaitTermination()
+    got = S.current_city_load(spark, f"{root}/store").collect()
+    want = hourly(typed(files))
+    assert len(got) == len(want) > 0 and all(tuple(r)[2:] == want[r.city, r.hour] for r in got)
+
+
 def test_rejects_stream_is_exactly_once(spark):
     root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     logs = f"{root}/logs"
