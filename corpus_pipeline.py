@@ -25,7 +25,7 @@ from powertrail.session import checkpoint_dir
 
 
 #: The least share of a text's words that its main language must have.
-CLEAR_SHARE = 0.5
+CLEAR_SHARE = 0.4
 
 #: Holds a hash of the text while documents are matched with decisions on them.
 _CONTENT = "_content"
@@ -36,16 +36,18 @@ def _columns(docs: DataFrame) -> list[Column]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents with a clear main language, one that has at least half of the words.
+    """Keep documents with a clear main language, one with at least 40 % of the words.
 
     NULL, empty and letterless texts have none, nor have lists of words from
     many languages. While no document names its language, none can be learned,
     and every text with a letter stays.
     """
     languages = learned(docs.select("text", "lang"))
-    found = identified(docs.select(F.struct(*_columns(docs)).alias("_row"), "text"), languages)
+    # Other columns travel in a struct, as their names may be those that identification adds.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = identified(docs.select(others.alias("_row"), "text"), languages)
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < CLEAR_SHARE) if languages.names else ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.where(~rejected).select("_row.*")
+    return found.where(~rejected).select(*[F.col("text" if c == "text" else f"_row.`{c}`") for c in docs.columns])
 
 
 def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
