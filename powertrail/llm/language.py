@@ -98,8 +98,11 @@ def proportions(data: np.ndarray, offsets: np.ndarray, languages: Languages) ->
     if not languages.names or not worded.any():
         return result
     buckets = _trigrams(data, offsets)
-    sums = np.stack([np.concatenate([[0], np.cumsum(x[buckets], dtype=np.float64)]) for x in languages.log_shares])
-    scores = sums[:, words.ends] - sums[:, words.starts]
+    scores = np.empty((len(languages.names), len(words.starts)))
+    sums = np.zeros(len(data) + 1)
+    for k, log_shares in enumerate(languages.log_shares):  # one at a time, as the sums take eight bytes for each byte of text
+        np.cumsum(log_shares[buckets], dtype=np.float64, out=sums[1:])
+        scores[k] = sums[words.ends] - sums[words.starts]
     odds = np.exp(np.maximum(scores - scores.max(axis=0), -50))
 
     _, first = _of(words.first, worded)
