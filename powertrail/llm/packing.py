@@ -67,8 +67,13 @@ def packed(docs: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
     """
     docs = docs.where("n_tokens > 0").select("doc_id", F.col("n_tokens").cast("bigint").alias("n_tokens"), "source", "cluster")
     groups = docs.count() // group_rows + 1
-    # Repeated ids must not all meet in one group, so other columns take part in the choice.
-    grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "n_tokens", "source"), F.lit(groups)))
+    # Rows that are repeated many times are counted, and dealt to groups in shares.
+    upto = lambda n: F.explode(F.sequence(F.lit(1).cast("bigint"), n))
+    shares = (docs.groupBy(*docs.columns).agg(F.count("*").alias("times"))
+              .select("*", upto(F.ceil(F.col("times") / group_rows)).alias("share")))
+    grouped = (shares.withColumn("group", F.pmod(F.xxhash64("doc_id", "n_tokens", "source", "cluster", "share"), F.lit(groups)))
+               .select("*", upto(F.least(F.lit(group_rows).cast("bigint"), F.col("times") - (F.col("share") - 1) * group_rows)).alias("copy"))
+               .select(*docs.columns, "group"))
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
         sizes = group["n_tokens"].to_pylist()

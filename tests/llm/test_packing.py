@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -56,6 +56,14 @@ def test_near_copies_and_other_white_space_do_not_share_a_sequence(spark):
     assert len(set(of.values())) == 3
 
 
+def test_rows_repeated_very_often_are_spread_over_groups(spark):
+    docs = spark.createDataFrame([(5, 40, None, None, "own")] * 405 + [(i, 40, "a", None, "own") for i in range(10, 15)], DOCS)
+    got = packed(docs, capacity=100, group_rows=10).collect()
+    assert Counter(r.doc_id for r in got) == {5: 405, **{i: 1 for i in range(10, 15)}}
+    groups = Counter(r.sequence_id >> 32 for r in got)
+    assert len(groups) > 15 and max(groups.values()) <= 80
+
+
 def test_empty_table(spark):
     assert packed(spark.createDataFrame([], DOCS)).count() == 0
     assert packed_with_copies(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
