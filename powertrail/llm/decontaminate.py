@@ -4,7 +4,8 @@ Each task sorts the word suffixes of its share of the corpus once and looks up
 every window of the benchmark by binary search. A found range of the suffix
 array holds all occurrences, so the answer carries the places of every match,
 not only the fact. Suffixes that begin with a word that no benchmark item has
-cannot match and are left out of the array.
+cannot match and are left out of the array, and windows whose first words
+nowhere follow each other are not looked up.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powertrail.llm.words import PLAIN, annotated, covered, sums_by_text, text_blocks, words_of
+from powertrail.llm.words import PLAIN, annotated, covered, mixed, text_blocks, words_of
 
 #: Benchmark text that goes to every executor at once; a larger benchmark is searched in several passes.
 BENCHMARK_BLOCK_BYTES = 16 << 20
+#: Size of the table that tells which beginnings of windows a block has: two to this power.
+BEGINNING_BITS = 22
 
 MATCH = "struct<item_id:string,start:bigint,n_words:bigint>"
 
@@ -95,6 +98,17 @@ def _bound(array: np.ndarray, tests: Tests, after: bool) -> np.ndarray:
     return low
 
 
+def _possible(keys: np.ndarray, tests: Tests) -> Tests:
+    """The windows whose first words may follow each other somewhere in a block; a hash of them tells."""
+    place = lambda key: mixed(key) >> np.uint64(64 - BEGINNING_BITS)
+    begun = np.zeros(1 << BEGINNING_BITS, bool)
+    begun[place(keys[0])] = True
+    # A window that doesn't fill its first key may go on with any word.
+    open_ = begun[place(tests.keys[0])] | (tests.widths < 64 // tests.bits)
+    return tests._replace(keys=tests.keys[:, open_], masks=tests.masks[:, open_], widths=tests.widths[open_],
+                          places=tests.places[open_], owner=tests.owner[open_])
+
+
 def _lists(values: pa.Array, rows: np.ndarray, n: int) -> pa.Array:
     """Values, ordered by row, as one list per row."""
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), values)
@@ -112,6 +126,7 @@ def search(data: np.ndarray, offsets: np.ndarray, tests: Tests) -> list[pa.Array
     keys = _packed(codes, tests.bits, tests.levels)[:, suffixes]
     order = np.lexsort(keys[::-1])
     suffixes, keys = suffixes[order], keys[:, order]
+    tests = _possible(keys, tests)
     low, high = (_bound(keys, tests, after) for after in (False, True)) if len(suffixes) else (np.zeros(len(tests.widths), np.int64),) * 2
     times = high - low
     test = np.repeat(np.arange(len(times)), times)

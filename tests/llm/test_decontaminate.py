@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -65,3 +66,4 @@ def test_whole_table(spark, sf001):
     for row in got[:60]:
         hits, found = brute(docs[row.doc_id], items, 10)
         assert (row.n_hit, row.n_items) == (len(hits), len(found))
+        assert row.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
