@@ -90,9 +90,11 @@ def sharded(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> DataF
     Adds `shard`, from 0, and `slot`, the row's place in its shard by key,
     gapless from 0. Rows with equal keys stay in one shard, in any order. With
     fewer rows than shards some shards are empty. Only the given columns are
-    exchanged.
+    exchanged. A NULL key becomes 16 zero bytes and a NULL size 0. Columns of
+    `rows` named `shard` or `slot` are replaced, and one named `pos` is dropped.
     """
-    rows = stable(rows)
+    rows = stable(rows.drop("shard", "slot", "pos").withColumns({
+        "key": F.coalesce("key", F.lit(bytes(16))), "size": F.coalesce("size", F.lit(0).cast("bigint"))}))
     edges = _bytes(splitters(rows.select("key", "size"), shards, tolerance))
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

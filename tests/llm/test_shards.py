@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ ROWS = "key binary, size bigint, shard string"
 
 
 def rows(spark, sizes, key=lambda i: i):
-    return spark.createDataFrame([(bytearray(key(i).to_bytes(16, "big")), n, "own") for i, n in enumerate(sizes)], ROWS).drop("shard")
+    return spark.createDataFrame([(bytearray(key(i).to_bytes(16, "big")), n, "own") for i, n in enumerate(sizes)], ROWS)
 
 
 @pytest.mark.parametrize("key", [lambda i: i, lambda i: i << 64, lambda i: (i * 0x9E3779B97F4A7C15F39CC0605CEDC835) % (1 << 128), lambda i: i // 50])
@@ -31,9 +33,18 @@ def test_few_equal_and_no_rows(spark):
     assert len(splitters(rows(spark, [1]), 4)) == 3
 
 
+def test_missing_keys_and_sizes(spark):
+    odd = spark.createDataFrame([(None, 5, "own"), (None, None, None), (bytearray(b"k" * 16), None, "own"), (bytearray(b"m" * 16), 5, "own")], ROWS)
+    got = sorted(tuple(r) for r in sharded(odd, 2).select("shard", "slot", "size", F.col("key").cast("string")).collect())
+    assert [x[:2] for x in got if x[3].startswith("\0")] == [(0, 0), (0, 1)]
+    assert [x[0] for x in got if x[3].startswith("m")] == [1] and len(got) == 4 and sum(x[2] for x in got) == 10
+
+
 def test_whole_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = document_shards(spark, sf001)
     total, largest = docs.select(F.octet_length("text") + 16).agg(F.sum("(octet_length(text) + 16)"), F.max("(octet_length(text) + 16)")).first()
+    sums = {r.doc_id: (r.size, r.text_crc32) for r in got.collect()}
+    assert sums == {r.doc_id: (len((r.text or "").encode()) + 16, zlib.crc32((r.text or "").encode())) for r in docs.collect()}
     sizes = [r[1] for r in got.groupBy("shard").agg(F.sum("size")).collect()]
     assert sum(sizes) == total and len(sizes) == 40 and max(abs(s - total / 40) for s in sizes) <= 1.01 * largest
