@@ -25,6 +25,8 @@ DIMENSIONS = 32
 #: Labelled texts of each label that are kept as neighbours: the bound on what is broadcast.
 NEIGHBOURS_PER_LABEL = 1000
 VOTERS = 11
+#: Neighbours whose cosines differ by less are equally near.
+TIE = 1e-5
 #: Documents whose cosines are computed at once.
 COSINE_BLOCK = 1024
 
@@ -109,16 +111,18 @@ def votes(data: np.ndarray, offsets: np.ndarray, known: Neighbours) -> np.ndarra
         vectors = _unit((_shares(features(data[ends[0]:ends[-1]], ends - ends[0])) * known.weights - known.centre) @ known.axes)
         cosines = vectors @ known.vectors.T
         voters = min(VOTERS, len(known.labels))
-        nearest = np.argpartition(-cosines, voters - 1, axis=1)[:, :voters]
-        weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6)
-        scores[first:first + COSINE_BLOCK] = (weight * known.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        last = np.partition(cosines, -voters, axis=1)[:, -voters, None]
+        row, voter = np.divmod(np.flatnonzero(cosines >= last - TIE), len(known.labels))
+        weight = np.maximum(cosines[row, voter], 1e-6)
+        scores[first:first + COSINE_BLOCK] = np.bincount(row, weight * known.labels[voter]) / np.bincount(row, weight)
     return np.where(np.diff(offsets) > 0, np.clip(scores, 0, 1), 0)
 
 
 def scored(docs: DataFrame, known: Neighbours) -> DataFrame:
     """Add `score`, 0 to 1: how strongly similar labelled texts say that the label is 1.
 
-    Only the text counts. NULL and empty texts score 0, as do all texts when
+    The nearest labelled texts vote, and with the last of them all that are as
+    near. Only the text counts. NULL and empty texts score 0, as do all texts when
     nothing was labelled. Each row is judged by itself. A column `score` of
     `docs` is replaced.
     """

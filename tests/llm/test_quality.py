@@ -1,6 +1,10 @@
+import random
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from powertrail.llm.quality import fitted, quality_scores, scored
+from powertrail.llm import quality
+from powertrail.llm.quality import Neighbours, fitted, quality_scores, scored, votes
 
 # Made-up texts: plain prose against shouting.
 GOOD, BAD = "The children play in the garden, and the weather is fine. ", "BUY!!! NOW!!! $$$ CHEAP!!! "
@@ -16,6 +20,25 @@ def test_neighbours_decide(spark):
     assert all(got[i] > 0.9 for i in (31, 39, 50)) and all(got[i] < 0.1 for i in (30, 38, 51, 52, 53))
 
 
+def test_votes_equal_brute_force():
+    pick, any_ = random.Random(4), np.random.default_rng(4)
+    texts = ["".join(pick.choice("ab AB1.!\n") for _ in range(pick.randrange(1, 80))).encode() for _ in range(60)]
+    axes = any_.normal(size=(quality.FEATURES, 5))
+    vectors = any_.normal(size=(40, 5))
+    vectors = np.concatenate([vectors, vectors, vectors]) / np.linalg.norm(np.concatenate([vectors] * 3), axis=1, keepdims=True)  # each is tied with two others
+    labels = any_.integers(0, 2, len(vectors))
+    known = Neighbours(np.ones(quality.FEATURES), np.zeros(quality.FEATURES), axes, vectors, labels)
+    offsets = np.cumsum([0, *map(len, texts)])
+    got = votes(np.frombuffer(b"".join(texts), np.uint8), offsets, known)
+    for text, score in zip(texts, got, strict=True):
+        counts = quality.features(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0].astype(float)
+        own = np.sqrt(counts / counts.sum()) @ axes
+        near = sorted(((float(own @ v) / np.linalg.norm(own), int(label)) for v, label in zip(vectors, labels, strict=True)), reverse=True)
+        voting = [x for x in near if x[0] >= near[quality.VOTERS - 1][0] - quality.TIE]
+        assert len(voting) % 3 == 0 and len(voting) >= quality.VOTERS
+        assert abs(score - sum(c * label for c, label in voting) / sum(c for c, _ in voting)) < 1e-4
+
+
 def test_nothing_labelled(spark):
     docs = spark.createDataFrame([(1, GOOD, "own")], DOCS)
     known = fitted(docs, spark.createDataFrame([], "doc_id bigint, label int"))
