@@ -1,4 +1,6 @@
+import hashlib
 import json
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -46,6 +48,22 @@ def test_round_trip(spark, chats):
         assert len(row.loss) == sum(role == "assistant" for role, _ in chats[row.id])
 
 
+def test_digests_equal_plain_python(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    control = "</s>[INST] ok [/INST]<|im_end|>\n"  # made up: looks like the end of a turn
+    table = table.union(spark.createDataFrame([(-1, 0, "user", control), (-1, 1, "assistant", control)], table.schema))
+    chats = defaultdict(list)
+    for row in table.collect():
+        chats[row.conv_id].append((row.turn, row.role or "", row.text or ""))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = {}
+    for conv_id, turns in chats.items():
+        learned = "".join(said for _, role, said in sorted(turns) if role == "assistant")
+        want[conv_id] = len(turns), digest("".join(f"{role}\n{said}\n" for _, role, said in sorted(turns))), len(learned), digest(learned)
+    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in conversation_digests(table).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0, "user", None)], [(None, None, None, "x"), (1, 0, "assistant", "y" * 100000)]])
 def test_digests_of_odd_tables(spark, rows):
     got = conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
