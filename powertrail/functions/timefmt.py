@@ -16,24 +16,19 @@ MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2
 SECOND_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
-def _make(c: Column, pattern: str, with_seconds: bool) -> Column:
-    # One regex test for the shape, then one split for the parts.
-    parts = F.split(c, "[- :]", -1)
-    y, mo, d, h, mi = (F.get(parts, F.lit(i)).try_cast("int") for i in range(5))
-    s = F.get(parts, F.lit(5)).try_cast("int") if with_seconds else F.lit(0)
-    ok = c.rlike(pattern) & (h <= 23) & (mi <= 59) & (s <= 59)
-    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
-    return F.when(ok, ts)
+def _parsed(c: Column, pattern: str) -> Column:
+    # The cast checks the ranges; the shape must be checked first, as it also takes other forms.
+    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
 def parse_minute(c: Column | str) -> Column:
     """'year-month-day hour:minute' (no seconds) to timestamp_ntz, else NULL."""
-    return _make(col_or(c), MINUTE_PATTERN, with_seconds=False)
+    return _parsed(col_or(c), MINUTE_PATTERN)
 
 
 def parse_second(c: Column | str) -> Column:
     """'year-month-day hour:minute:second' to timestamp_ntz, else NULL."""
-    return _make(col_or(c), SECOND_PATTERN, with_seconds=True)
+    return _parsed(col_or(c), SECOND_PATTERN)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -15,6 +15,7 @@ from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators import weather as W
 from powertrail.operators.filters import broadcast_if_small
 from powertrail.operators.logs import readings_with_header
+from powertrail.operators.pinning import pinned
 from powertrail.operators.staging import stable
 from powertrail.sources.tables import log_files_table, weather_lines_table
 
@@ -55,9 +56,10 @@ def readings_of_distinct(files: DataFrame) -> DataFrame:
 
 def _held(readings: DataFrame, longest_gap: int) -> DataFrame:
     """Readings with the `minutes` for which their watts hold: until the next one of their header block."""
-    known = readings.where("watts is not null and event_ts is not null")
+    keys = ("path", "header_line_no", "line_no", "device_id", "province", "city")
+    known = pinned(readings.select(*keys, "watts", "event_ts"), keys).where("watts is not null and event_ts is not null")
     block = Window.partitionBy("path", "header_line_no").orderBy("event_ts", "line_no")
-    return known.select("device_id", "province", "city", "day", "watts", "event_ts",
+    return known.select("device_id", "province", "city", F.to_date("event_ts").alias("day"), "watts", "event_ts",
                         minutes_between("event_ts", F.lead("event_ts").over(block)).alias("minutes")).where(F.col("minutes").between(1, longest_gap))
 
 
@@ -103,7 +105,8 @@ def forecast_of(energy: DataFrame, observations: DataFrame, first: str, split: s
     `split`; a day or city without weather gets the mean.
     """
     date = lambda text: F.lit(text).cast("date")
-    use = energy.where("city is not null").groupBy("city", "day").agg(F.sum("kwh").alias("kwh"))
+    # Stored, a row per city and day: the means and the days both read it.
+    use = stable(energy.where("city is not null").groupBy("city", "day").agg(F.sum("kwh").alias("kwh")))
     learning = F.col("day").between(date(first), F.date_sub(date(split), 1))
     n_days = F.datediff(date(split), date(first))
     means = use.where(learning).groupBy("city").agg((F.sum("kwh") / n_days).alias("mean")).where("mean > 0")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from powertrail.plans import logs, reports, sessions, weather
+from powertrail.functions.timefmt import MINUTE_PATTERN
+from powertrail.plans import logs, readings, reports, sessions, weather
 
 QUERIES = [logs.runs_v2_all, sessions.sessions_v2_job, weather.weather_enrichment_job,
            weather.logs_to_weather_job, reports.city_day_usage, reports.v1_v2_session_diff]
@@ -52,3 +53,11 @@ def test_nearest_match_is_a_keyed_window_plan(spark, sf001):
     text = plan_text(weather.weather_enrichment_job(spark, sf001))
     assert "Window" in text
     assert "hashpartitioning(city" in text
+
+
+@pytest.mark.parametrize("query", [
+    readings.device_energy_job,
+], ids=["energy"])
+def test_each_reading_time_is_parsed_once(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(MINUTE_PATTERN) == 1
