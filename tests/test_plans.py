@@ -57,7 +57,8 @@ def test_nearest_match_is_a_keyed_window_plan(spark, sf001):
 
 @pytest.mark.parametrize("query", [
     readings.device_energy_job,
-], ids=["energy"])
+    lambda spark, folder: readings.hourly_load_of(readings.readings_table_job(spark, folder)),
+], ids=["energy", "hourly_load"])
 def test_each_reading_time_is_parsed_once(spark, sf001, query):
     plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(MINUTE_PATTERN) == 1
