@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from powertrail.functions.text import ACTIVE_STATE, province_city, strip_one_cr_sql
 from powertrail.functions.timefmt import minutes_between, parse_minute
 from powertrail.operators import logs as L
+from powertrail.operators.pinning import pinned
 from powertrail.operators.staging import materialize
 from powertrail.plans.logs import LOG_LINE_CTES, classified_of
 from powertrail.sources.tables import log_files_table
@@ -56,7 +57,8 @@ def device_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier reading in the same block). The window works inside each file.
     """
     r = L.readings_with_header(log_files_table(spark, tables_dir))
-    r = r.withColumn("event_ts", parse_minute("event_time")).where(F.col("event_ts").isNotNull())
+    keys = ("path", "header_line", "line_no", "device_id")
+    r = pinned(r.select(*keys, parse_minute("event_time").alias("event_ts")), keys).where(F.col("event_ts").isNotNull())
     block = Window.partitionBy("path", "header_line").orderBy("event_ts", "line_no")
     r = r.withColumn("_gap", minutes_between(F.lag("event_ts").over(block), F.col("event_ts")))
     return r.groupBy("device_id", F.to_date("event_ts").alias("day")).agg(

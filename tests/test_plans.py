@@ -3,7 +3,7 @@
 import pytest
 
 from powertrail.functions.timefmt import MINUTE_PATTERN
-from powertrail.plans import logs, readings, reports, sessions, weather
+from powertrail.plans import log_reports, logs, readings, reports, sessions, weather
 
 QUERIES = [logs.runs_v2_all, sessions.sessions_v2_job, weather.weather_enrichment_job,
            weather.logs_to_weather_job, reports.city_day_usage, reports.v1_v2_session_diff]
@@ -58,7 +58,7 @@ def test_nearest_match_is_a_keyed_window_plan(spark, sf001):
 @pytest.mark.parametrize("query", [
     readings.device_energy_job,
     lambda spark, folder: readings.hourly_load_of(readings.readings_table_job(spark, folder)),
-], ids=["energy", "hourly_load"])
+    log_reports.device_reading_gaps], ids=["energy", "hourly_load", "gaps"])
 def test_each_reading_time_is_parsed_once(spark, sf001, query):
     plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(MINUTE_PATTERN) == 1
