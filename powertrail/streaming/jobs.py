@@ -141,7 +141,7 @@ def start_sessions_stream(files: DataFrame, store: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parsed_runs(batch.select("path", "content")).persist()
+        parsed = parsed_runs(batch.select("path", "content")).select("path", "runs", "rejects").persist()
         try:
             _write_batch(runs_v2(parsed), paths["runs"], batch_id)
             _write_batch(rejected_lines(parsed), paths["quarantine"], batch_id)

@@ -53,6 +53,16 @@ def test_raw_folder_stream_survives_restart(spark):
     assert [(r.path, r.line_no, r.reason) for r in rejects] == [("10.csv", 2, "short_reading")]
 
 
+def test_sessions_stream_stores_only_the_runs_that_it_writes(spark, monkeypatch):
+    root, stored = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: stored.append(df.columns) or persist(df, *level))
+    write(f"{root}/logs/7.csv", F1_7)
+    S.start_sessions_stream(S.log_file_stream(spark, f"{root}/logs"), f"{root}/store", f"{root}/ckpt", trigger_once=True).awaitTermination()
+    assert [columns for columns in stored if "runs" in columns] == [["path", "runs", "rejects"]]
+
+
 def test_load_stream_counts_each_content_once(spark, data_root):
     """The files land in three batches; every second one comes again in a later batch."""
     root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
