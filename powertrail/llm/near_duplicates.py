@@ -99,6 +99,11 @@ def _summary(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
             pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[sizes > 0].ravel().view(np.int64)))]
 
 
+def _spaceless(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text without ASCII white space, in UTF-8."""
+    return pa.array([data[a:b].tobytes().translate(None, b" \t\n\x0b\x0c\r") for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
+
+
 def _members(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     """Each text's multiset as a set of numbers: a shingle's second occurrence is another element."""
     rows, hashes, times = shingles(data, offsets)
@@ -160,7 +165,7 @@ def _across_pieces(large: DataFrame, labels: DataFrame, piece: int) -> DataFrame
     return open_.select("bucket", "representative", to("crowds").alias("one"), F.col("own").alias("two")).union(others).distinct()
 
 
-def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE) -> DataFrame:
+def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE, spaceless: bool = False) -> DataFrame:
     """The near-duplicate class of every document of (doc_id, text).
 
     Documents are linked when the weighted Jaccard similarity of their word
@@ -171,11 +176,19 @@ def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE) -> DataFrame:
     characters, A-Z read as a-z. Texts with equal multisets are compared once
     and share a class. NULL texts and texts without words are each a class of
     their own, as are rows without a doc_id, which may be of any type that has an order. Rows that share a doc_id are judged
-    by their own texts.
+    by their own texts. With `spaceless`, the result names each document by
+    xxhash64 of its text without white space, which the same pass over the
+    texts removes, instead of its doc_id.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     docs = docs.withColumn("representative", F.xxhash64("doc_id", "content"))
-    marked = stable(annotated(docs, "text", "size bigint, exact binary, bands array<bigint>", _summary).drop("text"))
+    columns = "size bigint, exact binary, bands array<bigint>"
+    if spaceless:
+        marked = annotated(docs, "text", f"{columns}, spaceless binary", lambda data, offsets: [*_summary(data, offsets), _spaceless(data, offsets)])
+        marked = marked.withColumn("doc_id", F.xxhash64("spaceless")).drop("spaceless")
+    else:
+        marked = annotated(docs, "text", columns, _summary)
+    marked = stable(marked.drop("text"))
     worded = marked.where("size > 0 and doc_id is not null")
     exact = stable(worded.groupBy("exact").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min(F.struct("representative", "bands")).alias("one"))
                    .select("exact", "n", "doc_id", "one.*"))

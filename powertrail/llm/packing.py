@@ -122,8 +122,7 @@ def copy_clusters(docs: DataFrame) -> DataFrame:
 
     Near copies share a cluster, and so do texts that are equal but for white space.
     """
-    bare = F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", "")
-    classes = stable(near_duplicates(docs.select(F.xxhash64(bare).alias("doc_id"), "text"))
+    classes = stable(near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"), spaceless=True)
                      .select(F.col("doc_id").alias("bare"), "content", "class_id").distinct())
     # White space within words makes other words of them, so texts that differ in it only can be of several classes.
     several = classes.groupBy("bare").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).where("a < last")

@@ -65,3 +65,11 @@ def test_whole_table_has_one_row_per_document(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = near_duplicate_classes(spark, sf001)
     assert got.count() == docs.count() == got.join(docs, "doc_id").count()
+
+
+def test_texts_equal_but_for_white_space_share_a_name(spark):
+    texts = ["one two", "on e\ttwo\r\n", "one twos", None, " \x0b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = near_duplicates(docs, spaceless=True).select("doc_id").collect()
+    want = docs.selectExpr("xxhash64(regexp_replace(coalesce(text, ''), '[ \\\\x09-\\\\x0D]', '')) AS doc_id").collect()
+    assert sorted(got) == sorted(want) and len(set(got)) == 3
