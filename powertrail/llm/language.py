@@ -25,6 +25,8 @@ BUCKETS = 1 << 16
 #: Log-likelihood that another language must add, and its share of the logarithm of the number of words.
 PENALTY, PENALTY_PER_LOG_WORD = 5.0, 1.0
 UNDETERMINED = "und"
+#: Texts are scored in blocks of about this many bytes. A block takes some fifty times its size in memory.
+BLOCK_BYTES = 1 << 19
 
 LETTERS = letters()
 
@@ -52,7 +54,7 @@ def learned(labelled: DataFrame) -> Languages:
         counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
         for batch in batches:
             names = batch.column(1).dictionary_encode()
-            for first, last, data, offsets in text_blocks(batch.column(0)):
+            for first, last, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
                 buckets = _trigrams(data, offsets)
                 lang = np.repeat(names.indices.to_numpy()[first:last], np.diff(offsets))
                 letter = LETTERS[data] != 0
@@ -149,10 +151,10 @@ def identified(docs: DataFrame, languages: Languages) -> DataFrame:
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = annotated(docs.withColumn("_letters", F.when(lettered, F.lower("text"))), "_letters",
-                      "languages array<struct<lang:string,share:double>>", shares)
+                      "languages array<struct<lang:string,share:double>>", shares, BLOCK_BYTES, keep_text=False)
     main = F.col("languages")[0] if languages.names else F.lit(None).cast("struct<lang:string,share:double>")
     first: Column = F.when(F.size("languages") > 0, main)
-    return (found.drop("_letters").withColumn("lang_pred", F.coalesce(first["lang"], F.lit(UNDETERMINED)))
+    return (found.withColumn("lang_pred", F.coalesce(first["lang"], F.lit(UNDETERMINED)))
             .withColumn("score", F.coalesce(first["share"], F.lit(0.0))))
 
 

@@ -1,8 +1,10 @@
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,22 @@ def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     got = predicted_languages(spark, sf001).where("held_out").join(truth, "doc_id")
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
+def test_a_large_batch_takes_little_memory(spark, languages, monkeypatch):
+    """Texts are scored in small blocks, and their lower-case copies are not sent back."""
+    frame, steps = type(spark.range(1)), []
+    mapped = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, step, *rest: steps.append((df.columns, step)) or mapped(df, step, *rest))
+    identified(spark.createDataFrame([(EN,)], "text string"), languages)
+    (columns, step), = steps
+    texts = pa.array([EN * 20] * 2500)
+    assert texts.nbytes > 4e6
+    batch = pa.record_batch([texts] * len(columns), columns)
+    tracemalloc.start()
+    try:
+        assert {tuple(part.schema.names) for part in step(iter([batch]))} == {("text", "languages")}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50e6
