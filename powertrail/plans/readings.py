@@ -44,33 +44,35 @@ def readings_of(files: DataFrame) -> DataFrame:
     return readings_of_distinct(first_deliveries(files))
 
 
-def readings_of_distinct(files: DataFrame) -> DataFrame:
-    """The same for files of which no two have equal content."""
-    r = readings_with_header(files).where("not repeated")
+def readings_of_distinct(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same for files of which no two have equal content, with the files' columns of `keep`."""
+    r = readings_with_header(files, keep=keep).where("not repeated")
     event_ts = parse_minute("event_time")
     return r.select("path", "line_no", F.col("header_line").alias("header_line_no"), "device_id", "province", "city", "state", "is_on",
                     F.col("attr1").alias("mode"), number_or_null("attr2").alias("set_temp"), number_or_null("attr3").alias("room_temp"),
-                    F.col("attr4").alias("fan"), number_or_null("attr5").alias("watts"), event_ts.alias("event_ts")) \
+                    F.col("attr4").alias("fan"), number_or_null("attr5").alias("watts"), event_ts.alias("event_ts"), *keep) \
         .withColumn("day", F.to_date("event_ts"))
 
 
-def _held(readings: DataFrame, longest_gap: int) -> DataFrame:
+def _held(readings: DataFrame, longest_gap: int, file: tuple[str, ...] = ("path",)) -> DataFrame:
     """Readings with the `minutes` for which their watts hold: until the next one of their header block."""
-    keys = ("path", "header_line_no", "line_no", "device_id", "province", "city")
+    keys = (*file, "header_line_no", "line_no", "device_id", "province", "city")
     known = pinned(readings.select(*keys, "watts", "event_ts"), keys).where("watts is not null and event_ts is not null")
-    block = Window.partitionBy("path", "header_line_no").orderBy("event_ts", "line_no")
+    block = Window.partitionBy(*file, "header_line_no").orderBy("event_ts", "line_no")
     return known.select("device_id", "province", "city", F.to_date("event_ts").alias("day"), "watts", "event_ts",
                         minutes_between("event_ts", F.lead("event_ts").over(block)).alias("minutes")).where(F.col("minutes").between(1, longest_gap))
 
 
-def hourly_load_of(readings: DataFrame, longest_gap: int = LONGEST_GAP_MINUTES) -> DataFrame:
+def hourly_load_of(readings: DataFrame, longest_gap: int = LONGEST_GAP_MINUTES, file: tuple[str, ...] = ("path",)) -> DataFrame:
     """Kilowatt-hours per device, city and clock hour: device_id, city, hour, minutes, kwh.
 
     Watts hold as in `energy_of`. An interval across full hours is split, so
-    that each hour gets its share. Readings without a city are left out.
+    that each hour gets its share. Readings without a city are left out. The
+    columns `file` tell files apart; readings that are partitioned by them stay
+    where they are.
     """
     past = F.minute("event_ts")
-    held = _held(readings, longest_gap).where("city is not null").select(
+    held = _held(readings, longest_gap, file).where("city is not null").select(
         "device_id", "city", "watts", (F.col("event_ts") - F.make_dt_interval(mins=past)).alias("first"), past.alias("a"), (past + F.col("minutes")).alias("b"))
     shares = held.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("b") - 1) / 60).cast("int"))).alias("k")).select(
         "device_id", "city", "watts", (F.col("first") + F.make_dt_interval(hours=F.col("k"))).alias("hour"),

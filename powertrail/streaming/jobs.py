@@ -240,9 +240,11 @@ def start_load_stream(files: DataFrame, store: str, checkpoint: str, trigger_onc
     hour, under `load/batch_id=N`. Run the rejects stream beside it to see the
     lines that can't be used.
     """
-    first = files.withColumns({"digest": F.sha2("content", 256), "size": F.octet_length("content")}).dropDuplicates(["digest", "size"])
-    writer = (first.drop("digest", "size").writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: _write_batch(hourly_load_of(readings_of_distinct(batch)), _store(store, "load"), batch_id)))
+    # The state store deals files out by their content, so that is what keeps the readings of a file together.
+    content = ("digest", "size")
+    first = files.withColumns({"digest": F.sha2("content", 256), "size": F.octet_length("content")}).dropDuplicates(content)
+    writer = (first.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: _write_batch(hourly_load_of(readings_of_distinct(batch, content), file=content), _store(store, "load"), batch_id)))
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()

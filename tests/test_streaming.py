@@ -77,6 +77,15 @@ def test_load_stream_counts_each_content_once(spark, data_root):
     assert len(got) == len(want) > 0 and all(tuple(r)[2:] == want[r.city, r.hour] for r in got)
 
 
+def test_load_stream_keeps_the_readings_of_a_file_where_they_are(spark, monkeypatch):
+    """Only the sums per device and hour are exchanged once the files are dealt out by content."""
+    root, plans = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), []
+    write(f"{root}/logs/7.csv", F1_7)
+    monkeypatch.setattr(S, "_write_batch", lambda df, path, batch_id: plans.append((df._jdf.queryExecution().executedPlan().toString(), df.collect())))
+    S.start_load_stream(S.log_file_stream(spark, f"{root}/logs"), f"{root}/store", f"{root}/ckpt", trigger_once=True).awaitTermination()
+    assert [plan.count("Exchange hashpartitioning") for plan, _ in plans] == [1]
+
+
 def test_rejects_stream_is_exactly_once(spark):
     root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     logs = f"{root}/logs"
