@@ -114,16 +114,16 @@ def _members(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
 
 
 def _linked(bucket: pa.Table) -> pa.Table:
-    """Links that join all texts of a bucket that similar texts connect; one link less than texts at most."""
+    """Links from the smallest text to all others that similar texts of a bucket connect with it."""
     ids = bucket["representative"].to_numpy()
     sets = [np.frombuffer(x, np.uint32) for x in bucket["elements"].to_pylist()]
     sizes = np.array([len(x) for x in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.concatenate([[0], np.cumsum(sizes)])
     of = lambda x: codes[first[x]:first[x + 1]]
-    left, pairs = np.arange(len(ids)), []
+    left, pairs = np.argsort(ids), []
     while len(left) > 1:
-        reached, left = [left[0]], left[1:]
+        smallest, reached, left = ids[left[0]], [left[0]], left[1:]
         rest, ends = np.concatenate([of(x) for x in left]), np.cumsum(sizes[left])
         while reached and len(left):
             one = reached.pop()
@@ -132,7 +132,7 @@ def _linked(bucket: pa.Table) -> pa.Table:
             shared = np.diff(np.cumsum(mark[rest])[ends - 1], prepend=0)
             near = shared >= SIMILARITY * (sizes[one] + sizes[left] - shared) - 1e-9
             if near.any():
-                pairs += [(ids[one], ids[x]) for x in left[near]]
+                pairs += [(smallest, ids[x]) for x in left[near]]
                 reached += list(left[near])
                 left = left[~near]
                 if len(left):
@@ -142,7 +142,7 @@ def _linked(bucket: pa.Table) -> pa.Table:
 
 
 def _compared(groups: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) between the similar texts of each group (bucket, one, two, representative)."""
+    """Links (a, b) between the texts that similar ones connect in each group (bucket, one, two, representative)."""
     sets = annotated(docs, "text", "elements binary", _members).select("representative", "elements").dropDuplicates(["representative"])
     return groups.join(sets, "representative").groupBy("bucket", "one", "two").applyInArrow(_linked, "a bigint, b bigint")
 
@@ -165,6 +165,14 @@ def _across_pieces(large: DataFrame, labels: DataFrame, piece: int) -> DataFrame
     return open_.select("bucket", "representative", to("crowds").alias("one"), F.col("own").alias("two")).union(others).distinct()
 
 
+def _between_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links (a, b) drawn between the labels of their texts; a text without a label is its own."""
+    for end in ("a", "b"):
+        of = labels.select(F.col("node").alias(end), "label")
+        links = links.join(of, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    return links
+
+
 def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE, spaceless: bool = False) -> DataFrame:
     """The near-duplicate class of every document of (doc_id, text).
 
@@ -207,14 +215,14 @@ def near_duplicates(docs: DataFrame, piece: int = BUCKET_PIECE, spaceless: bool
     links = stable(_compared(within.withColumnRenamed("own", "one").withColumn("two", F.lit(-1).cast("bigint")), docs))
     large = met.where("pieces > 1")
     labels = components(links)
+    labelled = exact.drop("bands").join(labels, exact.representative == labels.node, "left").drop("node") \
+        .withColumn("label", F.coalesce("label", "representative"))
     if not large.isEmpty():
         left = stable(_across_pieces(large, labels, piece))
         if not left.isEmpty():
             texts = docs.join(small_side(left.select("representative").distinct()), "representative", "left_semi")
-            labels = components(links.union(_compared(left, texts)))
-
-    labelled = exact.drop("bands").join(labels, exact.representative == labels.node, "left") \
-        .withColumn("label", F.coalesce("label", "representative"))
+            merged = components(_between_labels(_compared(left, texts), labels)).withColumnRenamed("label", "last")
+            labelled = labelled.join(merged, labelled.label == merged.node, "left").withColumn("label", F.coalesce("last", "label"))
     classes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.sum("n").alias("class_size"))
     of_exact = labelled.join(classes, "label").select("exact", "class_id", "class_size")
     alone = marked.where("size = 0 or doc_id is null").select(
