device_on_periods_job: readings of small devices move once to find their periods

Symptom: 0.09 GB of log files led to 917 MB written to shuffles and 995 MB read from them, most of it the same readings moved again and again.
Evidence: Every device's readings were put in ranges, moved again for the windows, once more for the join with the ranges' offsets, and three times to group them to periods and count their files. All devices paid for what only large ones need.
Fix: Devices are counted first. Only those with more than an eighth of an average task's readings are put in ranges; the readings of any other device meet in one task, where order, periods and file counts need no further exchange. The list of large devices is bounded by the number of tasks, so it is broadcast. Run finding over events uses the same code.
Effect: at 1 GB of input CPU 1672 -> 1472 s, shuffle 9.24 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.37 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 6954 -> 5157 s, shuffle 57.95 -> 15.32 GB, spill 2.63 -> 0.00 GB, read 15.53 -> 13.63 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 941 -> 772 MB; with hot keys, at 1 GB of input CPU 1956 -> 1424 s, shuffle 9.24 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.37 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -8,7 +8,9 @@ key, a table of one row per (range, key), give the offsets.
 
 This is also the basis of state-run sessionizing over keyed events ("gaps and
 islands"): among a key's rows, consecutive on rows share
-`position - running count of on rows`.
+`position - running count of on rows`. There, only large keys are put in
+ranges. All rows of any other key meet in one task, where its runs are found
+without moving the rows again.
 """
 
 from __future__ import annotations
@@ -18,19 +20,32 @@ from pyspark.sql import functions as F
 
 from powertrail.operators.staging import stable
 
+#: A key is large from this part of an average task's rows on, so that the others fill the tasks evenly.
+LARGE_PART = 1 / 8
+
 
 def positions_within(df: DataFrame, key: str, order: list[Column],
                      flags: dict[str, Column] | None = None,
-                     n_ranges: int | None = None, latest: dict[str, Column] | None = None) -> DataFrame:
+                     n_ranges: int | None = None, latest: dict[str, Column] | None = None,
+                     ranged: bool = True, size: str | None = None) -> DataFrame:
     """Add `pos` (1-based rank in the key's order) and, per flag, a running count.
 
     `flags` maps an output name to a boolean column; the output counts rows
     up to and including the current one where the flag is true. `latest` maps
     an output name to a column whose greatest value among the key's earlier
-    rows is given (NULL if there is none). Ties in `order` are broken
-    arbitrarily (identical rows give identical results).
+    rows is given (NULL if there is none). `size` names a column for the number
+    of the key's rows. Ties in `order` are broken arbitrarily (identical rows
+    give identical results). Without `ranged`, a key's rows stay together in one
+    task, which is cheaper if no key is large.
     """
-    flags, latest = flags or {}, latest or {}
+    flags, latest, sizes = flags or {}, latest or {}, [size] if size else []
+    if not ranged:
+        own = Window.partitionBy(key).orderBy(*order)
+        until = lambda end: own.rowsBetween(Window.unboundedPreceding, end)
+        return df.select("*", F.row_number().over(own).cast("bigint").alias("pos"),
+                         *[F.count_if(c).over(until(Window.currentRow)).alias(name) for name, c in flags.items()],
+                         *[F.max(c).over(until(-1)).alias(name) for name, c in latest.items()],
+                         *[F.count(F.lit(1)).over(until(Window.unboundedFollowing)).alias(name) for name in sizes])
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col("_k"), *[F.col(f"_o{i}") for i in range(len(order))]]
@@ -60,7 +75,8 @@ def positions_within(df: DataFrame, key: str, order: list[Column],
         F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_off_{name}")
           for name in flags],
-        *[F.max(f"_t_{name}").over(earlier).alias(f"_off_{name}") for name in latest])
+        *[F.max(f"_t_{name}").over(earlier).alias(f"_off_{name}") for name in latest],
+        *[F.sum("_t").over(Window.partitionBy("_k")).alias(name) for name in sizes])
 
     j = local.join(offsets, (local._part == offsets._op) & local._k.eqNullSafe(offsets._ok))
     out = j.withColumn("pos", F.col("_off") + F.col("_lpos"))
@@ -68,7 +84,15 @@ def positions_within(df: DataFrame, key: str, order: list[Column],
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_l_{name}"))
     for name in latest:
         out = out.withColumn(name, F.greatest(f"_off_{name}", f"_m_{name}"))
-    return out.select(*df.columns, "pos", *flags, *latest)
+    return out.select(*df.columns, "pos", *flags, *latest, *sizes)
+
+
+def _large_keys(df: DataFrame, key: str, n_tasks: int) -> DataFrame | None:
+    """The large keys (`_large`) if there are any; however many rows there are, they are fewer than `n_tasks / LARGE_PART`."""
+    most = df.count() / n_tasks * LARGE_PART
+    large = df.groupBy(F.col(key).alias("_large")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select("_large")
+    found = large.collect()
+    return df.sparkSession.createDataFrame(found, large.schema) if found else None
 
 
 def runs_within(df: DataFrame, key: str, order: list[Column], on: Column, n_ranges: int | None = None,
@@ -78,21 +102,26 @@ def runs_within(df: DataFrame, key: str, order: list[Column], on: Column, n_rang
     Returns one row per run: key, `run_pos` (position of its first row),
     `n_rows`, `first` / `last` structs of the run's first and last rows,
     `closed` (whether a row of the key follows), and the aggregates `facts` over
-    the run's rows.
+    the run's rows. `df` is read several times, to find the large keys first.
     """
-    ranked = positions_within(df.withColumn("_on", on), key, order, {"_n_on": F.col("_on")},
-                              n_ranges)
-    key_sizes = ranked.groupBy(F.col(key).alias("_sk")).agg(F.max("pos").alias("_size"))
-    row = F.struct(*[F.col(c) for c in df.columns])
-    facts = facts or {}
-    runs = (ranked.where(F.coalesce(F.col("_on"), F.lit(False)))
-            .groupBy(key, (F.col("pos") - F.col("_n_on")).alias("_island"))
-            .agg(F.min("pos").alias("run_pos"), F.max("pos").alias("_last_pos"),
-                 F.count(F.lit(1)).alias("n_rows"),
-                 F.min_by(row, F.col("pos")).alias("first"),
-                 F.max_by(row, F.col("pos")).alias("last"), *[c.alias(name) for name, c in facts.items()]))
-    return runs.join(key_sizes, runs[key].eqNullSafe(key_sizes._sk)) \
-        .select(key, "run_pos", "n_rows", "first", "last", (F.col("_last_pos") < F.col("_size")).alias("closed"), *facts)
+    n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.withColumn("_on", F.coalesce(on, F.lit(False)))
+    row = F.struct(*df.columns)
+
+    def runs_of(part: DataFrame, ranged: bool) -> DataFrame:
+        ranked = positions_within(part, key, order, {"_n_on": F.col("_on")}, n, ranged=ranged, size="_size")
+        return (ranked.where("_on").groupBy(key, (F.col("pos") - F.col("_n_on")).alias("_island"))
+                .agg(F.min("pos").alias("run_pos"), F.count(F.lit(1)).alias("n_rows"),
+                     F.min_by(row, "pos").alias("first"), F.max_by(row, "pos").alias("last"),
+                     (F.max("pos") < F.max("_size")).alias("closed"), *[c.alias(name) for name, c in (facts or {}).items()])
+                .drop("_island"))
+
+    large = _large_keys(rows, key, n)
+    if large is None:
+        return runs_of(rows, ranged=False)
+    is_large = rows[key].eqNullSafe(large["_large"])
+    large = F.broadcast(large)
+    return runs_of(rows.join(large, is_large, "left_anti"), ranged=False).union(runs_of(rows.join(large, is_large, "left_semi"), ranged=True))
 
 
 def state_runs(df: DataFrame, key: str, order: list[Column], on: Column,

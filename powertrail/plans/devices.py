@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from powertrail.functions.timefmt import minutes_between
 from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, keep_active_devices
 from powertrail.operators.ordered import runs_within
+from powertrail.operators.staging import stable
 from powertrail.plans.readings import LONGEST_GAP_MINUTES, readings_table_job
 
 
@@ -23,10 +24,10 @@ def on_periods_of(readings: DataFrame, min_readings: int = MIN_READINGS, min_per
     A period ends only at a reading that isn't on, not at the end of a file or
     after a silence. `closed` is false for a period that no reading follows.
     Kept are periods of at least `min_readings` readings, of devices with at
-    least `min_periods` such periods. The readings are ordered in ranges, so
-    one device may hold any share of them.
+    least `min_periods` such periods. The readings of large devices are ordered
+    in ranges, so one device may hold any share of them.
     """
-    rows = timed(readings.where("device_id is not null")).where("at is not null").select("device_id", "at", "path", "line_no", "is_on")
+    rows = stable(timed(readings.where("device_id is not null")).where("at is not null").select("device_id", "at", "path", "line_no", "is_on"))
     runs = runs_within(rows, "device_id", [F.col("at"), F.col("path"), F.col("line_no")], F.col("is_on"), n_ranges,
                        {"n_files": F.count_distinct("path")})
     periods = runs.select("device_id", "first.path", "first.line_no", F.col("first.at").alias("start_ts"), F.col("last.at").alias("end_ts"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from powertrail.operators.groups import expand_copies, paged_groups
 from powertrail.operators.nearest import nearest_match
-from powertrail.operators.ordered import positions_within, state_runs
+from powertrail.operators.ordered import positions_within, runs_within, state_runs
 
 BASE = datetime.datetime(2015, 12, 1)
 
@@ -98,6 +98,27 @@ def test_state_runs_match_sequential_model(spark):
     assert got_runs == want
 
 
+def test_runs_of_large_and_other_keys(spark):
+    rnd = random.Random(12)
+    rows = [(rnd.choice(["hot", None, *map(str, range(60))] if i % 3 else ["hot"]), i // 2, rnd.choice([True, True, False, None])) for i in range(3000)]
+    rows += [("twice", 1, True)] * 2 + [("open", 1, True), ("off", 1, False)]
+    rows = [(k, 2 * i + (not on), on) for k, i, on in rows]  # rows that tie are all on or all off
+    df = spark.createDataFrame(rows, "k string, i long, on boolean")
+    want = Counter()
+    for k in {r[0] for r in rows}:
+        seq = sorted((i, bool(on)) for kk, i, on in rows if kk == k)
+        for run in sequential_runs([*seq, (None, False)]):
+            want[k, run[0], run[-1], len(run), len(set(run)), seq[-1] != (run[-1], True)] += 1
+    got = runs_within(df, "k", [F.col("i")], F.col("on"), 4, {"n_i": F.count_distinct("i")})
+    assert Counter((r.k, r.first.i, r.last.i, r.n_rows, r.n_i, r.closed) for r in got.collect()) == want
+
+
+def test_rows_of_small_keys_move_once(spark):
+    rows = spark.range(4000).select((F.col("id") % 400).alias("k"), "id")
+    runs = runs_within(rows, "k", [F.col("id")], F.col("id") % 3 > 0, 4, {"n": F.count_distinct("id")})
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_paged_groups_are_bounded_sorted_and_complete(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["hot"] * 6 + ["a", None]), rnd.choice([f"s{j:03d}" for j in range(40)] + [None]))
