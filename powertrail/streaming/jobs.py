file_sessions_upsert: a batch reads its log texts once and leaves them in place

Symptom: Merging 0.09 GB of log files in batches wrote 379 MB to shuffles and read 1,930,327 rows to return 1,421,367.
Evidence: To keep one row per path, each batch moved all texts by path. It read them three times: for the versions, to count partitions, and to write the runs. Reading the table then also read batches that newer deliveries had replaced as a whole.
Fix: Path versions come from the two short columns alone. Only texts of paths that occur more than once in a batch are moved to pick the latest; all others are parsed where they are. Reading the table skips batches of which nothing is left.
Effect: at 1 GB of input CPU 750 -> 766 s, shuffle 3.75 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 4.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 135 -> 35 MB; at 6 GB of input CPU 3405 -> 2978 s, shuffle 22.51 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 78.95 -> 27.28 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 169 -> 38 MB; with hot keys, at 1 GB of input CPU 743 -> 836 s, shuffle 3.75 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 4.57 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 135 -> 35 MB.

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from powertrail.operators import logs as L
 from powertrail.operators import session_rows as SR
-from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS
+from powertrail.operators.filters import MIN_READINGS, MIN_SESSIONS, broadcast_if_small
 from powertrail.operators.runs import RUN_V2_COLUMNS, parsed_runs, rejected_lines, runs_v2
 from powertrail.operators.staging import stable
 from powertrail.plans.logs import runs_v2_of
@@ -330,13 +330,26 @@ def upsert_file_sessions(files: DataFrame, store: str, batch_id: int) -> None:
     the same partition and changes nothing. `compact_file_sessions` drops the
     replaced rows.
     """
+    # A row per path, found without reading any content.
+    paths = files.groupBy("path").agg(F.max("modified_at").alias("modified_at"), F.count("*").alias("_n")).persist()
+    try:
+        times = paths.select("path", "modified_at")
+        _write_batch(times, _store(store, "file_versions"), batch_id)
+        latest = _latest_contents(files, paths.where("_n > 1").select("path"))
+        _write_batch(runs_v2_of(latest).join(times, "path").select("path", "run_no", *RUN_V2_COLUMNS, "modified_at"),
+                     _store(store, "file_runs"), batch_id)
+    finally:
+        paths.unpersist()
+
+
+def _latest_contents(files: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Files with only the latest row of each path; `repeated` are the paths with several rows, the only ones whose text is moved."""
+    if repeated.isEmpty():
+        return files
+    repeated = broadcast_if_small(repeated)
     newest_first = Window.partitionBy("path").orderBy(F.desc("modified_at"), F.xxhash64("content"))
-    latest = files.withColumn("_n", F.row_number().over(newest_first)).where("_n = 1").drop("_n")
-    versions = _store(store, "file_versions")
-    _write_batch(latest.select("path", "modified_at"), versions, batch_id)
-    times = _read_parts(files.sparkSession, versions, [f"batch_id={batch_id}"], FILE_VERSION_SCHEMA).drop("batch_id")
-    _write_batch(runs_v2_of(latest).join(times, "path").select("path", "run_no", *RUN_V2_COLUMNS, "modified_at"),
-                 _store(store, "file_runs"), batch_id)
+    newest = files.join(repeated, "path", "left_semi").withColumn("_n", F.row_number().over(newest_first)).where("_n = 1").drop("_n")
+    return files.join(repeated, "path", "left_anti").unionByName(newest)
 
 
 def _newest_versions(spark: SparkSession, store: str) -> DataFrame:
@@ -347,8 +360,11 @@ def _newest_versions(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _newest_file_runs(spark: SparkSession, store: str) -> DataFrame:
-    return _read_store(spark, _store(store, "file_runs"), FILE_RUN_SCHEMA) \
-        .join(_newest_versions(spark, store), ["path", "modified_at", "batch_id"], "left_semi")
+    """The runs of each path's newest delivery; batches of which nothing is left are not read."""
+    newest = _newest_versions(spark, store)
+    batches = [r.batch_id for r in newest.select("batch_id").distinct().collect()]
+    return _read_store(spark, _store(store, "file_runs"), FILE_RUN_SCHEMA).where(F.col("batch_id").isin(batches)) \
+        .join(newest, ["path", "modified_at", "batch_id"], "left_semi")
 
 
 def current_file_sessions(spark: SparkSession, store: str) -> DataFrame:

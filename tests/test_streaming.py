@@ -3,12 +3,15 @@
 The log files and places are made up for the test.
 """
 
+import datetime
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
 from compare import normalized
+from powertrail.plans.logs import runs_v2_of
 from powertrail.plans.sessions import sessions_v2_of
 from powertrail.sources.tables import log_folder
 from powertrail.streaming import jobs as S
@@ -100,7 +103,6 @@ def test_rejects_stream_is_exactly_once(spark):
 
 def test_upsert_replaces_a_path_and_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
-    import datetime
     t1, t2 = datetime.datetime(2016, 1, 1), datetime.datetime(2016, 1, 2)
     schema = "path string, modified_at timestamp_ntz, content string"
     first = spark.createDataFrame([("a/7.csv", t1, F1_7), ("a/9.csv", t1, F2_9)], schema)
@@ -116,6 +118,30 @@ def test_upsert_replaces_a_path_and_is_idempotent(spark):
     assert spark.read.parquet(f"{root}/compacted/file_runs").count() == got.count() < spark.read.parquet(f"{root}/file_runs").count()
 
 
+def test_upsert_takes_the_latest_content_of_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
+    t1, t2 = datetime.datetime(2016, 1, 1), datetime.datetime(2016, 1, 2)
+    batch = [("a/7.csv", t1, F1_7), ("a/7.csv", t2, F2_9), ("a/7.csv", t2, F2_9), ("a/7.csv", None, F1_8),
+             ("a/8.csv", None, F1_8), ("a/9.csv", t1, None), (None, t1, F1_7)]
+    S.upsert_file_sessions(spark.createDataFrame(batch, S.LOG_FILE_SCHEMA), root, 0)
+    alone = spark.createDataFrame([("a/7.csv", t2, F2_9), ("a/8.csv", None, F1_8)], S.LOG_FILE_SCHEMA)
+    stored = spark.read.parquet(f"{root}/file_runs").drop("modified_at", "batch_id")
+    assert rows(stored) == rows(runs_v2_of(alone).select(*stored.columns)) != []
+    versions = [tuple(r)[:2] for r in spark.read.parquet(f"{root}/file_versions").collect()]
+    assert Counter(versions) == Counter([("a/7.csv", t2), ("a/8.csv", None), ("a/9.csv", t1), (None, t1)])
+
+
+def test_upsert_moves_no_text_and_reads_no_replaced_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
+    files = spark.createDataFrame([("a/7.csv", datetime.datetime(2016, 1, 1), F1_7)], S.LOG_FILE_SCHEMA)
+    assert S._latest_contents(files, files.select("path").limit(0)) is files
+    for batch_id in range(2):
+        S.upsert_file_sessions(files, root, batch_id)
+    left = S._newest_file_runs(spark, root)
+    assert {r.batch_id for r in left.collect()} == {1}
+    assert "= 1)" in left._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_tally_folders_cover_every_batch_once():
     held = {}
     for batch in range(70):
