@@ -168,33 +168,62 @@ def _hashed(words: DataFrame) -> DataFrame:
         hashed, "word string, lang string, f bigint, symbol bigint")
 
 
-def _longer_counts(texts: DataFrame, frequent: DataFrame, length: int, parts: int) -> DataFrame:
-    """Counts of phrases of `length` words that begin with a frequent phrase: tail (hash of the last word), head (id of the rest), f.
+def _longer_counts(texts: DataFrame, frequent: DataFrame, length: int, parts: int, min_count: int) -> DataFrame:
+    """Phrases of `length` words, counted where they begin with a frequent phrase: tail (hash of the last word), head (id of the rest), f.
 
     `frequent` are the phrases with a word less, dealt to `parts` tries. With
     one trie, phrases whose end is not frequent are left out at once; otherwise
-    those whose last word isn't can be told by it later.
+    those whose last word isn't can be told by it later. Only phrases with
+    `min_count` occurrences are returned.
     """
-    def part_counts(part: int) -> DataFrame:
+    def trie_of(part: int) -> tuple[Trie, np.ndarray, np.ndarray]:
+        """A trie of a part's phrases, numbered from 0; the id and the last word of each."""
         rows = frequent.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).select("id", "symbols").toArrow()  # at most about TRIE_PHRASES
         sequences = rows["symbols"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
-        trie = texts.sparkSession.sparkContext.broadcast(tuple(Trie.of(sequences, rows["id"].to_numpy())))
+        return Trie.of(sequences, np.arange(len(sequences))), rows["id"].to_numpy(), sequences[:, -1].copy()
+
+    def places(trie: Trie, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each block: word hashes, phrases found, where each longer phrase first begins, and how often it occurs."""
+        for _, _, _, hashes, pieces in _blocks(batches):
+            found = trie.found(hashes, length - 1)
+            at = np.flatnonzero(found[:max(len(hashes) - length + 1, 0)] >= 0)
+            at = at[pieces[at] == pieces[at + length - 1]]
+            if parts == 1:
+                at = at[found[at + 1] >= 0]
+            _, one, n = np.unique(spans_hashed(hashes, at, at + length), return_index=True, return_counts=True)
+            yield hashes, found, at[one], n
+
+    context = texts.sparkSession.sparkContext
+    frequent_only = lambda counts, *key: counts.groupBy(*key).agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+
+    if parts == 1:
+        trie, ids, last_words = trie_of(0)
+        known, named, size = context.broadcast(tuple(trie)), context.broadcast((ids, last_words)), len(ids)
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Beginning and end are numbered phrases, so one small number tells the whole: less to move than an id and a hash.
+            for _, found, at, n in places(Trie(*known.value), batches):
+                yield pa.RecordBatch.from_arrays([pa.array(found[at] * size + found[at + 1]), pa.array(n)], ["phrase", "f"])
+
+        def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, last_words = named.value
+            for batch in batches:
+                begin, end = np.divmod(batch.column("phrase").to_numpy(), size)
+                yield pa.RecordBatch.from_arrays([_signed(last_words[end]), pa.array(ids[begin]), batch.column("f")], ["tail", "head", "f"])
+
+        return frequent_only(texts.mapInArrow(counted, "phrase bigint, f bigint"), "phrase").mapInArrow(parted, "tail bigint, head bigint, f bigint")
+
+    def part_counts(part: int) -> DataFrame:
+        trie, ids, _ = trie_of(part)
+        known = context.broadcast((*trie[:-1], np.where(trie.ids < 0, -1, ids[trie.ids])))
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Trie(*trie.value)
-            for _, _, _, hashes, pieces in _blocks(batches):
-                heads = known.found(hashes, length - 1)
-                at = np.flatnonzero(heads[:max(len(hashes) - length + 1, 0)] >= 0)
-                at = at[pieces[at] == pieces[at + length - 1]]
-                if parts == 1:
-                    at = at[heads[at + 1] >= 0]
-                _, one, n = np.unique(spans_hashed(hashes, at, at + length), return_index=True, return_counts=True)
-                at = at[one]
-                yield pa.RecordBatch.from_arrays([_signed(hashes[at + length - 1]), pa.array(heads[at]), pa.array(n)], ["tail", "head", "f"])
+            for hashes, found, at, n in places(Trie(*known.value), batches):
+                yield pa.RecordBatch.from_arrays([_signed(hashes[at + length - 1]), pa.array(found[at]), pa.array(n)], ["tail", "head", "f"])
 
         return texts.mapInArrow(counted, "tail bigint, head bigint, f bigint")
 
-    return reduce(DataFrame.union, map(part_counts, range(parts))).groupBy("tail", "head").agg(F.sum("f").alias("f"))
+    return frequent_only(reduce(DataFrame.union, map(part_counts, range(parts))), "tail", "head")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST,
@@ -218,7 +247,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         n = level.count()
         if not n:
             break
-        found = _longer_counts(texts, level, length, n // trie_phrases + 1).where(F.col("f") >= min_count)
+        found = _longer_counts(texts, level, length, n // trie_phrases + 1, min_count)
         heads = level.select(F.col("id").alias("head"), "lang", "words", "symbols")
         level = numbered(found.join(heads, "head").join(single, "tail").select(
             "lang", F.concat("words", "_word").alias("words"), F.concat("symbols", F.array("tail")).alias("symbols"), "f"))

@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from powertrail.llm import phrases
 from powertrail.llm.phrases import Trie, collocations, document_collocations
 
 DOCS = "text string, lang string, rank string, f string"
@@ -65,3 +67,14 @@ def test_empty_table(spark):
 def test_whole_table(spark, sf001):
     docs = [(r.text, r.lang) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").collect()]
     assert {tuple(r) for r in document_collocations(spark, sf001).collect()} == brute(docs, 100, 5, 2000)
+
+
+def test_pairs_move_as_one_number(spark):
+    # Made-up texts, some of them repeated, empty or missing.
+    docs = spark.createDataFrame([("b a b c", "de")] * 3 + [("a b, a", None), ("", "de"), (None, "de")], "text string, lang string")
+    texts = docs.select("text", "lang", F.xxhash64("lang").alias("lang_hash"))
+    words = phrases._hashed(phrases._word_counts(texts).where("f >= 3")).select(F.col("symbol").alias("id"), F.array("symbol").alias("symbols"), "word")
+    pairs = phrases._longer_counts(texts, words, 2, 1, 3)
+    names = {r.id: r.word for r in words.collect()}
+    assert {(names[r["head"]], names[r["tail"]], r.f) for r in pairs.collect()} == {("b", "a", 3), ("a", "b", 3), ("b", "c", 3)}
+    assert "hashpartitioning(phrase" in pairs._jdf.queryExecution().executedPlan().toString()
